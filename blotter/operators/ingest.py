@@ -104,12 +104,13 @@ def parse_incidents(
     if on_malformed not in ("drop", "error"):
         raise ValueError(f"on_malformed must be 'drop' or 'error', not {on_malformed!r}")
     parsed = with_parse(lines, line_col)
+    keep_row = F.col("status") == OK
     if on_malformed == "error":
+        # The check sits in the filter predicate itself, so no rewrite can prune it
+        # or filter the malformed rows away before it is evaluated.
         failure = F.raise_error(F.concat(F.lit(f"malformed incident line, {id_col}="), F.col(id_col).cast("string")))
-        parsed = parsed.where(F.col("status") != INCOMPLETE).withColumn(
-            "time_of_day", F.when(F.col("status") == MALFORMED, failure.cast("string")).otherwise(F.col("time_of_day"))
-        )
-    return parsed.where(F.col("status") == OK).select(id_col, *keep, *INCIDENT_COLUMNS)
+        keep_row = F.when(F.col("status") == MALFORMED, failure.cast("boolean")).otherwise(keep_row)
+    return parsed.where(keep_row).select(id_col, *keep, *INCIDENT_COLUMNS)
 
 
 def malformed_lines(

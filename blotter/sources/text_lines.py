@@ -15,16 +15,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def read_lines(spark: SparkSession, path: str, source_col: str = "source_file") -> DataFrame:
+def read_lines(spark: SparkSession, path: str, by_source_folder: bool = False) -> DataFrame:
     """``source_file, line_no, line`` for every line of the text files under ``path``.
 
-    ``source_file`` is the ``source_file=<name>`` folder a file sits in when the files
-    are laid out that way, and the file's own name otherwise.
+    ``source_file`` is the file's own name, or with ``by_source_folder`` the
+    ``source_file=<name>`` folder the file sits in (read as text, never as a number).
     """
-    raw = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "false").text(path)
-    if source_col in raw.columns:
-        name = F.col(source_col).cast("string")
+    reader = spark.read.option("lineSep", "\n")
+    if by_source_folder:
+        raw = reader.schema("value STRING, source_file STRING").text(path)
+        name = F.col("source_file")
     else:
+        raw = reader.text(path)
         name = F.col("_metadata.file_name")
     tagged = raw.select(
         F.col("value").alias("line"),
