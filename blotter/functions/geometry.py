@@ -2,9 +2,8 @@
 
 Centres are small, bounded lists (k per model) that live on the driver between
 k-means passes, so they are inlined as literals: every expression below is a plain
-projection that needs no join and no shuffle, and whole-stage codegen compiles it.
-Squared distances are summed term by term in feature order, in doubles, with no
-square root; ties in the nearest-centre search go to the lowest cluster id.
+projection that needs no join and no shuffle. Squared distances are summed term by
+term in feature order, in doubles, with no square root.
 """
 
 from __future__ import annotations
@@ -19,6 +18,38 @@ from pyspark.sql import functions as F
 Center = tuple[int, Sequence[float]]
 
 
+def quote(name: str) -> str:
+    """A column name as a SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def sql_double(value: float) -> str:
+    """A double as SQL text that parses back to exactly the same value."""
+    return f"CAST('{float(value)!r}' AS DOUBLE)"
+
+
+def sq_distance_sql(features: Sequence[str], center: Sequence[float]) -> str:
+    """SQL text of the squared distance from columns ``features`` to one literal centre.
+
+    Expressions over many literal centres are built as SQL text and parsed once,
+    rather than assembled node by node, which costs one call to the JVM per node.
+    """
+    terms = []
+    for name, value in zip(features, center, strict=True):
+        diff = f"({quote(name)} - {sql_double(value)})"
+        terms.append(f"{diff} * {diff}")
+    out = terms[0]
+    for t in terms[1:]:
+        out = f"({out}) + {t}"
+    return out
+
+
+def distance_to_own_sql(features: Sequence[str], label: str, centers: Sequence[Center]) -> str:
+    """SQL text of the squared distance from the row to the centre named by ``label``."""
+    arms = " ".join(f"WHEN {quote(label)} = {int(cid)} THEN {sq_distance_sql(features, coords)}" for cid, coords in centers)
+    return f"CASE {arms} END"
+
+
 def sq_distance(features: Sequence[Column], center: Sequence[float]) -> Column:
     """Squared Euclidean distance from the row's features to one literal centre."""
     terms = []
@@ -28,6 +59,13 @@ def sq_distance(features: Sequence[Column], center: Sequence[float]) -> Column:
     return reduce(add, terms)
 
 
+def sq_distance_array(features: Column, center: Column) -> Column:
+    """Squared Euclidean distance between two array columns, summed in element order.
+    Its code size does not grow with the number of dimensions."""
+    terms = F.zip_with(features, center, lambda a, b: (a - b) * (a - b))
+    return F.aggregate(terms, F.lit(0.0), lambda acc, t: acc + t)
+
+
 def sq_distance_between(features: Sequence[Column], others: Sequence[Column]) -> Column:
     """Squared Euclidean distance between two lists of columns."""
     terms = []
@@ -37,18 +75,6 @@ def sq_distance_between(features: Sequence[Column], others: Sequence[Column]) ->
     return reduce(add, terms)
 
 
-def nearest(features: Sequence[Column], centers: Sequence[Center]) -> Column:
-    """Struct ``(d, id)`` of the nearest centre: the smallest squared distance, then the
-    lowest id. Struct ordering compares ``d`` first and ``id` second."""
-    candidates = [
-        F.named_struct(F.lit("d"), sq_distance(features, coords), F.lit("id"), F.lit(int(cid)))
-        for cid, coords in sorted(centers, key=lambda c: c[0])
-    ]
-    if len(candidates) == 1:
-        return candidates[0]
-    return F.least(*candidates)
-
-
 def distance_to_own(features: Sequence[Column], label: Column, centers: Sequence[Center]) -> Column:
     """Squared distance from the row to the centre whose id is in ``label``."""
     expr = None

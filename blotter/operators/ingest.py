@@ -38,43 +38,63 @@ def field_columns(line: Column) -> dict[str, Column]:
     return {f"f{i}": F.when(four, F.get(fields, i)) for i in range(4)} | {"_n_fields": F.size(fields)}
 
 
-def parse_columns(line: Column) -> dict[str, Column]:
-    """Status and incident columns for a line column.
+def with_parse(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """``lines`` plus ``status`` (``'ok'``, ``'incomplete'`` or ``'malformed'``) and the
+    incident columns, which are null unless the status is ``'ok'``.
 
-    ``status`` is ``'ok'``, ``'incomplete'`` or ``'malformed'``; the incident columns
-    are null unless the status is ``'ok'``.
+    Each split is computed once, in its own projection, and later steps refer to its
+    result. Writing the rules as one nested expression would repeat every split in
+    every rule that reads it, and the generated code would grow past what the JVM
+    compiles to native code.
     """
-    fields = split_trimmed(line, ",")
-    complete = F.coalesce(F.size(fields) == 4, F.lit(False))
-    when_stamp = F.get(fields, 0)
-    pieces = split_trimmed(when_stamp, " ")
-    clock = F.get(pieces, 1)
-    marker = F.get(pieces, 2)
-    parts = split_trimmed(clock, ":")
-    hour_text, minute, second = (F.get(parts, i) for i in range(3))
-    hour = int_or_null(hour_text)
-    category = F.get(fields, 1)
-    area = int_or_null(F.get(fields, 3))
+    s = lines.withColumn("_fields", split_trimmed(F.col(line_col), ","))
+    s = s.withColumns(
+        {
+            "_n_fields": F.size("_fields"),
+            "_stamp": F.get("_fields", 0),
+            "_category": F.get("_fields", 1),
+            "_area_text": F.get("_fields", 3),
+        }
+    )
+    s = s.withColumn("_pieces", split_trimmed(F.col("_stamp"), " "))
+    s = s.withColumns(
+        {"_n_pieces": F.size("_pieces"), "_clock": F.get("_pieces", 1), "_marker": F.get("_pieces", 2)}
+    )
+    s = s.withColumn("_parts", split_trimmed(F.col("_clock"), ":"))
+    s = s.withColumns(
+        {
+            "_n_parts": F.size("_parts"),
+            "_h": F.get("_parts", 0),
+            "_m": F.get("_parts", 1),
+            "_s": F.get("_parts", 2),
+        }
+    )
+    s = s.withColumns({"_hour": int_or_null(F.col("_h")), "_area": int_or_null(F.col("_area_text"))})
+    complete = F.coalesce(F.col("_n_fields") == 4, F.lit(False))
     well_formed = (
-        (F.size(pieces) >= 3)
-        & (F.size(parts) >= 3)
-        & hour.isNotNull()
-        & area.isNotNull()
-        & (F.length(category) > 0)
+        (F.col("_n_pieces") >= 3)
+        & (F.col("_n_parts") >= 3)
+        & F.col("_hour").isNotNull()
+        & F.col("_area").isNotNull()
+        & (F.length("_category") > 0)
     )
-    good = complete & F.coalesce(well_formed, F.lit(False))
-    status = F.when(good, F.lit(OK)).when(complete, F.lit(MALFORMED)).otherwise(F.lit(INCOMPLETE))
-    return {
-        "status": status,
-        "time_of_day": F.when(good, to_24h_text(hour_text, hour, minute, second, marker)),
-        "category": F.when(good, category),
-        "area": F.when(good, area),
-    }
-
-
-def with_parse(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """``lines`` plus ``status`` and the incident columns."""
-    return lines.withColumns(parse_columns(F.col(line_col)))
+    s = s.withColumn(
+        "status",
+        F.when(complete & F.coalesce(well_formed, F.lit(False)), F.lit(OK))
+        .when(complete, F.lit(MALFORMED))
+        .otherwise(F.lit(INCOMPLETE)),
+    )
+    good = F.col("status") == OK
+    s = s.withColumns(
+        {
+            "time_of_day": F.when(
+                good, to_24h_text(F.col("_h"), F.col("_hour"), F.col("_m"), F.col("_s"), F.col("_marker"))
+            ),
+            "category": F.when(good, F.col("_category")),
+            "area": F.when(good, F.col("_area")),
+        }
+    )
+    return s.drop(*[c for c in s.columns if c.startswith("_") and c not in lines.columns])
 
 
 def drop_incomplete(lines: DataFrame, id_col: str = "line_id", line_col: str = "line") -> DataFrame:
@@ -106,11 +126,13 @@ def parse_incidents(
     parsed = with_parse(lines, line_col)
     keep_row = F.col("status") == OK
     if on_malformed == "error":
-        # The check sits in the filter predicate itself, so no rewrite can prune it
-        # or filter the malformed rows away before it is evaluated.
         failure = F.raise_error(F.concat(F.lit(f"malformed incident line, {id_col}="), F.col(id_col).cast("string")))
         keep_row = F.when(F.col("status") == MALFORMED, failure.cast("boolean")).otherwise(keep_row)
-    return parsed.where(keep_row).select(id_col, *keep, *INCIDENT_COLUMNS)
+    # Zero or one incident per line, as a generator rather than a filter: a filter
+    # would be pushed below the parse with every step inlined into its predicate,
+    # while filters on pass-through columns such as the id still reach the scan.
+    incident = F.named_struct(*[x for c in INCIDENT_COLUMNS for x in (F.lit(c), F.col(c))])
+    return parsed.select(id_col, *keep, F.inline(F.when(keep_row, F.array(incident))))
 
 
 def malformed_lines(
@@ -121,9 +143,8 @@ def malformed_lines(
 ) -> DataFrame:
     """Every line the parser drops, unchanged, with ``reason`` 'incomplete' or 'malformed'."""
     parsed = with_parse(lines, line_col)
-    return parsed.where(F.col("status") != OK).select(
-        id_col, *keep, line_col, F.col("status").alias("reason")
-    )
+    dropped = F.named_struct(F.lit("reason"), F.col("status"))
+    return parsed.select(id_col, *keep, line_col, F.inline(F.when(F.col("status") != OK, F.array(dropped))))
 
 
 def ingest_counts(parsed: DataFrame) -> DataFrame:

@@ -38,7 +38,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from blotter.functions import distance_to_own, nearest
+from blotter.functions.geometry import distance_to_own_sql, quote, sq_distance, sq_distance_sql, sql_double
 
 Center = tuple[int, tuple[float, ...]]
 
@@ -49,6 +49,9 @@ _LOW_MASK = (1 << _LOW_BITS) - 1
 
 # Upper bound on the number of centres inlined into one pass.
 MAX_INLINE_CENTERS = 4096
+# Models whose k x dims stays within this many squared terms get compiled arithmetic;
+# larger ones use array functions, whose code size does not grow with k or dims.
+INLINE_TERMS = 192
 
 
 @dataclass
@@ -105,36 +108,82 @@ def _read_sums(row, dims: int, integral: bool) -> tuple:
     return tuple(float(row[f"_s{j}"]) for j in range(dims))
 
 
+def with_nearest(
+    df: DataFrame,
+    features: Sequence[str],
+    centers: Sequence[Center],
+    label: str = "cluster_id",
+    dist: str | None = None,
+) -> DataFrame:
+    """``df`` plus ``label``, the id of the nearest centre (ties to the lowest id), and
+    optionally ``dist``, the squared distance to it. A projection: no join, no shuffle.
+
+    For small models each distance is its own projected column, the minimum is their
+    ``least`` and the label the first id, in id order, whose distance equals it; this
+    compiles to plain arithmetic. Larger models compare against one literal array of
+    centres with array functions instead, which keeps the generated code small.
+    """
+    centers = _sorted(centers)
+    keep = [quote(c) for c in df.columns]
+    extra = []
+    if len(centers) * len(features) <= INLINE_TERMS:
+        names = [f"_dist{j}" for j in range(len(centers))]
+        staged = df.selectExpr(
+            *keep, *[f"{sq_distance_sql(features, coords)} AS {n}" for n, (_, coords) in zip(names, centers)]
+        )
+        best = f"least({', '.join(names)})" if len(names) > 1 else names[0]
+        arms = " ".join(f"WHEN {n} = {best} THEN {cid}" for n, (cid, _) in zip(names, centers))
+        if dist:
+            extra = [f"{best} AS {quote(dist)}"]
+        return staged.selectExpr(*keep, f"CASE {arms} END AS {quote(label)}", *extra)
+    table = ", ".join(
+        f"named_struct('id', {cid}, 'c', array({', '.join(sql_double(v) for v in coords)}))" for cid, coords in centers
+    )
+    point = f"array({', '.join(quote(f) for f in features)})"
+    dist_expr = f"aggregate(zip_with({point}, c.c, (a, b) -> (a - b) * (a - b)), CAST(0 AS DOUBLE), (acc, t) -> acc + t)"
+    nearest = f"array_min(transform(array({table}), c -> named_struct('d', {dist_expr}, 'id', c.id)))"
+    staged = df.selectExpr(*keep, f"{nearest} AS _nearest")
+    if dist:
+        extra = [f"_nearest.d AS {quote(dist)}"]
+    return staged.selectExpr(*keep, f"_nearest.id AS {quote(label)}", *extra)
+
+
+def _union_all(frames: list[DataFrame]) -> DataFrame:
+    """Union of frames with identical column order."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.union(f)
+    return out
+
+
 def pass_aggregate(
     points: DataFrame,
     features: Sequence[str | Column],
     models: dict[Hashable, Sequence[Center]],
     integral: bool = False,
 ) -> dict[Hashable, dict[int, tuple[int, tuple, float]]]:
-    """One labelling pass for every model in one scan.
+    """One labelling pass for every model in one job.
 
-    Returns, per model key, ``{cluster_id: (n, sums, cost)}`` for clusters with members.
+    Each model labels the points in its own branch of a union (so each compiled
+    stage stays small), and one aggregate by ``(model, cluster_id)``, combined
+    map-side, gives every cluster's count, exact sums and cost. Returns, per model
+    key, ``{cluster_id: (n, sums, cost)}`` for clusters with members.
     """
     cols = _feature_cols(features)
     keys = list(models)
     total = sum(len(models[k]) for k in keys)
     if total > MAX_INLINE_CENTERS:
         raise ValueError(f"{total} centres in one pass exceeds the bound of {MAX_INLINE_CENTERS}")
-    labelled = points.select(
-        F.inline(
-            F.array(
-                *[
-                    F.named_struct(F.lit("model"), F.lit(i), F.lit("best"), nearest(cols, models[k]))
-                    for i, k in enumerate(keys)
-                ]
-            )
-        ),
-        *[c.alias(f"_f{j}") for j, c in enumerate(cols)],
-    )
-    fcols = [F.col(f"_f{j}") for j in range(len(cols))]
+    base = points.select(*[c.alias(f"_f{j}") for j, c in enumerate(cols)])
+    fnames = [f"_f{j}" for j in range(len(cols))]
+    branches = [
+        with_nearest(base, fnames, models[k], "cluster_id", "_d").selectExpr(f"{i} AS model", "cluster_id", "_d", *fnames)
+        for i, k in enumerate(keys)
+    ]
     rows = (
-        labelled.groupBy("model", F.col("best.id").alias("cluster_id"))
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("best.d").alias("cost"), *_sum_exprs(fcols, integral))
+        _union_all(branches)
+        .groupBy("model", "cluster_id")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("_d").alias("cost"), *_sum_exprs([F.col(f) for f in fnames], integral))
         .collect()
     )
     out: dict[Hashable, dict[int, tuple[int, tuple, float]]] = {k: {} for k in keys}
@@ -224,6 +273,22 @@ def lloyd(
     return fits
 
 
+def final_costs(points: DataFrame, features: Sequence[str | Column], fits: dict[Hashable, KMeansFit]) -> dict[Hashable, float]:
+    """Per model, the sum over points of the squared distance to the final centre of
+    the cluster the last pass labelled them with; all models in one job."""
+    cols = _feature_cols(features)
+    base = points.select(*[c.alias(f"_f{j}") for j, c in enumerate(cols)])
+    fnames = [f"_f{j}" for j in range(len(cols))]
+    keys = list(fits)
+    branches = [
+        with_own_distance(with_nearest(base, fnames, fits[k].label_centers, "_label"), fnames, "_label", fits[k].centers, "_d")
+        .select(F.lit(i).alias("model"), "_d")
+        for i, k in enumerate(keys)
+    ]
+    rows = _union_all(branches).groupBy("model").agg(F.sum("_d").alias("cost")).collect()
+    return {keys[r["model"]]: float(r["cost"]) for r in rows}
+
+
 def seed_order(id_col: str, seed: int = 1000) -> Column:
     """Reproducible draw order: lower-case hex MD5 of ``'<seed>:<id>'``."""
     return F.md5(F.concat(F.lit(f"{int(seed)}:"), F.col(id_col).cast("string")))
@@ -279,14 +344,14 @@ def fit_kmeans(
 
 def with_labels(points: DataFrame, features: Sequence[str | Column], centers: Sequence[Center], name: str = "cluster_id") -> DataFrame:
     """``points`` plus the id of the nearest of ``centers`` (a projection, no shuffle)."""
-    return points.withColumn(name, nearest(_feature_cols(features), _sorted(centers))["id"])
+    return with_nearest(points, features, centers, name)
 
 
 def with_own_distance(
-    points: DataFrame, features: Sequence[str | Column], label: str, centers: Sequence[Center], name: str = "dist"
+    points: DataFrame, features: Sequence[str], label: str, centers: Sequence[Center], name: str = "dist"
 ) -> DataFrame:
     """``points`` plus the squared distance to the centre named by ``label``."""
-    return points.withColumn(name, distance_to_own(_feature_cols(features), F.col(label), _sorted(centers)))
+    return points.selectExpr(*[quote(c) for c in points.columns], f"{distance_to_own_sql(features, label, _sorted(centers))} AS {quote(name)}")
 
 
 def centers_frame(
@@ -353,26 +418,23 @@ def assign_to_sets(
     points: DataFrame, id_col: str, features: Sequence[str], sets: dict[int, Sequence[Center]]
 ) -> DataFrame:
     """``set_id, <id>, cluster_id``: each point's nearest centre within every set."""
-    cols = _feature_cols(features)
-    per_set = [
-        F.named_struct(F.lit("set_id"), F.lit(sid), F.lit("cluster_id"), nearest(cols, centers)["id"])
+    base = points.select(id_col, *features)
+    branches = [
+        with_nearest(base, features, centers, "cluster_id").selectExpr(f"{int(sid)} AS set_id", quote(id_col), "cluster_id")
         for sid, centers in sets.items()
     ]
-    return points.select(F.col(id_col), F.inline(F.array(*per_set))).select("set_id", id_col, "cluster_id")
+    return _union_all(branches)
 
 
 def distances_to_sets(
     points: DataFrame, id_col: str, features: Sequence[str], sets: dict[int, Sequence[Center]]
 ) -> DataFrame:
     """``set_id, <id>, cluster_id, sq_distance`` for every point and every given centre."""
-    from blotter.functions import sq_distance
-
-    cols = _feature_cols(features)
-    entries = [
-        F.named_struct(
-            F.lit("set_id"), F.lit(sid), F.lit("cluster_id"), F.lit(cid), F.lit("sq_distance"), sq_distance(cols, coords)
+    base = points.select(id_col, *features)
+    branches = []
+    for sid, centers in sets.items():
+        entries = ", ".join(
+            f"named_struct('cluster_id', {cid}, 'sq_distance', {sq_distance_sql(features, coords)})" for cid, coords in centers
         )
-        for sid, centers in sets.items()
-        for cid, coords in centers
-    ]
-    return points.select(F.col(id_col), F.inline(F.array(*entries))).select("set_id", id_col, "cluster_id", "sq_distance")
+        branches.append(base.selectExpr(f"{int(sid)} AS set_id", quote(id_col), f"inline(array({entries}))"))
+    return _union_all(branches)

@@ -256,20 +256,7 @@ def cost_by_k(spark: SparkSession, sf_dir: str) -> DataFrame:
         seeds = kmeans.sample_seeds(points, "line_id", list(FEATURES), max(K_RANGE), SEED)
         models = {k: kmeans.seeds_as_centers(seeds[:k]) for k in K_RANGE}
         fits = kmeans.lloyd(points, list(FEATURES), models, tol=TOL, max_iter=MAX_ITER, integral=True, persist=False)
-        cols = [F.col(f) for f in FEATURES]
-        per_k = [
-            F.named_struct(
-                F.lit("k"),
-                F.lit(k),
-                F.lit("d"),
-                kmeans.distance_to_own(cols, kmeans.nearest(cols, fits[k].label_centers)["id"], fits[k].centers),
-            )
-            for k in K_RANGE
-        ]
-        costs = {
-            r["k"]: float(r["cost"])
-            for r in points.select(F.inline(F.array(*per_k))).groupBy("k").agg(F.sum("d").alias("cost")).collect()
-        }
+        costs = kmeans.final_costs(points, list(FEATURES), fits)
     finally:
         points.unpersist()
     return spark.createDataFrame([(k, fits[k].passes, costs[k]) for k in K_RANGE], "k INT, passes INT, cost DOUBLE")
