@@ -156,6 +156,51 @@ def _union_all(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
+def _chunks(models: list[tuple[int, list[Center]]], dims: int) -> list[list[tuple[int, list[Center]]]]:
+    """Models packed, in order, into groups of at most ``INLINE_TERMS`` squared terms;
+    a model too large to inline forms a group of its own."""
+    out: list[list[tuple[int, list[Center]]]] = []
+    current: list[tuple[int, list[Center]]] = []
+    used = 0
+    for idx, centers in models:
+        terms = len(centers) * dims
+        if terms > INLINE_TERMS:
+            out.append([(idx, centers)])
+            continue
+        if current and used + terms > INLINE_TERMS:
+            out.append(current)
+            current, used = [], 0
+        current.append((idx, centers))
+        used += terms
+    if current:
+        out.append(current)
+    return out
+
+
+def label_many(base: DataFrame, features: Sequence[str], models: list[tuple[int, list[Center]]]) -> list[DataFrame]:
+    """For every model ``(idx, centres)``, columns ``_l<idx>`` (nearest id) and ``_d<idx>``
+    (its squared distance) next to ``base``'s columns, as one frame per group of
+    models. Models in a group share one scan and one compiled projection, which
+    stays small enough to be compiled to native code; there is no join."""
+    keep = [quote(c) for c in base.columns]
+    frames = []
+    for group in _chunks(models, len(features)):
+        if len(group) == 1 and len(group[0][1]) * len(features) > INLINE_TERMS:
+            idx, centers = group[0]
+            frames.append(with_nearest(base, features, centers, f"_l{idx}", f"_d{idx}"))
+            continue
+        dist_cols, label_cols = [], []
+        for idx, centers in group:
+            centers = _sorted(centers)
+            names = [f"_m{idx}_{j}" for j in range(len(centers))]
+            dist_cols += [f"{sq_distance_sql(features, coords)} AS {n}" for n, (_, coords) in zip(names, centers)]
+            best = f"least({', '.join(names)})" if len(names) > 1 else names[0]
+            arms = " ".join(f"WHEN {n} = {best} THEN {cid}" for n, (cid, _) in zip(names, centers))
+            label_cols += [f"CASE {arms} END AS _l{idx}", f"{best} AS _d{idx}"]
+        frames.append(base.selectExpr(*keep, *dist_cols).selectExpr(*keep, *label_cols))
+    return frames
+
+
 def pass_aggregate(
     points: DataFrame,
     features: Sequence[str | Column],
@@ -164,10 +209,11 @@ def pass_aggregate(
 ) -> dict[Hashable, dict[int, tuple[int, tuple, float]]]:
     """One labelling pass for every model in one job.
 
-    Each model labels the points in its own branch of a union (so each compiled
-    stage stays small), and one aggregate by ``(model, cluster_id)``, combined
-    map-side, gives every cluster's count, exact sums and cost. Returns, per model
-    key, ``{cluster_id: (n, sums, cost)}`` for clusters with members.
+    Models are labelled in groups (see ``label_many``), each point yields one row per
+    model, and one aggregate by ``(model, cluster_id)``, combined map-side, gives
+    every cluster's count, exact sums and cost: each task ships at most one row per
+    cluster to the shuffle. Returns, per model key, ``{cluster_id: (n, sums, cost)}``
+    for clusters with members.
     """
     cols = _feature_cols(features)
     keys = list(models)
@@ -176,10 +222,13 @@ def pass_aggregate(
         raise ValueError(f"{total} centres in one pass exceeds the bound of {MAX_INLINE_CENTERS}")
     base = points.select(*[c.alias(f"_f{j}") for j, c in enumerate(cols)])
     fnames = [f"_f{j}" for j in range(len(cols))]
-    branches = [
-        with_nearest(base, fnames, models[k], "cluster_id", "_d").selectExpr(f"{i} AS model", "cluster_id", "_d", *fnames)
-        for i, k in enumerate(keys)
-    ]
+    indexed = [(i, list(models[k])) for i, k in enumerate(keys)]
+    frames = label_many(base, fnames, indexed)
+    branches = []
+    for frame in frames:
+        present = [i for i, _ in indexed if f"_l{i}" in frame.columns]
+        rows = ", ".join(f"named_struct('model', {i}, 'cluster_id', _l{i}, '_d', _d{i})" for i in present)
+        branches.append(frame.selectExpr(*fnames, f"inline(array({rows}))"))
     rows = (
         _union_all(branches)
         .groupBy("model", "cluster_id")
@@ -280,11 +329,15 @@ def final_costs(points: DataFrame, features: Sequence[str | Column], fits: dict[
     base = points.select(*[c.alias(f"_f{j}") for j, c in enumerate(cols)])
     fnames = [f"_f{j}" for j in range(len(cols))]
     keys = list(fits)
-    branches = [
-        with_own_distance(with_nearest(base, fnames, fits[k].label_centers, "_label"), fnames, "_label", fits[k].centers, "_d")
-        .select(F.lit(i).alias("model"), "_d")
-        for i, k in enumerate(keys)
-    ]
+    indexed = [(i, fits[k].label_centers) for i, k in enumerate(keys)]
+    branches = []
+    for frame in label_many(base, fnames, indexed):
+        present = [i for i, _ in indexed if f"_l{i}" in frame.columns]
+        rows = ", ".join(
+            f"named_struct('model', {i}, '_d', {distance_to_own_sql(fnames, f'_l{i}', _sorted(fits[keys[i]].centers))})"
+            for i in present
+        )
+        branches.append(frame.selectExpr(f"inline(array({rows}))"))
     rows = _union_all(branches).groupBy("model").agg(F.sum("_d").alias("cost")).collect()
     return {keys[r["model"]]: float(r["cost"]) for r in rows}
 
@@ -419,22 +472,23 @@ def assign_to_sets(
 ) -> DataFrame:
     """``set_id, <id>, cluster_id``: each point's nearest centre within every set."""
     base = points.select(id_col, *features)
-    branches = [
-        with_nearest(base, features, centers, "cluster_id").selectExpr(f"{int(sid)} AS set_id", quote(id_col), "cluster_id")
-        for sid, centers in sets.items()
-    ]
+    indexed = [(int(sid), list(centers)) for sid, centers in sets.items()]
+    branches = []
+    for frame in label_many(base, features, indexed):
+        present = [i for i, _ in indexed if f"_l{i}" in frame.columns]
+        rows = ", ".join(f"named_struct('set_id', {i}, 'cluster_id', _l{i})" for i in present)
+        branches.append(frame.selectExpr(f"inline(array({rows}))", quote(id_col)).select("set_id", id_col, "cluster_id"))
     return _union_all(branches)
 
 
 def distances_to_sets(
     points: DataFrame, id_col: str, features: Sequence[str], sets: dict[int, Sequence[Center]]
 ) -> DataFrame:
-    """``set_id, <id>, cluster_id, sq_distance`` for every point and every given centre."""
-    base = points.select(id_col, *features)
-    branches = []
-    for sid, centers in sets.items():
-        entries = ", ".join(
-            f"named_struct('cluster_id', {cid}, 'sq_distance', {sq_distance_sql(features, coords)})" for cid, coords in centers
-        )
-        branches.append(base.selectExpr(f"{int(sid)} AS set_id", quote(id_col), f"inline(array({entries}))"))
-    return _union_all(branches)
+    """``set_id, <id>, cluster_id, sq_distance`` for every point and every given centre,
+    in one scan: each point yields one row per centre."""
+    entries = ", ".join(
+        f"named_struct('set_id', {int(sid)}, 'cluster_id', {cid}, 'sq_distance', {sq_distance_sql(features, coords)})"
+        for sid, centers in sets.items()
+        for cid, coords in _sorted(centers)
+    )
+    return points.selectExpr(quote(id_col), f"inline(array({entries}))").select("set_id", id_col, "cluster_id", "sq_distance")

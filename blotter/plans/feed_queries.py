@@ -15,7 +15,7 @@ from blotter.operators import ingest, kmeans
 from blotter.operators.features import FEATURES, build_features
 from blotter.plans.queries import REFERENCE_SET, _center_sets, _fit, _persisted_points
 from blotter.plans.workspace import new_run_folder
-from blotter.sources.tables import FEED_TABLE, read_table
+from blotter.sources.tables import FEED_TABLE, read_table, spread_partitions
 from blotter.streaming import feed as stream
 
 FEED_FILE = f"{FEED_TABLE}.parquet"
@@ -71,6 +71,6 @@ def score_feed_with_fitted_centroids(spark: SparkSession, sf_dir: str) -> DataFr
     kmeans.centers_frame(spark, fit, FEATURES).write.mode("errorifexists").parquet(f"{folder}/centroids")
     saved = spark.read.parquet(f"{folder}/centroids")
     centers = kmeans.collect_center_sets(saved.withColumn("set_id", F.lit(0)), FEATURES)[0]
-    messages = read_table(spark, sf_dir, FEED_TABLE).dropDuplicates(["feed_offset"])
+    messages = spread_partitions(read_table(spark, sf_dir, FEED_TABLE)).dropDuplicates(["feed_offset"])
     incidents = ingest.parse_incidents(messages, id_col="feed_offset")
     return kmeans.with_labels(build_features(incidents), FEATURES, centers).select("feed_offset", "cluster_id")
