@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 # Modulus applied to the time hash: the largest 32-bit signed integer.
 TIME_HASH_MODULUS = 2147483647
 
+# Text holding a character outside the Basic Multilingual Plane (two UTF-16 units).
+_BEYOND_BMP = "[\\x{10000}-\\x{10FFFF}]"
+
 
 def _as_col(text: Column | str) -> Column:
     return F.col(text) if isinstance(text, str) else text
@@ -46,11 +49,16 @@ def shift_xor_hash(text: Column | str, modulus: int = TIME_HASH_MODULUS) -> Colu
     times can share a code.
     """
 
+    col = _as_col(text)
+
     def step(h: Column, u: Column) -> Column:
         pair = _hash_step(_hash_step(h, _high_surrogate(u)), _low_surrogate(u))
         return F.when(u < 65536, _hash_step(h, u)).otherwise(pair)
 
-    h = F.aggregate(code_points(text), F.lit(0), step)
+    # Most text is within the BMP, where a character is one unit: one fold, no branch.
+    bmp = F.aggregate(F.split(col, ""), F.lit(0), lambda h, ch: _hash_step(h, F.ascii(ch)))
+    full = F.aggregate(code_points(col), F.lit(0), step)
+    h = F.when(col.rlike(_BEYOND_BMP), full).otherwise(bmp)
     return (h % F.lit(int(modulus))).cast("double")
 
 
@@ -62,8 +70,13 @@ def signed_byte_sum(text: Column | str) -> Column:
     """Sum over the UTF-16 code units of ``text`` of each unit's low 8 bits read as a
     signed byte (-128..127), as a double. Anagrams share a code: ``'AB'`` and ``'BA'``."""
 
+    col = _as_col(text)
+
     def add(total: Column, u: Column) -> Column:
         pair = _signed_byte(_high_surrogate(u)) + _signed_byte(_low_surrogate(u))
         return total + F.when(u < 65536, _signed_byte(u)).otherwise(pair)
 
-    return F.aggregate(code_points(text), F.lit(0).cast("bigint"), add).cast("double")
+    zero = F.lit(0).cast("bigint")
+    bmp = F.aggregate(F.split(col, ""), zero, lambda t, ch: t + _signed_byte(F.ascii(ch)))
+    full = F.aggregate(code_points(col), zero, add)
+    return F.when(col.rlike(_BEYOND_BMP), full).otherwise(bmp).cast("double")

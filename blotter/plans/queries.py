@@ -61,9 +61,17 @@ def _points(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _persisted_points(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Incidents with codes, cached for a job that unpersists them before returning."""
     return _points(spark, sf_dir).persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def _checkpointed_points(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Incidents with codes written once to the session's checkpoint folder: fits and
+    the lazily evaluated results returned to the caller all read that copy, which
+    survives a lost executor and holds no cache after the query returns."""
+    return _points(spark, sf_dir).select("line_id", "time_of_day", "category", "area", *FEATURES).checkpoint(eager=True)
+
+
 def _center_sets(spark: SparkSession, sf_dir: str) -> dict[int, list[kmeans.Center]]:
     return kmeans.collect_center_sets(read_table(spark, sf_dir, CENTROID_SETS_TABLE), FEATURES)
 
@@ -73,9 +81,8 @@ def _fit(points: DataFrame, max_iter: int = MAX_ITER, k: int = K) -> kmeans.KMea
 
 
 def _fitted_labels(spark: SparkSession, sf_dir: str, max_iter: int = MAX_ITER):
-    """Persisted incidents with codes, the fit, and the incidents with their last-pass
-    label. The incidents stay persisted for the lazily evaluated labelled result."""
-    points = _persisted_points(spark, sf_dir)
+    """Incidents with codes, the fit, and the incidents with their last-pass label."""
+    points = _checkpointed_points(spark, sf_dir)
     fit = _fit(points, max_iter)
     return points, fit, kmeans.with_labels(points, FEATURES, fit.label_centers)
 
@@ -244,7 +251,7 @@ def kmeans_iteration_trace(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def relabel_to_final_centroids(spark: SparkSession, sf_dir: str) -> DataFrame:
-    points = _persisted_points(spark, sf_dir)
+    points = _checkpointed_points(spark, sf_dir)
     fit = _fit(points)
     return kmeans.with_labels(points, FEATURES, fit.centers).select("line_id", "cluster_id")
 
@@ -323,11 +330,11 @@ def cluster_area_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 def label_changes_vs_reference(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One-step label against converged label for every incident: both are
     projections of the same rows, so no join is needed."""
-    points = _persisted_points(spark, sf_dir)
+    points = _checkpointed_points(spark, sf_dir)
     seeds = kmeans.seeds_as_centers(kmeans.sample_seeds(points, "line_id", list(FEATURES), K, SEED))
-    fits = kmeans.lloyd(points, list(FEATURES), {"one": seeds}, tol=TOL, max_iter=1, integral=True, persist=False)
-    converged = _fit(points)
-    both = kmeans.with_labels(points, FEATURES, fits["one"].label_centers, "one_step_cluster")
+    converged = kmeans.fit_kmeans(points, "line_id", list(FEATURES), tol=TOL, max_iter=MAX_ITER, integral=True, init=seeds)
+    # The one-step labels are those against the seeds themselves.
+    both = kmeans.with_labels(points, FEATURES, seeds, "one_step_cluster")
     both = kmeans.with_labels(both, FEATURES, converged.label_centers, "converged_cluster")
     return profile.label_crosstab(both, "one_step_cluster", "converged_cluster")
 
