@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-MARKERS = {"/*PARSE*/": "_parse_ctes.sql", "/*SEEDS*/": "_seed_ctes.sql", "/*ASSIGN*/": "_assign_ctes.sql"}
+MARKERS = {"/*PARSE*/": "_parse_ctes.sql", "/*SEEDS*/": "_seed_ctes.sql", "/*ASSIGN*/": "_assign_ctes.sql", "/*CONVERGED*/": "_converged_ctes.sql", "/*ONE_STEP*/": "_one_step_ctes.sql", "/*MODES*/": "_mode_ctes.sql"}
 
 
 def _text(name: str) -> str:

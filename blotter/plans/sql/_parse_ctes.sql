@@ -26,7 +26,7 @@ parsed AS (
     FROM typed
 ),
 incidents AS (
-    SELECT id,
+    SELECT * EXCLUDE (line, f, pc, pt, hh, ar, status),
         CASE
             WHEN pc[3] = 'PM' AND hh <> 12 THEN CAST(CAST(hh AS BIGINT) + 12 AS VARCHAR) || ':' || pt[2] || ':' || pt[3]
             WHEN pc[3] <> 'PM' AND hh = 12 THEN '0:' || pt[2] || ':' || pt[3]
@@ -55,7 +55,7 @@ hashed AS (
     FROM units
 ),
 points AS (
-    SELECT id, time_of_day, category, area,
+    SELECT * EXCLUDE (tu, cu, uh),
         CAST((CASE WHEN uh >= 2147483648 THEN uh - 4294967296 ELSE uh END) % 2147483647 AS DOUBLE) AS time_code,
         CAST(list_sum(list_transform(cu, lambda u: (u + 128) % 256 - 128)) AS DOUBLE) AS category_code,
         CAST(area AS DOUBLE) AS area_code

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from blotter.plans import feed_queries as fq
 from blotter.plans import queries as q
 from blotter.plans.sql import reference_sql
 from tests.compare import assert_same_rows
@@ -28,11 +29,36 @@ QUERIES = {
     "cluster_weights": q.cluster_weights,
     "update_centroids": q.update_centroids,
     "centroid_shift": q.centroid_shift,
+    "fit_kmeans": q.fit_kmeans,
+    "fit_kmeans_from_set": q.fit_kmeans_from_set,
+    "relabel_to_final_centroids": q.relabel_to_final_centroids,
+    "label_records": q.label_records,
+    "select_cluster": q.select_cluster,
+    "cluster_sizes": q.cluster_sizes,
+    "profile_clusters_min_code": q.profile_clusters_min_code,
+    "profile_clusters_nearest": q.profile_clusters_nearest,
+    "profile_clusters_mode": q.profile_clusters_mode,
+    "cluster_category_mix": q.cluster_category_mix,
+    "cluster_area_mix": q.cluster_area_mix,
+    "cluster_hour_mix": q.cluster_hour_mix,
+    "label_changes_vs_reference": q.label_changes_vs_reference,
+    "incident_cluster_report": q.incident_cluster_report,
+    "incident_cluster_report_seeded": q.incident_cluster_report_seeded,
+    "incident_cluster_report_converged": q.incident_cluster_report_converged,
+    "event_line_cluster_report": q.event_line_cluster_report,
+    "write_records": q.write_records,
+    "write_report": q.write_report,
+    "feed_ingest_stream": fq.feed_ingest_stream,
+    "feed_ingest_counts_stream": fq.feed_ingest_counts_stream,
+    "feed_assignment_stream": fq.feed_assignment_stream,
+    "feed_cluster_counts_daily": fq.feed_cluster_counts_daily,
 }
+# Statements whose query lives with its input-staging steps outside the library.
+STAGED_ELSEWHERE = {"read_lines"}
 
 
 def test_every_statement_has_a_query():
-    assert set(reference_sql()) <= set(QUERIES)
+    assert set(reference_sql()) <= set(QUERIES) | STAGED_ELSEWHERE
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
@@ -43,7 +69,10 @@ def test_query_matches_reference_sql(spark, sf001, name):
     assert_same_rows(QUERIES[name](spark, sf001), sql, sf001)
 
 
-@pytest.mark.parametrize("name", ["parse_incidents", "ingest_counts", "fit_kmeans_one_step", "cluster_weights"])
+@pytest.mark.parametrize(
+    "name",
+    ["parse_incidents", "ingest_counts", "fit_kmeans_one_step", "cluster_weights", "fit_kmeans", "profile_clusters_mode", "feed_ingest_counts_stream"],
+)
 def test_query_matches_reference_sql_on_odd_tables(spark, data_root, name):
     import os
 
