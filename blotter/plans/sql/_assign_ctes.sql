@@ -1,5 +1,5 @@
 set_dists AS (
-    SELECT c.set_id, p.id, c.cluster_id, p.time_code, p.category_code, p.area_code,
+    SELECT c.set_id, p.id, p.rk, c.cluster_id, p.time_code, p.category_code, p.area_code,
         ((p.time_code - c.time_code) * (p.time_code - c.time_code)
             + (p.category_code - c.category_code) * (p.category_code - c.category_code))
             + (p.area_code - c.area_code) * (p.area_code - c.area_code) AS d
@@ -7,7 +7,7 @@ set_dists AS (
 ),
 set_labels AS (
     SELECT * EXCLUDE (rn) FROM (
-        SELECT *, row_number() OVER (PARTITION BY set_id, id ORDER BY d, cluster_id) AS rn FROM set_dists
+        SELECT *, row_number() OVER (PARTITION BY set_id, rk ORDER BY d, cluster_id) AS rn FROM set_dists
     ) WHERE rn = 1
 ),
 set_weights AS (

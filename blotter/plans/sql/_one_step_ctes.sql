@@ -6,7 +6,7 @@ dists AS (
 ),
 labelled AS (
     SELECT * EXCLUDE (rn) FROM (
-        SELECT *, row_number() OVER (PARTITION BY id ORDER BY d, cluster_id) AS rn FROM dists
+        SELECT *, row_number() OVER (PARTITION BY rk ORDER BY d, cluster_id) AS rn FROM dists
     ) WHERE rn = 1
 ),
 one_step AS (

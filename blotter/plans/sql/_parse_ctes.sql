@@ -1,5 +1,5 @@
 split_lines AS (
-    SELECT *, string_split(regexp_replace(line, ',+$', ''), ',') AS f
+    SELECT *, string_split(regexp_replace(line, ',+$', ''), ',') AS f, row_number() OVER () AS rk
     FROM src_lines
 ),
 split_stamp AS (
@@ -26,7 +26,7 @@ parsed AS (
     FROM typed
 ),
 incidents AS (
-    SELECT * EXCLUDE (line, f, pc, pt, hh, ar, status),
+    SELECT * EXCLUDE (f, pc, pt, hh, ar, status),
         CASE
             WHEN pc[3] = 'PM' AND hh <> 12 THEN CAST(CAST(hh AS BIGINT) + 12 AS VARCHAR) || ':' || pt[2] || ':' || pt[3]
             WHEN pc[3] <> 'PM' AND hh = 12 THEN '0:' || pt[2] || ':' || pt[3]
