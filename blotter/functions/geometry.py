@@ -1,19 +1,18 @@
-"""Distance and nearest-centre expressions over feature columns.
+"""Squared distances to literal centres, as SQL expression text.
 
 Centres are small, bounded lists (k per model) that live on the driver between
-k-means passes, so they are inlined as literals: every expression below is a plain
-projection that needs no join and no shuffle. Squared distances are summed term by
+k-means passes, so they are inlined as literals: the expressions are plain
+projections that need no join and no shuffle. Squared distances are summed term by
 term in feature order, in doubles, with no square root.
+
+The expressions are built as SQL text and parsed once per projection. Assembling
+them node by node from Column objects costs one call into the JVM per node, which
+for tens of centres dominated the time of a k-means pass.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import add
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 Center = tuple[int, Sequence[float]]
 
@@ -29,11 +28,7 @@ def sql_double(value: float) -> str:
 
 
 def sq_distance_sql(features: Sequence[str], center: Sequence[float]) -> str:
-    """SQL text of the squared distance from columns ``features`` to one literal centre.
-
-    Expressions over many literal centres are built as SQL text and parsed once,
-    rather than assembled node by node, which costs one call to the JVM per node.
-    """
+    """Squared distance from the columns ``features`` to one literal centre."""
     terms = []
     for name, value in zip(features, center, strict=True):
         diff = f"({quote(name)} - {sql_double(value)})"
@@ -45,40 +40,6 @@ def sq_distance_sql(features: Sequence[str], center: Sequence[float]) -> str:
 
 
 def distance_to_own_sql(features: Sequence[str], label: str, centers: Sequence[Center]) -> str:
-    """SQL text of the squared distance from the row to the centre named by ``label``."""
+    """Squared distance from the row to the centre whose id is in column ``label``."""
     arms = " ".join(f"WHEN {quote(label)} = {int(cid)} THEN {sq_distance_sql(features, coords)}" for cid, coords in centers)
     return f"CASE {arms} END"
-
-
-def sq_distance(features: Sequence[Column], center: Sequence[float]) -> Column:
-    """Squared Euclidean distance from the row's features to one literal centre."""
-    terms = []
-    for col, value in zip(features, center, strict=True):
-        diff = col - F.lit(float(value))
-        terms.append(diff * diff)
-    return reduce(add, terms)
-
-
-def sq_distance_array(features: Column, center: Column) -> Column:
-    """Squared Euclidean distance between two array columns, summed in element order.
-    Its code size does not grow with the number of dimensions."""
-    terms = F.zip_with(features, center, lambda a, b: (a - b) * (a - b))
-    return F.aggregate(terms, F.lit(0.0), lambda acc, t: acc + t)
-
-
-def sq_distance_between(features: Sequence[Column], others: Sequence[Column]) -> Column:
-    """Squared Euclidean distance between two lists of columns."""
-    terms = []
-    for a, b in zip(features, others, strict=True):
-        diff = a - b
-        terms.append(diff * diff)
-    return reduce(add, terms)
-
-
-def distance_to_own(features: Sequence[Column], label: Column, centers: Sequence[Center]) -> Column:
-    """Squared distance from the row to the centre whose id is in ``label``."""
-    expr = None
-    for cid, coords in centers:
-        d = sq_distance(features, coords)
-        expr = F.when(label == int(cid), d) if expr is None else expr.when(label == int(cid), d)
-    return expr

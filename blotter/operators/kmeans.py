@@ -38,7 +38,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from blotter.functions.geometry import distance_to_own_sql, quote, sq_distance, sq_distance_sql, sql_double
+from blotter.functions.geometry import distance_to_own_sql, quote, sq_distance_sql, sql_double
 
 Center = tuple[int, tuple[float, ...]]
 
