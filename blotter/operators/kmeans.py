@@ -390,9 +390,25 @@ def fit_kmeans(
     tiebreak: Sequence[str] = (),
     persist: bool | None = None,
 ) -> KMeansFit:
-    """Fit one model from the reproducible seeds, or from ``init`` centres if given."""
-    centers = list(init) if init is not None else seeds_as_centers(sample_seeds(points, id_col, features, k, seed, tiebreak))
-    return lloyd(points, features, {0: centers}, tol=tol, max_iter=max_iter, integral=integral, persist=persist)[0]
+    """Fit one model from the reproducible seeds, or from ``init`` centres if given.
+
+    Unless ``points`` is already cached (or ``persist`` is False), the narrow
+    projection of id, tie-break and feature columns is persisted once and serves both
+    the seed draw and every pass; it is released before returning.
+    """
+    do_persist = (not points.is_cached) if persist is None else persist
+    narrow = points.select(id_col, *[c for c in tiebreak if c != id_col], *features)
+    if do_persist:
+        narrow = narrow.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if init is not None:
+            centers = list(init)
+        else:
+            centers = seeds_as_centers(sample_seeds(narrow, id_col, features, k, seed, tiebreak))
+        return lloyd(narrow, features, {0: centers}, tol=tol, max_iter=max_iter, integral=integral, persist=False)[0]
+    finally:
+        if do_persist:
+            narrow.unpersist()
 
 
 def with_labels(points: DataFrame, features: Sequence[str | Column], centers: Sequence[Center], name: str = "cluster_id") -> DataFrame:

@@ -65,13 +65,6 @@ def _persisted_points(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _points(spark, sf_dir).persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def _checkpointed_points(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Incidents with codes written once to the session's checkpoint folder: fits and
-    the lazily evaluated results returned to the caller all read that copy, which
-    survives a lost executor and holds no cache after the query returns."""
-    return _points(spark, sf_dir).select("line_id", "time_of_day", "category", "area", *FEATURES).checkpoint(eager=True)
-
-
 def _center_sets(spark: SparkSession, sf_dir: str) -> dict[int, list[kmeans.Center]]:
     return kmeans.collect_center_sets(read_table(spark, sf_dir, CENTROID_SETS_TABLE), FEATURES)
 
@@ -81,12 +74,28 @@ def _fit(points: DataFrame, max_iter: int = MAX_ITER, k: int = K) -> kmeans.KMea
 
 
 def _fitted_labels(spark: SparkSession, sf_dir: str, max_iter: int = MAX_ITER):
-    """Incidents with codes, the fit, and the incidents with their last-pass label."""
-    points = _checkpointed_points(spark, sf_dir)
+    """Incidents with codes, the fit, and the incidents with their last-pass label.
+
+    The fit persists its own narrow projection and releases it; the labelled result
+    is evaluated lazily from the source, so nothing stays cached after the query."""
+    points = _points(spark, sf_dir)
     fit = _fit(points, max_iter)
     return points, fit, kmeans.with_labels(points, FEATURES, fit.label_centers)
 
 
+def _per_cluster(spark: SparkSession, sf_dir: str, build) -> DataFrame:
+    """A result of at most one row per cluster, computed while the incidents are
+    persisted once for the fit and the result, then collected and released."""
+    points = _persisted_points(spark, sf_dir)
+    try:
+        fit = _fit(points)
+        result = build(kmeans.with_labels(points, FEATURES, fit.label_centers), fit)
+        rows, schema = result.collect(), result.schema
+    finally:
+        points.unpersist()
+    return spark.createDataFrame(rows, schema)
+
+
 # ---------------------------------------------------------------- ingest
 
 
@@ -251,7 +260,7 @@ def kmeans_iteration_trace(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def relabel_to_final_centroids(spark: SparkSession, sf_dir: str) -> DataFrame:
-    points = _checkpointed_points(spark, sf_dir)
+    points = _points(spark, sf_dir)
     fit = _fit(points)
     return kmeans.with_labels(points, FEATURES, fit.centers).select("line_id", "cluster_id")
 
@@ -281,35 +290,37 @@ def select_cluster(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def cluster_sizes(spark: SparkSession, sf_dir: str) -> DataFrame:
-    _, fit, labelled = _fitted_labels(spark, sf_dir)
-    return profile.cluster_sizes(labelled, [c for c, _ in fit.centers])
+    return _per_cluster(spark, sf_dir, lambda labelled, fit: profile.cluster_sizes(labelled, [c for c, _ in fit.centers]))
 
 
 def within_cluster_cost(spark: SparkSession, sf_dir: str) -> DataFrame:
-    _, fit, labelled = _fitted_labels(spark, sf_dir)
-    with_dist = kmeans.with_own_distance(labelled, FEATURES, "cluster_id", fit.centers)
-    return profile.within_cluster_cost(with_dist, [c for c, _ in fit.centers])
+    def build(labelled, fit):
+        with_dist = kmeans.with_own_distance(labelled, FEATURES, "cluster_id", fit.centers)
+        return profile.within_cluster_cost(with_dist, [c for c, _ in fit.centers])
+
+    return _per_cluster(spark, sf_dir, build)
 
 
 def approx_distance_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
-    _, fit, labelled = _fitted_labels(spark, sf_dir)
-    with_dist = kmeans.with_own_distance(labelled, FEATURES, "cluster_id", fit.centers)
-    return profile.distance_quantiles(with_dist)
+    def build(labelled, fit):
+        return profile.distance_quantiles(kmeans.with_own_distance(labelled, FEATURES, "cluster_id", fit.centers))
+
+    return _per_cluster(spark, sf_dir, build)
 
 
 def profile_clusters_min_code(spark: SparkSession, sf_dir: str) -> DataFrame:
-    _, _, labelled = _fitted_labels(spark, sf_dir)
-    return profile.profile_clusters(labelled, "min_code")
+    return _per_cluster(spark, sf_dir, lambda labelled, fit: profile.profile_clusters(labelled, "min_code"))
 
 
 def profile_clusters_nearest(spark: SparkSession, sf_dir: str) -> DataFrame:
-    _, fit, labelled = _fitted_labels(spark, sf_dir)
-    return profile.profile_clusters(labelled, "nearest", kmeans.centers_frame(spark, fit, FEATURES))
+    def build(labelled, fit):
+        return profile.profile_clusters(labelled, "nearest", kmeans.centers_frame(spark, fit, FEATURES))
+
+    return _per_cluster(spark, sf_dir, build)
 
 
 def profile_clusters_mode(spark: SparkSession, sf_dir: str) -> DataFrame:
-    _, _, labelled = _fitted_labels(spark, sf_dir)
-    return profile.profile_clusters(labelled, "mode")
+    return _per_cluster(spark, sf_dir, lambda labelled, fit: profile.profile_clusters(labelled, "mode"))
 
 
 def cluster_category_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -330,13 +341,18 @@ def cluster_area_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 def label_changes_vs_reference(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One-step label against converged label for every incident: both are
     projections of the same rows, so no join is needed."""
-    points = _checkpointed_points(spark, sf_dir)
-    seeds = kmeans.seeds_as_centers(kmeans.sample_seeds(points, "line_id", list(FEATURES), K, SEED))
-    converged = kmeans.fit_kmeans(points, "line_id", list(FEATURES), tol=TOL, max_iter=MAX_ITER, integral=True, init=seeds)
-    # The one-step labels are those against the seeds themselves.
-    both = kmeans.with_labels(points, FEATURES, seeds, "one_step_cluster")
-    both = kmeans.with_labels(both, FEATURES, converged.label_centers, "converged_cluster")
-    return profile.label_crosstab(both, "one_step_cluster", "converged_cluster")
+    points = _persisted_points(spark, sf_dir)
+    try:
+        seeds = kmeans.seeds_as_centers(kmeans.sample_seeds(points, "line_id", list(FEATURES), K, SEED))
+        converged = kmeans.fit_kmeans(points, "line_id", list(FEATURES), tol=TOL, max_iter=MAX_ITER, integral=True, init=seeds)
+        # The one-step labels are those against the seeds themselves; the cross
+        # table is small (at most k x k rows), so it is collected before release.
+        both = kmeans.with_labels(points, FEATURES, seeds, "one_step_cluster")
+        both = kmeans.with_labels(both, FEATURES, converged.label_centers, "converged_cluster")
+        rows = profile.label_crosstab(both, "one_step_cluster", "converged_cluster").collect()
+    finally:
+        points.unpersist()
+    return spark.createDataFrame(rows, "one_step_cluster INT, converged_cluster INT, n BIGINT")
 
 
 def kmeans_parallel_init(spark: SparkSession, sf_dir: str) -> DataFrame:
