@@ -286,7 +286,7 @@ def lloyd(
     cols = _feature_cols(features)
     pts = points.select(*[c.alias(f"_f{j}") for j, c in enumerate(cols)])
     if cached:
-        pts = pts.persist(StorageLevel.MEMORY_AND_DISK)
+        pts = pts.persist(StorageLevel.MEMORY_AND_DISK_DESER)
     fcols = [f"_f{j}" for j in range(len(cols))]
     try:
         active = dict(state)
@@ -399,7 +399,7 @@ def fit_kmeans(
     do_persist = (not points.is_cached) if persist is None else persist
     narrow = points.select(id_col, *[c for c in tiebreak if c != id_col], *features)
     if do_persist:
-        narrow = narrow.persist(StorageLevel.MEMORY_AND_DISK)
+        narrow = narrow.persist(StorageLevel.MEMORY_AND_DISK_DESER)
     try:
         if init is not None:
             centers = list(init)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from blotter.operators import ingest, kmeans
 from blotter.operators.features import FEATURES, build_features
-from blotter.plans.queries import REFERENCE_SET, _center_sets, _fit, _persisted_points
+from blotter.plans.queries import GIVEN_SET, _center_sets, _fit, _persisted_points
 from blotter.plans.workspace import new_run_folder
 from blotter.sources.tables import FEED_TABLE, read_table, spread_partitions
 from blotter.streaming import feed as stream
@@ -45,7 +45,7 @@ def feed_ingest_counts_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def feed_assignment_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder = new_run_folder(spark, "feed-labels")
-    centers = _center_sets(spark, sf_dir)[REFERENCE_SET]
+    centers = _center_sets(spark, sf_dir)[GIVEN_SET]
     q = stream.start_assignment(_feed_stream(spark, sf_dir), centers, f"{folder}/labels", f"{folder}/checkpoint")
     stream.await_all([q])
     return spark.read.parquet(f"{folder}/labels")
@@ -53,7 +53,7 @@ def feed_assignment_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def feed_cluster_counts_daily(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder = new_run_folder(spark, "feed-daily")
-    centers = _center_sets(spark, sf_dir)[REFERENCE_SET]
+    centers = _center_sets(spark, sf_dir)[GIVEN_SET]
     q = stream.start_daily_cluster_counts(_feed_stream(spark, sf_dir), centers, f"{folder}/daily", f"{folder}/checkpoint")
     stream.await_all([q])
     return spark.read.parquet(f"{folder}/daily")

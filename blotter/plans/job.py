@@ -8,8 +8,8 @@ once per run instead of once per step.
 Steps:
 
 1. parse and encode every line; count lines read, dropped and kept;
-2. seed (or take given centres) and run k-means, by default one pass, the job's
-   historical behaviour, or to convergence;
+2. seed (or take given centres) and run k-means, by default a single pass (the
+   one-step job), or to convergence;
 3. save centroids to ``<out>/clusters`` and labelled incidents to ``<out>/records``
    in tuple text, failing if either folder exists;
 4. profile every cluster by the chosen rule;
@@ -34,20 +34,6 @@ from blotter.operators.kmeans import Center, KMeansFit, centers_frame, fit_kmean
 from blotter.operators.profile import profile_clusters
 from blotter.sources.sinks import append_report, report_lines, write_centroids, write_records
 
-SUMMARY_COLUMNS = (
-    "cluster_id",
-    "n",
-    "time_code",
-    "category_code",
-    "area_code",
-    "category",
-    "time_of_day",
-    "area",
-    "records_read",
-    "records_dropped",
-    "records_kept",
-)
-
 
 @dataclass
 class JobRun:
@@ -69,7 +55,7 @@ def prepare(lines: DataFrame, id_col: str = "line_id", line_col: str = "line", k
     parsed = with_parse(lines.select(id_col, line_col, *keep), line_col)
     coded = build_features(parsed)
     cols = [id_col, *keep, "status", "time_of_day", "category", "area", *FEATURES]
-    return coded.select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
+    return coded.select(*cols).persist(StorageLevel.MEMORY_AND_DISK_DESER)
 
 
 def run_incident_job(

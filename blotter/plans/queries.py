@@ -35,7 +35,7 @@ SEED = 1000
 TOL = 0.1
 MAX_ITER = 20
 # Centroid set used to seed the reproducible job and to label the feed.
-REFERENCE_SET = 1
+GIVEN_SET = 1
 # Cluster shown by the member-selection query.
 SELECTED_CLUSTER = 1
 # Range of k tried when choosing the number of clusters.
@@ -62,7 +62,7 @@ def _points(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _persisted_points(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Incidents with codes, cached for a job that unpersists them before returning."""
-    return _points(spark, sf_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    return _points(spark, sf_dir).persist(StorageLevel.MEMORY_AND_DISK_DESER)
 
 
 def _center_sets(spark: SparkSession, sf_dir: str) -> dict[int, list[kmeans.Center]]:
@@ -338,7 +338,7 @@ def cluster_area_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     return profile.area_mix(labelled)
 
 
-def label_changes_vs_reference(spark: SparkSession, sf_dir: str) -> DataFrame:
+def label_changes_one_step_vs_converged(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One-step label against converged label for every incident: both are
     projections of the same rows, so no join is needed."""
     points = _persisted_points(spark, sf_dir)
@@ -392,7 +392,7 @@ def kmeans_on_feature_points(points: DataFrame, id_col: str = "point_id", names=
     usable = finite(F.col(names[0]))
     for n in names[1:]:
         usable = usable & finite(F.col(n))
-    flagged = points.select(id_col, *names, usable.alias("_usable")).persist(StorageLevel.MEMORY_AND_DISK)
+    flagged = points.select(id_col, *names, usable.alias("_usable")).persist(StorageLevel.MEMORY_AND_DISK_DESER)
     try:
         left_out = flagged.where(~F.col("_usable")).count()
         good = flagged.where("_usable")
@@ -426,7 +426,7 @@ def _job(spark: SparkSession, sf_dir: str, name: str, **kw) -> DataFrame:
 
 
 def incident_cluster_report(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The job as historically run: one k-means step, smallest-code profiles."""
+    """The one-step job: a single k-means pass from the seeds, smallest-code profiles."""
     return _job(spark, sf_dir, "report", max_iter=1, rule="min_code")
 
 
@@ -437,7 +437,7 @@ def incident_cluster_report_converged(spark: SparkSession, sf_dir: str) -> DataF
 
 def incident_cluster_report_seeded(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The one-step job started from a given centroid set instead of drawn seeds."""
-    init = _center_sets(spark, sf_dir)[REFERENCE_SET]
+    init = _center_sets(spark, sf_dir)[GIVEN_SET]
     return _job(spark, sf_dir, "report-seeded", max_iter=1, rule="min_code", init=init)
 
 
@@ -473,7 +473,7 @@ def event_line_cluster_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     frequent values. Equal row ids are ordered by line text when drawing seeds."""
     lines = render_events(spread_partitions(read_table(spark, sf_dir, EVENTS_TABLE)))
     incidents = ingest.parse_incidents(lines, id_col="row_id", keep=("line",))
-    points = build_features(incidents).persist(StorageLevel.MEMORY_AND_DISK)
+    points = build_features(incidents).persist(StorageLevel.MEMORY_AND_DISK_DESER)
     try:
         fit = kmeans.fit_kmeans(
             points, "row_id", list(FEATURES), k=K, seed=SEED, max_iter=1, integral=True, tiebreak=("line",), persist=False

@@ -75,7 +75,7 @@ def test_known_category_codes(spark):
     assert {t: got[t][1] for t in KNOWN_CATEGORIES} == {t: float(v) for t, v in KNOWN_CATEGORIES.items()}
 
 
-def test_reference_reading_agrees_on_known_values():
+def test_independent_reading_agrees_on_known_values():
     assert all(expected_hash(t) == v for t, v in KNOWN_TIMES.items())
     assert all(expected_byte_sum(t) == v for t, v in KNOWN_CATEGORIES.items())
 

@@ -8,7 +8,7 @@ import pytest
 
 from blotter.operators import kmeans
 
-# Feature sums and counts of ten clusters from a logged run of the original job, with
+# Feature sums and counts of ten clusters from a logged run of the one-step job, with
 # the centroids it printed for them.
 GOLDEN = [
     (4, 182982272898, 140757, 7139, 198, (9.241528934242424e8, 710.8939393939394, 36.05555555555556)),

@@ -41,7 +41,7 @@ QUERIES = {
     "cluster_category_mix": q.cluster_category_mix,
     "cluster_area_mix": q.cluster_area_mix,
     "cluster_hour_mix": q.cluster_hour_mix,
-    "label_changes_vs_reference": q.label_changes_vs_reference,
+    "label_changes_one_step_vs_converged": q.label_changes_one_step_vs_converged,
     "incident_cluster_report": q.incident_cluster_report,
     "incident_cluster_report_seeded": q.incident_cluster_report_seeded,
     "incident_cluster_report_converged": q.incident_cluster_report_converged,
