@@ -121,7 +121,8 @@ def with_nearest(
     For small models each distance is its own projected column, the minimum is their
     ``least`` and the label the first id, in id order, whose distance equals it; this
     compiles to plain arithmetic. Larger models compare against one literal array of
-    centres with array functions instead, which keeps the generated code small.
+    centres with array functions instead, which keeps the generated code small. Both
+    forms add the squared terms in feature order and give identical results.
     """
     centers = _sorted(centers)
     keep = [quote(c) for c in df.columns]
@@ -342,6 +343,33 @@ def final_costs(points: DataFrame, features: Sequence[str | Column], fits: dict[
     return {keys[r["model"]]: float(r["cost"]) for r in rows}
 
 
+def standardize(
+    points: DataFrame, features: Sequence[str], prefix: str = "z_"
+) -> tuple[DataFrame, list[float], list[float]]:
+    """``points`` plus ``<prefix><feature>`` = (value - mean) / population standard
+    deviation for every feature (a constant feature keeps scale 1), with the means
+    and deviations. One global aggregate; only 2 x dims numbers reach the driver."""
+    stats = points.agg(
+        *[F.avg(f).alias(f"m{j}") for j, f in enumerate(features)],
+        *[F.stddev_pop(f).alias(f"s{j}") for j, f in enumerate(features)],
+    ).first()
+    means = [float(stats[f"m{j}"]) for j in range(len(features))]
+    stds = [float(stats[f"s{j}"]) or 1.0 for j in range(len(features))]
+    scaled = points.selectExpr(
+        *[quote(c) for c in points.columns],
+        *[
+            f"({quote(f)} - {sql_double(m)}) / {sql_double(sd)} AS {quote(prefix + f)}"
+            for f, m, sd in zip(features, means, stds, strict=True)
+        ],
+    )
+    return scaled, means, stds
+
+
+def unscale_centers(centers: Sequence[Center], means: Sequence[float], stds: Sequence[float]) -> list[Center]:
+    """Centres in standardised units mapped back to the features' own units."""
+    return [(cid, tuple(c * sd + m for c, m, sd in zip(coords, means, stds, strict=True))) for cid, coords in centers]
+
+
 def seed_order(id_col: str, seed: int = 1000) -> Column:
     """Reproducible draw order: lower-case hex MD5 of ``'<seed>:<id>'``."""
     return F.md5(F.concat(F.lit(f"{int(seed)}:"), F.col(id_col).cast("string")))

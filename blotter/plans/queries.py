@@ -41,6 +41,8 @@ SELECTED_CLUSTER = 1
 # Range of k tried when choosing the number of clusters.
 K_RANGE = range(2, 13)
 EMBEDDING_DIM = 64
+# Convergence bound for k-means on standardised codes, in squared standard deviations.
+SCALED_TOL = 1e-4
 
 log = logging.getLogger(__name__)
 
@@ -355,6 +357,21 @@ def label_changes_one_step_vs_converged(spark: SparkSession, sf_dir: str) -> Dat
     return spark.createDataFrame(rows, "one_step_cluster INT, converged_cluster INT, n BIGINT")
 
 
+def fit_kmeans_scaled(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """K-means (k = 10, same seeds and rules) on standardised codes, so the time hash,
+    which spans about 4 x 10^9, does not drown out category and area; centroids are
+    reported in the codes' own units."""
+    points = _persisted_points(spark, sf_dir)
+    try:
+        scaled, means, stds = kmeans.standardize(points, list(FEATURES))
+        names = [f"z_{f}" for f in FEATURES]
+        fit = kmeans.fit_kmeans(scaled, "line_id", names, k=K, seed=SEED, tol=SCALED_TOL, max_iter=MAX_ITER, persist=True)
+    finally:
+        points.unpersist()
+    fit.centers = kmeans.unscale_centers(fit.centers, means, stds)
+    return kmeans.centers_frame(spark, fit, FEATURES)
+
+
 def kmeans_parallel_init(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Spark ML's k-means with scalable k-means|| seeding on the same codes, as a
     cross-check of cluster quality: sizes, centres and the training cost."""

@@ -194,3 +194,22 @@ def test_assignment_needs_no_shuffle(spark):
     pts = _points(spark, XS)
     plan = kmeans.with_labels(pts, ["x", "y", "z"], [(1, (0.0, 0, 0)), (2, (5.0, 0, 0))])._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "EvalPython" not in plan
+
+
+def test_standardised_fit_matches_brute_force(spark):
+    rng = np.random.default_rng(5)
+    # Points made up for the test: one axis spans billions, the others hundreds.
+    x = np.column_stack([rng.integers(-2_000_000_000, 2_000_000_000, 200), rng.integers(300, 900, 200), rng.integers(1, 78, 200)]).astype(float)
+    rows = [(i + 1, *map(float, x[i])) for i in range(len(x))]
+    pts = spark.createDataFrame(rows, "row_id BIGINT, x DOUBLE, y DOUBLE, z DOUBLE")
+    scaled, means, stds = kmeans.standardize(pts, ["x", "y", "z"])
+    assert np.allclose(means, x.mean(axis=0)) and np.allclose(stds, x.std(axis=0))
+    names = ["z_x", "z_y", "z_z"]
+    fit = kmeans.fit_kmeans(scaled, "row_id", names, k=4, tol=1e-9)
+    got = {r["row_id"]: [r[n] for n in names] for r in scaled.collect()}
+    z = np.array([got[i + 1] for i in range(len(x))])
+    init = np.array([c for _, c in kmeans.seeds_as_centers(kmeans.sample_seeds(scaled, "row_id", names, k=4))])
+    centers, _, trace = _brute_force(z, init, 1e-9, 20, False)
+    assert np.allclose([c for _, c in fit.centers], centers, rtol=1e-9, atol=1e-9)
+    back = kmeans.unscale_centers(fit.centers, means, stds)
+    assert np.allclose([c for _, c in back], centers * np.array(stds) + np.array(means))
