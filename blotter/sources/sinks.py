@@ -1,8 +1,8 @@
 """Writing the job's outputs: centroid and record text in tuple layout, and the report.
 
-Text outputs go to new folders and fail if the folder exists. Numbers print the way
-Spark casts a double to text: the shortest decimal that reads back as the same
-double, in ``d.ddd...E<exp>`` form for magnitudes of at least 10^7 or below 10^-3.
+Text outputs go to new folders and fail if the folder exists. Doubles print as the
+shortest decimal that reads back as the same double, in ``d.ddd...E<exp>`` form for
+magnitudes of at least 10^7 or below 10^-3.
 The report is an appendable table of ``run_id, line_no, text`` so that every run's
 lines are kept, in order.
 """
@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from blotter.functions.text_format import double_text
+
 REPORT_SCHEMA = T.StructType(
     [
         T.StructField("run_id", T.StringType(), False),
@@ -24,7 +26,7 @@ REPORT_SCHEMA = T.StructType(
 
 def centroid_lines(centroids: DataFrame, names: tuple[str, ...] = ("time_code", "category_code", "area_code")) -> DataFrame:
     """``line`` = ``((c1,c2,c3),cluster_id)`` for every centroid row."""
-    coords = F.concat_ws(",", *[F.col(n).cast("string") for n in names])
+    coords = F.concat_ws(",", *[double_text(n) for n in names])
     return centroids.select(
         F.concat(F.lit("(("), coords, F.lit("),"), F.col("cluster_id").cast("string"), F.lit(")")).alias("line")
     )

@@ -117,3 +117,25 @@ def test_job_outputs_share_cluster_ids(spark, scratch):
         saved[cid] = spark.read.text(part).count() if os.path.isdir(part) else 0
     assert saved == sizes
     assert sum(sizes.values()) == run.records_kept == 12
+
+
+def test_shortest_double_text():
+    from blotter.functions.text_format import shortest_text
+
+    cases = [
+        (9.241528934242424e8, "9.241528934242424E8"),
+        (-1.5e9, "-1.5E9"),
+        (379.0, "379.0"),
+        (36.05555555555556, "36.05555555555556"),
+        (2.0**-44, "5.684341886080802E-14"),
+        (1e23, "1.0E23"),
+        (1e7, "1.0E7"),
+        (9999999.5, "9999999.5"),
+        (0.001, "0.001"),
+        (0.00099, "9.9E-4"),
+        (0.0, "0.0"),
+        (-0.0, "-0.0"),
+    ]
+    for v, text in cases:
+        assert shortest_text(v) == text, v
+        assert float(text) == v
