@@ -15,13 +15,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Text of a signed decimal integer in ASCII digits; the range is checked by the cast.
-INT_TEXT = r"^[+-]?[0-9]+$"
+# ``\z`` rather than ``$``, which would also accept a trailing line terminator.
+INT_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def split_trimmed(text: Column, sep: str) -> Column:
-    """Split ``text`` on every ``sep`` after dropping the trailing run of ``sep``."""
+    """Split ``text`` on every ``sep`` after dropping the trailing run of ``sep``.
+    The regular expression only runs on text that ends with ``sep``."""
     esc = re.escape(sep)
-    return F.split(F.regexp_replace(text, f"(?:{esc})+\\z", ""), esc, -1)
+    trimmed = F.when(text.endswith(sep), F.regexp_replace(text, f"(?:{esc})+\\z", "")).otherwise(text)
+    return F.split(trimmed, esc, -1)
 
 
 def int_or_null(text: Column) -> Column:

@@ -31,6 +31,9 @@ CASES = [
     (21, "a,b,c,d,e", "incomplete"),
     (22, ",,,,", "incomplete"),
     (23, "01/01/2017 10:00:00 PM,THEFT,x,8,\r", "incomplete"),
+    (24, "01/01/2017 10:00:00 PM,THEFT,x,8\r", "malformed"),
+    (25, "01/01/2017 10:00:00 PM,THEFT,x,8\n", "malformed"),
+    (26, "01/01/2017 10\r:00:00 PM,THEFT,x,8", "malformed"),
 ]
 
 
@@ -71,7 +74,8 @@ def test_strict_mode_names_a_malformed_line(lines):
 
 
 def test_strict_mode_without_malformed_lines_equals_drop_mode(lines):
-    clean = lines.where("line_id not in (10, 11, 12, 13, 14, 18, 20)")
+    malformed = [i for i, _, e in CASES if e == "malformed"]
+    clean = lines.where(~lines["line_id"].isin(malformed))
     assert sorted(ingest.parse_incidents(clean, on_malformed="error").collect()) == sorted(
         ingest.parse_incidents(clean).collect()
     )
