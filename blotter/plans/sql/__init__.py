@@ -1,11 +1,24 @@
 """Reference SQL (DuckDB dialect) stating what several queries return.
 
 Each ``<query>.sql`` is one statement over the tables, registered as views under
-their own names. Files may include the shared parsing steps with a marker comment:
-``/*PARSE*/`` expands to CTEs ``parsed`` (every line with ``status`` and incident
-columns), ``incidents`` and ``points`` (incidents with their three codes), read from
-a CTE ``src_lines(id, line)`` that the file defines first. The SQL is written
-independently of the Spark code, so the two can be compared.
+their own names. Files include shared steps with marker comments, each expanding to
+CTEs:
+
+* ``/*PARSE*/``: ``parsed`` (every line of a CTE ``src_lines(id, line, ...)`` that the
+  file defines first, with ``status`` and incident columns), ``incidents`` and
+  ``points`` (incidents with their three codes);
+* ``/*SEEDS*/``: ``seeds`` (the first ten points in MD5 draw order) and
+  ``model_seeds``;
+* ``/*ONE_STEP*/``: ``labelled`` (points against the seeds) and ``one_step``
+  (one centroid update);
+* ``/*CONVERGED*/``: a recursive ``iter`` of passes per model until the shift is at
+  most 0.1 or 20 passes, with ``final_centroids`` and ``final_labels``;
+* ``/*ASSIGN*/``: ``set_labels``, ``set_weights`` and ``set_updates`` over the given
+  centroid sets;
+* ``/*MODES*/``: the most frequent category, clock text and area per cluster of a
+  CTE ``mode_input``.
+
+The SQL is written independently of the Spark code, so the two can be compared.
 """
 
 from __future__ import annotations
