@@ -37,6 +37,7 @@ def feed_ingest_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def feed_ingest_counts_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Running counts of distinct feed messages read, dropped and kept."""
     folder = new_run_folder(spark, "feed-counts")
     q = stream.start_ingest_counts(_feed_stream(spark, sf_dir), f"{folder}/counts", f"{folder}/checkpoint")
     stream.await_all([q])
@@ -44,6 +45,7 @@ def feed_ingest_counts_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def feed_assignment_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each distinct parsed feed message's nearest centre of the given set."""
     folder = new_run_folder(spark, "feed-labels")
     centers = _center_sets(spark, sf_dir)[GIVEN_SET]
     q = stream.start_assignment(_feed_stream(spark, sf_dir), centers, f"{folder}/labels", f"{folder}/checkpoint")
@@ -52,6 +54,7 @@ def feed_assignment_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def feed_cluster_counts_daily(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Distinct parsed feed messages per arrival day and cluster, kept current."""
     folder = new_run_folder(spark, "feed-daily")
     centers = _center_sets(spark, sf_dir)[GIVEN_SET]
     q = stream.start_daily_cluster_counts(_feed_stream(spark, sf_dir), centers, f"{folder}/daily", f"{folder}/checkpoint")

@@ -153,26 +153,32 @@ def render_event_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def hash_encode_time(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every incident's clock text with its shift-xor time code."""
     return _points(spark, sf_dir).select("line_id", "time_of_day", "time_code")
 
 
 def byte_sum_encode_category(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every incident's category with its signed byte-sum code."""
     return _points(spark, sf_dir).select("line_id", "category", "category_code")
 
 
 def build_features_query(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every incident's unscaled point: time code, category code and area."""
     return _points(spark, sf_dir).select("line_id", *FEATURES)
 
 
 def time_code_collisions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Time codes shared by two or more distinct clock texts."""
     return diagnostics.code_collisions(_points(spark, sf_dir), "time_code", "time_of_day")
 
 
 def category_code_collisions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Category codes shared by two or more distinct category texts."""
     return diagnostics.code_collisions(_points(spark, sf_dir), "category_code", "category")
 
 
 def approx_distinct_clock_times(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Sketch estimates of the distinct clock texts and distinct time codes."""
     return diagnostics.approx_distinct_times(_points(spark, sf_dir))
 
 
@@ -188,10 +194,12 @@ def sample_seeds(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def centroid_distances(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Squared distance from every incident to every centre of every given set."""
     return kmeans.distances_to_sets(_points(spark, sf_dir), "line_id", list(FEATURES), _center_sets(spark, sf_dir))
 
 
 def assign_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every incident's nearest centre within each given set."""
     return kmeans.assign_to_sets(_points(spark, sf_dir), "line_id", list(FEATURES), _center_sets(spark, sf_dir))
 
 
@@ -258,10 +266,12 @@ def fit_kmeans_one_step(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def kmeans_iteration_trace(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Shift and cost of every pass of the converged fit."""
     return kmeans.trace_frame(spark, _fit(_points(spark, sf_dir)))
 
 
 def relabel_to_final_centroids(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every incident labelled with its nearest final centroid."""
     points = _points(spark, sf_dir)
     fit = _fit(points)
     return kmeans.with_labels(points, FEATURES, fit.centers).select("line_id", "cluster_id")
@@ -282,20 +292,24 @@ def cost_by_k(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def label_records(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every incident with its codes and its label from the fit's last pass."""
     _, _, labelled = _fitted_labels(spark, sf_dir)
     return labelled.select("line_id", "time_of_day", "category", "area", *FEATURES, "cluster_id")
 
 
 def select_cluster(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The member incidents of one cluster."""
     _, _, labelled = _fitted_labels(spark, sf_dir)
     return profile.select_cluster(labelled, SELECTED_CLUSTER).select("line_id", "time_of_day", "category", "area")
 
 
 def cluster_sizes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Size and share of every cluster, empty ones included."""
     return _per_cluster(spark, sf_dir, lambda labelled, fit: profile.cluster_sizes(labelled, [c for c, _ in fit.centers]))
 
 
 def within_cluster_cost(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Total and mean squared distance of each cluster's members to its centroid."""
     def build(labelled, fit):
         with_dist = kmeans.with_own_distance(labelled, FEATURES, "cluster_id", fit.centers)
         return profile.within_cluster_cost(with_dist, [c for c, _ in fit.centers])
@@ -304,6 +318,7 @@ def within_cluster_cost(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def approx_distance_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of members' distance to their centroid."""
     def build(labelled, fit):
         return profile.distance_quantiles(kmeans.with_own_distance(labelled, FEATURES, "cluster_id", fit.centers))
 
@@ -311,10 +326,12 @@ def approx_distance_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def profile_clusters_min_code(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each cluster's category, clock time and area with the smallest codes."""
     return _per_cluster(spark, sf_dir, lambda labelled, fit: profile.profile_clusters(labelled, "min_code"))
 
 
 def profile_clusters_nearest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each cluster's category, clock time and area whose codes lie closest to its centroid."""
     def build(labelled, fit):
         return profile.profile_clusters(labelled, "nearest", kmeans.centers_frame(spark, fit, FEATURES))
 
@@ -322,20 +339,24 @@ def profile_clusters_nearest(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def profile_clusters_mode(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each cluster's most frequent category, clock time and area."""
     return _per_cluster(spark, sf_dir, lambda labelled, fit: profile.profile_clusters(labelled, "mode"))
 
 
 def cluster_category_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each cluster's members spread over categories."""
     _, _, labelled = _fitted_labels(spark, sf_dir)
     return profile.category_mix(labelled)
 
 
 def cluster_hour_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each cluster's members spread over the hour of their clock text."""
     _, _, labelled = _fitted_labels(spark, sf_dir)
     return profile.hour_mix(labelled)
 
 
 def cluster_area_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each cluster's members spread over community areas."""
     _, _, labelled = _fitted_labels(spark, sf_dir)
     return profile.area_mix(labelled)
 
@@ -401,6 +422,7 @@ def kmeans_feature_points(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def finite(col) -> F.Column:
+    """True where a numeric column is neither null, NaN nor infinite."""
     return col.isNotNull() & ~F.isnan(col) & (F.abs(col) < F.lit(float("inf")))
 
 
