@@ -46,8 +46,10 @@ class Units(Protocol):
     def split(self, hasher: Hasher, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of all units and each text's range of them."""
 
-    def content(self, hasher: Hasher, data: np.ndarray, units: np.ndarray, start: int, windows: int) -> bytes:
-        """What ``repeated`` needs of a segment."""
+    def contents(
+        self, hasher: Hasher, data: np.ndarray, units: np.ndarray, starts: np.ndarray, windows: np.ndarray
+    ) -> list[bytes]:
+        """What ``repeated`` needs of each segment."""
 
     def repeated(self, contents: list[bytes], first: np.ndarray, many: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """``(segment, window)`` pairs of repeated windows in one range of anchors."""
@@ -249,8 +251,8 @@ def _contents(units: Units, table: pa.Table, survey: Survey, examples: np.ndarra
         own = examples[slice(*np.searchsorted(survey.text[examples], [lo, hi]))]
         if len(own):
             values, bounds = units.split(hasher, data, offsets)
-            for e, at in zip(own, bounds[survey.text[own] - lo] + survey.start[own]):
-                yield e, units.content(hasher, data, values, int(at), int(survey.windows[e]))
+            starts = bounds[survey.text[own] - lo] + survey.start[own]
+            yield from zip(own, units.contents(hasher, data, values, starts, survey.windows[own]))
 
 
 def covered(count: int, start: np.ndarray, end: np.ndarray) -> np.ndarray:

@@ -32,8 +32,8 @@ class ByteWindows:
     def split(self, hasher, data, offsets):
         return hasher.codes[data], offsets
 
-    def content(self, hasher, data, units, start, windows):
-        return data[start : start + windows + self.window - 1].tobytes()
+    def contents(self, hasher, data, units, starts, windows):
+        return [data[a:b].tobytes() for a, b in zip(starts, starts + windows + self.window - 1)]
 
     def repeated(self, contents, first, many):
         if not contents:

@@ -31,9 +31,11 @@ class WordWindows:
         starts, ends, bounds = hasher.words(data, offsets)
         return hasher.spans(data, starts, ends), bounds
 
-    def content(self, hasher, data, units, start, windows):
-        at = np.arange(start, start + windows)
-        return hasher.ranges(units, at, at + self.window).tobytes()
+    def contents(self, hasher, data, units, starts, windows):
+        ends = np.cumsum(windows)
+        at = np.arange(ends[-1]) + np.repeat(starts - ends + windows, windows)
+        hashes = hasher.ranges(units, at, at + self.window)
+        return [hashes[a:b].tobytes() for a, b in zip(ends - windows, ends)]
 
     def repeated(self, contents, first, many):
         sizes = np.array([len(c) // 8 for c in contents], int)
