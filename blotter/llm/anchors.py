@@ -34,8 +34,7 @@ def segments(hasher: Hasher, units: np.ndarray, bounds: np.ndarray, window: int,
     if not counts.any():
         none = np.empty(0, np.int64)
         return Segments(none, none, none, np.empty(0, np.uint64), np.empty(0, bool))
-    starts = np.arange(len(units) - gram + 1)
-    grams = least = hasher.ranges(units, starts, starts + gram)
+    grams = least = hasher.grams(units, gram)
     # Minima over longer and longer runs of grams, up to all grams of a window.
     span, wanted = 1, window - gram + 1
     while span < wanted:

@@ -102,6 +102,18 @@ class Hasher:
         """A hash of each range ``units[start:end]``; ranges may overlap."""
         return mix(self._between(units, starts, ends) + (ends - starts).astype(np.uint64))
 
+    def grams(self, units: np.ndarray, length: int) -> np.ndarray:
+        """A hash of every run of ``length`` units, quicker and less mixed than ``ranges``."""
+        n = len(units) - length + 1
+        if n <= 0:
+            return np.empty(0, np.uint64)
+        up, down = self._powers(len(units) + 1)
+        total = np.zeros(len(units) + 1, np.uint64)
+        np.cumsum(units * up[:-1], out=total[1:])
+        out = total[length:] - total[:-length]
+        out *= down[:n]
+        return out
+
     def windows(self, units: np.ndarray, bounds: np.ndarray, length: int, whole_if_shorter: bool = False):
         """Hashes of all runs of ``length`` units inside each text, with their own bounds.
         ``whole_if_shorter`` gives a shorter text that has units one run of all of them."""

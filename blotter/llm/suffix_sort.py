@@ -123,7 +123,7 @@ def _direct_order(text: np.ndarray) -> np.ndarray:
         after = np.zeros(n, np.int64)
         after[: n - span] = rank[span:]
         key = rank * (n + 1) + after
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         ranked = key[order]
         rank[order] = np.cumsum(np.append(True, ranked[1:] != ranked[:-1]))
         span *= 2
