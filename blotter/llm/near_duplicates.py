@@ -6,19 +6,18 @@ a band become candidates; the share of equal registers, corrected for chance col
 estimates their Jaccard similarity; what looks similar is confirmed on the full shingle sets.
 
 Groups of copies can be huge, so pairs within a group are never listed. Documents with equal
-sets are one class. In each bucket of a band the other classes are compared with one pivot.
-Where that leaves a bucket in several components, members outside its largest component
-become pivots in turn, until every pair that could still join two components was compared.
-Members of which too many shingles occur in no other candidate can't reach the similarity
-with anyone and drop out first; else the many loose variants of one text would all have to
-meet each other.
+sets are one class. In each bucket of a band the other classes are compared with one pivot,
+which joins most of them. Classes of buckets that are left in several components are matched
+by prefix: in any fixed order of all shingles, two similar sets share one of their first few.
+With rare shingles first, and counting what can still follow, loose variants of one text meet
+only where they could be similar enough.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.llm.components import connected_components
@@ -28,6 +27,7 @@ from blotter.llm.tables import broadcast_if_small, stored
 BANDS, BAND_REGISTERS = 24, 4
 REGISTERS = BANDS * BAND_REGISTERS
 MANTISSA_BITS = 10
+SLOT_BITS = 18
 #: How far an estimate may fall short of the threshold before a pair is given up: five
 #: standard deviations of the estimate, rounded up.
 ESTIMATE_MARGIN = 0.22
@@ -133,24 +133,40 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return full.select("a", "b", "left", "right").mapInArrow(run, "a long, b long")
 
 
-def _shared_counts(sets: DataFrame) -> DataFrame:
-    """``set_id, size, common``: how many shingles a class has and how many of them occur in
-    another class of ``sets`` too."""
+def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
+    """``shingle, set_id, size, place``: of each set the first shingles in a common order, as
+    many as a set that is similar enough can't all lack.
+
+    Shingles of rare slots come first. The slots are a histogram of fixed size, whatever the
+    input; how well it tells rare from frequent affects only the number of matches."""
+
+    def count(batches):
+        slots = np.zeros(1 << SLOT_BITS, np.int64)
+        for batch in batches:
+            for packed in batch.column("hashes"):
+                hashes = np.frombuffer(packed.as_py(), np.uint64)
+                slots += np.bincount((hashes >> np.uint64(64 - SLOT_BITS)).astype(np.int64), minlength=len(slots))
+        used = np.flatnonzero(slots)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(slots[used])], ["slot", "n"])
+
+    counted = sets.select("hashes").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    slots = np.zeros(1 << SLOT_BITS, np.int64)
+    slots[counted["slot"]] = counted["n"]
+    shared = sets.sparkSession.sparkContext.broadcast(slots)
 
     def run(batches):
+        frequency = shared.value
         for batch in batches:
-            for i in range(batch.num_rows):
-                hashes = np.frombuffer(batch.column("hashes")[i].as_py(), np.int64)
-                ids = np.full(len(hashes), batch.column("set_id")[i].as_py())
-                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(hashes)], ["set_id", "shingle"])
-
-    rows = sets.select("set_id", "hashes").mapInArrow(run, "set_id long, shingle long")
-    alone = rows.groupBy("shingle").agg(F.count("*").alias("n"), F.min("set_id").alias("set_id")).where("n = 1")
-    alone = alone.groupBy("set_id").agg(F.count("*").alias("alone"))
-    size = (F.octet_length("hashes") / 8).cast("long").alias("size")
-    return sets.select("set_id", size).join(alone, "set_id", "left").select(
-        "set_id", "size", (F.col("size") - F.coalesce("alone", F.lit(0))).alias("common")
-    )
+            parts = [(np.empty(0, np.int64),) * 4]
+            for set_id, packed in zip(batch.column("set_id").to_pylist(), batch.column("hashes")):
+                hashes = np.frombuffer(packed.as_py(), np.uint64)
+                n = len(hashes)
+                order = np.lexsort((hashes, frequency[(hashes >> np.uint64(64 - SLOT_BITS)).astype(np.int64)]))
+                first = hashes[order[: n + 1 - (n * percent + 99) // 100]].view(np.int64)
+                parts.append((first, np.full(len(first), set_id), np.full(len(first), n), np.arange(len(first))))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(p)) for p in zip(*parts)], ["shingle", "set_id", "size", "place"])
+
+    return sets.select("set_id", "hashes").mapInArrow(run, "shingle long, set_id long, size long, place long")
 
 
 def _full_sets(documents: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
@@ -244,44 +260,24 @@ def _links(documents: DataFrame, classes: DataFrame, words: int, percent: int) -
     components = stored(connected_components(links), "near-duplicate-components")
 
     # A pivot has met its whole bucket and leaves it.
-    open_members = open_members.where("set_id != pivot").select("bucket", "set_id")
-    open_members = stored(_mixed(open_members, components), "near-duplicate-buckets")
-    counts = _shared_counts(sets.join(broadcast_if_small(open_members.select("set_id").distinct()), "set_id", "left_semi"))
-    open_members = open_members.select("bucket", "set_id").join(stored(counts, "near-duplicate-counts"), "set_id")
-    smallest = open_members.groupBy("bucket").agg(F.min("size").alias("least"))
-    open_members = open_members.join(smallest, "bucket").where(_reachable("common", "size", "least", percent)).drop("least")
-    slots = 8
-    while True:
-        state = stored(_mixed(open_members, components), "near-duplicate-buckets")
-        if state.isEmpty():
-            return links
-        slot = F.pmod(F.xxhash64("set_id", F.lit(slots)), F.lit(slots)).alias("slot")
-        chosen = F.min_by(F.struct("set_id", "component", "size", "common"), "set_id").alias("pivot")
-        pivots = stored(state.where("component != main").groupBy("bucket", slot).agg(chosen), "near-duplicate-pivots")
-        both = F.least("common", "pivot.common")
-        pairs = state.join(pivots, "bucket").where(
-            (F.col("component") != F.col("pivot.component")) & _reachable(both, "size", "pivot.size", percent)
-        )
-        pairs = pairs.select(F.least("set_id", "pivot.set_id").alias("a"), F.greatest("set_id", "pivot.set_id").alias("b"))
-        links = links.unionAll(confirm(compare(pairs.distinct()).select("a", "b")))
-        components = stored(connected_components(links), "near-duplicate-components")
-        met = pivots.select("bucket", F.col("pivot.set_id").alias("set_id"))
-        open_members = state.drop("component", "main").join(met, ["bucket", "set_id"], "left_anti")
-        slots *= 8
-
-
-def _reachable(common: Column | str, size: str, other: str, percent: int) -> Column:
-    """Whether sets of these sizes with at most ``common`` shared shingles can be similar enough."""
-    common = F.col(common) if isinstance(common, str) else common
-    return 100 * common >= percent * (F.col(size) + F.col(other) - common)
+    loose = _mixed(open_members.where("set_id != pivot"), components).select("set_id", "component").distinct()
+    loose = broadcast_if_small(stored(loose, "near-duplicate-loose"))
+    prefixes = stored(_prefixes(sets.join(loose, "set_id", "left_semi"), percent).join(loose, "set_id"), "near-duplicate-prefixes")
+    mixed = prefixes.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    prefixes = prefixes.join(mixed.select("shingle"), "shingle")
+    one, other = prefixes.alias("a"), prefixes.alias("b")
+    # What can be common to both sets, given how far into each this shingle is.
+    both = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))
+    similar = 100 * both >= percent * (F.col("a.size") + F.col("b.size") - both)
+    met = (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.set_id") < F.col("b.set_id"))
+    pairs = one.join(other, met & (F.col("a.component") != F.col("b.component")) & similar)
+    pairs = pairs.select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")).distinct()
+    return links.unionAll(confirm(compare(pairs).select("a", "b")))
 
 
 def _mixed(members: DataFrame, components: DataFrame) -> DataFrame:
-    """``members`` of the buckets that hold several components, each with its own ``component``
-    and the bucket's largest one, ``main``."""
+    """``members`` of the buckets that hold several components, with their ``component``."""
     placed = members.join(components, F.col("set_id") == F.col("node"), "left")
-    placed = placed.select(*members.columns, F.coalesce("component", "set_id").alias("component"))
-    sizes = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
-    main = F.max_by("component", F.struct("n", "component")).alias("main")
-    mixed = sizes.groupBy("bucket").agg(F.count("*").alias("parts"), main).where("parts > 1")
-    return placed.join(mixed.drop("parts"), "bucket")
+    placed = placed.select("bucket", "set_id", F.coalesce("component", "set_id").alias("component"))
+    parts = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    return placed.join(parts.where("low != high").select("bucket"), "bucket")
