@@ -20,11 +20,8 @@ INT_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def split_trimmed(text: Column, sep: str) -> Column:
-    """Split ``text`` on every ``sep`` after dropping the trailing run of ``sep``.
-    The regular expression only runs on text that ends with ``sep``."""
-    esc = re.escape(sep)
-    trimmed = F.when(text.endswith(sep), F.regexp_replace(text, f"(?:{esc})+\\z", "")).otherwise(text)
-    return F.split(trimmed, esc, -1)
+    """Split ``text`` on every ``sep``, a single character, after dropping the trailing run of it."""
+    return F.split(F.rtrim(text, F.lit(sep)), re.escape(sep), -1)
 
 
 def int_or_null(text: Column) -> Column:

@@ -266,6 +266,13 @@ def center_shift(old: Sequence[Center], new: Sequence[Center]) -> float:
     return shift
 
 
+def _usable(feature: Column, number: int) -> Column:
+    """The feature, or an error where k-means can't use it."""
+    value = feature.cast("double")
+    bad = value.isNull() | F.isnan(value) | (F.abs(value) == float("inf"))
+    return F.when(bad, F.raise_error(F.lit(f"k-means feature {number + 1} is null, NaN or infinite")).cast("double")).otherwise(feature)
+
+
 def lloyd(
     points: DataFrame,
     features: Sequence[str | Column],
@@ -278,14 +285,15 @@ def lloyd(
     """Run Lloyd passes for all ``models`` over the same points until each converges.
 
     The feature projection is persisted for the passes unless ``persist`` is False
-    (or, by default, unless ``points`` is already cached)."""
+    (or, by default, unless ``points`` is already cached). The job fails on the first
+    feature that is null, NaN or infinite."""
     if max_iter < 1:
         raise ValueError("max_iter must be at least 1")
     state = {k: _sorted(c) for k, c in models.items()}
     fits: dict[Hashable, KMeansFit] = {}
     cached = (not points.is_cached) if persist is None else persist
     cols = _feature_cols(features)
-    pts = points.select(*[c.alias(f"_f{j}") for j, c in enumerate(cols)])
+    pts = points.select(*[_usable(c, j).alias(f"_f{j}") for j, c in enumerate(cols)])
     if cached:
         pts = pts.persist(StorageLevel.MEMORY_AND_DISK_DESER)
     fcols = [f"_f{j}" for j in range(len(cols))]

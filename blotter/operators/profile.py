@@ -19,8 +19,10 @@ PROFILE_RULES = ("min_code", "nearest", "mode")
 
 
 def select_cluster(labelled: DataFrame, cluster_id: int, label: str = "cluster_id") -> DataFrame:
-    """Member rows of one cluster."""
-    return labelled.where(F.col(label) == int(cluster_id))
+    """Member rows of one cluster. They come out of a generator: a filter would be pushed below
+    the labels and repeat all that leads to them."""
+    member = F.explode(F.when(F.col(label) == int(cluster_id), F.array(F.lit(True))))
+    return labelled.select("*", member.alias("_member")).drop("_member")
 
 
 def profile_min_code(labelled: DataFrame, id_col: str = "line_id", label: str = "cluster_id") -> DataFrame:

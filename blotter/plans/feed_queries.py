@@ -15,14 +15,13 @@ from blotter.operators import ingest, kmeans
 from blotter.operators.features import FEATURES, build_features
 from blotter.plans.queries import GIVEN_SET, _center_sets, _fit, _persisted_points
 from blotter.plans.workspace import new_run_folder
-from blotter.sources.tables import FEED_TABLE, read_table, spread_partitions
+from blotter.sources.tables import FEED_TABLE, read_table, table_path
 from blotter.streaming import feed as stream
 
-FEED_FILE = f"{FEED_TABLE}.parquet"
-
 
 def _feed_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return stream.read_feed(spark, sf_dir, file_glob=FEED_FILE)
+    # The wildcard also lets the stream read a table that is a single file.
+    return stream.read_feed(spark, table_path(sf_dir, FEED_TABLE) + "*")
 
 
 def feed_ingest_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -74,6 +73,12 @@ def score_feed_with_fitted_centroids(spark: SparkSession, sf_dir: str) -> DataFr
     kmeans.centers_frame(spark, fit, FEATURES).write.mode("errorifexists").parquet(f"{folder}/centroids")
     saved = spark.read.parquet(f"{folder}/centroids")
     centers = kmeans.collect_center_sets(saved.withColumn("set_id", F.lit(0)), FEATURES)[0]
-    messages = spread_partitions(read_table(spark, sf_dir, FEED_TABLE)).dropDuplicates(["feed_offset"])
-    incidents = ingest.parse_incidents(messages, id_col="feed_offset")
-    return kmeans.with_labels(build_features(incidents), FEATURES, centers).select("feed_offset", "cluster_id")
+    incidents = ingest.parse_incidents(read_table(spark, sf_dir, FEED_TABLE), id_col="feed_offset")
+    labelled = kmeans.with_labels(build_features(incidents), FEATURES, centers)
+    return labelled.select("feed_offset", "cluster_id").dropDuplicates(["feed_offset"])
+
+
+def feed_late_arrivals(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per arrival day, distinct feed messages with an incident date, and how many of those
+    incidents lie two days or more before the arrival."""
+    return ingest.late_arrivals(read_table(spark, sf_dir, FEED_TABLE))

@@ -27,7 +27,6 @@ from blotter.sources.tables import (
     FEATURE_POINTS_TABLE,
     LINES_TABLE,
     read_table,
-    spread_partitions,
 )
 
 K = 10
@@ -51,7 +50,7 @@ log = logging.getLogger(__name__)
 
 
 def _lines(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return spread_partitions(read_table(spark, sf_dir, LINES_TABLE))
+    return read_table(spark, sf_dir, LINES_TABLE)
 
 
 def _incidents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -146,7 +145,7 @@ def normalize_time(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def render_event_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The events table rendered as incident lines."""
-    return render_events(spread_partitions(read_table(spark, sf_dir, EVENTS_TABLE)))
+    return render_events(read_table(spark, sf_dir, EVENTS_TABLE))
 
 
 # ---------------------------------------------------------------- features and codes
@@ -404,7 +403,7 @@ def kmeans_parallel_init(spark: SparkSession, sf_dir: str) -> DataFrame:
     cost = float(model.summary.trainingCost)
     rows = [
         (i + 1, int(n), *[float(v) for v in c], cost)
-        for i, (n, c) in enumerate(zip(model.summary.clusterSizes, model.clusterCenters(), strict=True))
+        for i, (n, c) in enumerate(zip(model.summary.clusterSizes, model.clusterCenters()))
     ]
     schema = "cluster_id INT, n BIGINT, time_code DOUBLE, category_code DOUBLE, area_code DOUBLE, cost DOUBLE"
     return spark.createDataFrame(rows, schema)
@@ -416,7 +415,7 @@ def kmeans_parallel_init(spark: SparkSession, sf_dir: str) -> DataFrame:
 def kmeans_feature_points(spark: SparkSession, sf_dir: str) -> DataFrame:
     """K-means over caller-supplied points; rows with a null or non-finite coordinate
     are left out and counted (the count is logged)."""
-    fit, left_out = kmeans_on_feature_points(spread_partitions(read_table(spark, sf_dir, FEATURE_POINTS_TABLE)))
+    fit, left_out = kmeans_on_feature_points(read_table(spark, sf_dir, FEATURE_POINTS_TABLE))
     log.info("feature points left out for a null or non-finite coordinate: %d", left_out)
     return kmeans.centers_frame(spark, fit, ("x", "y", "z"))
 
@@ -443,7 +442,7 @@ def kmeans_on_feature_points(points: DataFrame, id_col: str = "point_id", names=
 
 def kmeans_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """K-means over the 64-dimensional embeddings; malformed vectors are left out."""
-    emb = spread_partitions(read_table(spark, sf_dir, EMBEDDINGS_TABLE))
+    emb = read_table(spark, sf_dir, EMBEDDINGS_TABLE)
     ok = (
         F.col("embedding").isNotNull()
         & (F.size("embedding") == EMBEDDING_DIM)
@@ -510,7 +509,7 @@ def write_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 def event_line_cluster_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Events rendered as incident lines, clustered in one step, described by the most
     frequent values. Equal row ids are ordered by line text when drawing seeds."""
-    lines = render_events(spread_partitions(read_table(spark, sf_dir, EVENTS_TABLE)))
+    lines = render_events(read_table(spark, sf_dir, EVENTS_TABLE))
     incidents = ingest.parse_incidents(lines, id_col="row_id", keep=("line",))
     points = build_features(incidents).persist(StorageLevel.MEMORY_AND_DISK_DESER)
     try:

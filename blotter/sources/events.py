@@ -19,7 +19,13 @@ EMPTY_AREA_EVERY = 50
 
 def render_event_lines(events: DataFrame) -> DataFrame:
     """``row_id, line`` for every event row (repeated ids each give a row)."""
-    stamp = F.coalesce(F.date_format("ts", "MM/dd/yyyy hh:mm:ss a"), F.lit(""))
+    # Built from the stored fields: date_format would pass a time through the session's zone.
+    two = lambda n: F.lpad(n.cast("string"), 2, "0")
+    hour = F.hour("ts")
+    clock = F.concat_ws(":", two((hour + 11) % 12 + 1), two(F.minute("ts")), two(F.second("ts")))
+    half = F.when(hour < 12, "AM").otherwise("PM")
+    day = F.date_format(F.to_date("ts"), "MM/dd/yyyy")
+    stamp = F.when(F.col("ts").isNotNull(), F.concat_ws(" ", day, clock, half)).otherwise("")
     kind = F.coalesce(F.col("event_type"), F.lit(""))
     area = F.when(
         F.col("event_id") % EMPTY_AREA_EVERY != 0,

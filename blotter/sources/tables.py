@@ -19,14 +19,3 @@ def table_path(base: str, name: str) -> str:
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """The table ``name`` stored as ``<base>/<name>.parquet``."""
     return spark.read.parquet(table_path(base, name))
-
-
-def spread_partitions(df: DataFrame) -> DataFrame:
-    """``df`` spread round-robin over the session's default parallelism when its scan
-    yields fewer partitions (a single large row group, say), so that the expensive
-    per-row parsing runs on every core. Input with at least that many partitions,
-    the normal case at scale, is returned unchanged and never shuffled."""
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df

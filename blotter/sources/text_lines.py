@@ -40,7 +40,8 @@ def read_lines(spark: SparkSession, path: str, by_source_folder: bool = False) -
         Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     )
     splits = splits.withColumn("_before", F.coalesce(before, F.lit(0)))
-    return tagged.join(splits, ["_path", "_block"]).select(
+    # A few numbers and a path for each input split, never the lines themselves.
+    return tagged.join(F.broadcast(splits), ["_path", "_block"]).select(
         F.col("_source").alias("source_file"),
         (F.col("_before") + (F.col("_seq") - F.col("_first")) + 1).cast("int").alias("line_no"),
         "line",

@@ -1,12 +1,10 @@
 """Structured Streaming jobs over the incident feed.
 
-Messages are ``feed_offset, arrived_at, line``. A redelivered message is an exact
-copy of the original under the same offset, arriving shortly after it. Messages are
-deduplicated by offset with ``dropDuplicatesWithinWatermark``; the watermark runs on
-the offset itself (read as a clock of one second per message), because the feed is
-read in offset order while arrival stamps may run behind. That keeps the dedup state
-to a window of recent offsets, and late arrival stamps never drop a message. The
-window, ``horizon`` messages, must exceed how far behind its original a copy can land.
+Messages are ``feed_offset, arrived_at, line``. A redelivered message is an exact copy of
+the original under the same offset. Messages are parsed first and then kept once per
+offset, so the state and the shuffle hold narrow rows, not lines. The state remembers every
+offset: no message is dropped for landing late, however far behind others it is. On a feed
+that runs for long, keep the state in RocksDB (see the README).
 
 Every query keeps its progress in a checkpoint folder, so a restart resumes where
 the last committed micro-batch ended: file sinks commit each batch exactly once, and
@@ -22,49 +20,30 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from blotter.operators.features import FEATURES, build_features
-from blotter.operators.ingest import OK, with_parse
+from blotter.operators.ingest import OK, malformed_lines, parse_incidents, with_parse
 from blotter.operators.kmeans import Center, with_labels
 
 FEED_SCHEMA = "feed_offset BIGINT, arrived_at TIMESTAMP_NTZ, line STRING"
-# Default dedup window, in messages.
-DEFAULT_HORIZON = 1_000_000
-
-
-def read_feed(
-    spark: SparkSession,
-    folder: str,
-    file_glob: str | None = None,
-    max_files_per_trigger: int | None = None,
-) -> DataFrame:
-    """The feed as a stream of Parquet files landing in ``folder``; ``file_glob``
-    restricts which file names belong to the feed."""
+
+def read_feed(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The feed as a stream of the Parquet files under ``path``, which may hold wildcards and
+    name files or folders of files."""
     reader = spark.readStream.schema(FEED_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(folder)
-
+    return reader.parquet(path)
 
-def distinct_messages(feed: DataFrame, horizon: int = DEFAULT_HORIZON) -> DataFrame:
-    """Each message once per ``feed_offset``."""
-    clocked = feed.withColumn("_offset_clock", F.timestamp_seconds(F.col("feed_offset")))
-    return (
-        clocked.withWatermark("_offset_clock", f"{int(horizon)} seconds")
-        .dropDuplicatesWithinWatermark(["feed_offset"])
-        .drop("_offset_clock")
-    )
 
+def incidents_once(feed: DataFrame) -> DataFrame:
+    """``feed_offset, arrived_at`` and the incident of every message that parses, once."""
+    return parse_incidents(feed, id_col="feed_offset", keep=("arrived_at",)).dropDuplicates(["feed_offset"])
 
-def parsed_messages(feed: DataFrame, horizon: int = DEFAULT_HORIZON) -> DataFrame:
-    """Distinct messages with their parse ``status`` and incident columns."""
-    return with_parse(distinct_messages(feed, horizon), "line")
 
-
-def labelled_messages(feed: DataFrame, centers: Sequence[Center], horizon: int = DEFAULT_HORIZON) -> DataFrame:
-    """Distinct parsed messages with codes and the nearest of ``centers``."""
-    good = parsed_messages(feed, horizon).where(F.col("status") == OK)
-    return with_labels(build_features(good), FEATURES, centers)
+def labelled_messages(feed: DataFrame, centers: Sequence[Center]) -> DataFrame:
+    """``feed_offset, arrived_at, cluster_id``: the nearest of ``centers`` for every message
+    that parses, once."""
+    labelled = with_labels(build_features(parse_incidents(feed, id_col="feed_offset", keep=("arrived_at",))), FEATURES, centers)
+    return labelled.select("feed_offset", "arrived_at", "cluster_id").dropDuplicates(["feed_offset"])
 
 
 def _file_sink(df: DataFrame, path: str, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -89,16 +68,12 @@ def start_ingest(
     incidents_path: str,
     quarantine_path: str,
     checkpoint_dir: str,
-    horizon: int = DEFAULT_HORIZON,
     available_now: bool = True,
 ) -> list[StreamingQuery]:
     """Append parsed incidents to one table and unparsable messages, with their offset
     and reason, to a quarantine table."""
-    parsed = parsed_messages(feed, horizon)
-    incidents = parsed.where(F.col("status") == OK).select("feed_offset", "arrived_at", "time_of_day", "category", "area")
-    bad = parsed.where(F.col("status") != OK).select(
-        "feed_offset", "arrived_at", "line", F.col("status").alias("reason")
-    )
+    incidents = incidents_once(feed)
+    bad = malformed_lines(feed, id_col="feed_offset", keep=("arrived_at",)).dropDuplicates(["feed_offset"])
     return [
         _file_sink(incidents, incidents_path, f"{checkpoint_dir}/incidents", available_now),
         _file_sink(bad, quarantine_path, f"{checkpoint_dir}/quarantine", available_now),
@@ -106,10 +81,11 @@ def start_ingest(
 
 
 def start_ingest_counts(
-    feed: DataFrame, path: str, checkpoint_dir: str, horizon: int = DEFAULT_HORIZON, available_now: bool = True
+    feed: DataFrame, path: str, checkpoint_dir: str, available_now: bool = True
 ) -> StreamingQuery:
     """Running ``records_read, records_dropped, records_kept`` over distinct messages."""
-    counts = parsed_messages(feed, horizon).agg(
+    statuses = with_parse(feed, "line").select("feed_offset", "status").dropDuplicates(["feed_offset"])
+    counts = statuses.agg(
         F.count(F.lit(1)).alias("records_read"),
         F.count_if(F.col("status") != OK).alias("records_dropped"),
         F.count_if(F.col("status") == OK).alias("records_kept"),
@@ -122,11 +98,10 @@ def start_assignment(
     centers: Sequence[Center],
     path: str,
     checkpoint_dir: str,
-    horizon: int = DEFAULT_HORIZON,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Append ``feed_offset, cluster_id`` for every parsed message as it is processed."""
-    labels = labelled_messages(feed, centers, horizon).select("feed_offset", "cluster_id")
+    labels = labelled_messages(feed, centers).select("feed_offset", "cluster_id")
     return _file_sink(labels, path, checkpoint_dir, available_now)
 
 
@@ -135,13 +110,12 @@ def start_daily_cluster_counts(
     centers: Sequence[Center],
     path: str,
     checkpoint_dir: str,
-    horizon: int = DEFAULT_HORIZON,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Messages per arrival day and cluster, kept current. The state is one counter
     per ``(day, cluster)``, and a stamp running behind counts on its own day."""
     counts = (
-        labelled_messages(feed, centers, horizon)
+        labelled_messages(feed, centers)
         .groupBy(F.to_date("arrived_at").alias("day"), "cluster_id")
         .agg(F.count(F.lit(1)).alias("n"))
     )

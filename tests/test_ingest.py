@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from blotter.operators import ingest
 
@@ -114,3 +115,29 @@ def test_parse_plan_has_no_python_and_no_shuffle(lines):
     plan = ingest.parse_incidents(lines)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
     assert "EvalPython" not in plan
+
+
+def test_many_inner_delimiters_parse_quickly(spark):
+    import time
+
+    from blotter.functions.fields import split_trimmed
+
+    df = spark.createDataFrame([("a" + "," * 100_000 + "b,",)], "line string")
+    began = time.perf_counter()
+    assert df.select(F.size(split_trimmed(F.col("line"), ","))).first()[0] == 100_001
+    assert time.perf_counter() - began < 10
+
+
+def test_late_arrivals_by_calendar_day(spark):
+    # Feed messages made up for the test.
+    rows = [
+        (1, "2024-03-03 00:01:00", "03/01/2024 11:59:00 PM,A,x,1"),
+        (1, "2024-03-03 00:01:00", "03/01/2024 11:59:00 PM,A,x,1"),
+        (2, "2024-03-03 23:00:00", "03/02/2024,only a date"),
+        (3, "2024-03-03 23:00:00", "02/30/2024 1:00:00 AM,A,x,1"),
+        (4, "2024-03-03 23:00:00", "03/09/2024"),
+        (5, "2024-03-04 23:00:00", "3/1/2024 x"),
+    ]
+    df = spark.createDataFrame(rows, "feed_offset long, at string, line string")
+    df = df.select("feed_offset", F.col("at").cast("timestamp_ntz").alias("arrived_at"), "line")
+    assert [(str(r.day), r.n, r.n_late) for r in ingest.late_arrivals(df).collect()] == [("2024-03-03", 3, 1)]

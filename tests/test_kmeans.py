@@ -213,3 +213,12 @@ def test_standardised_fit_matches_brute_force(spark):
     assert np.allclose([c for _, c in fit.centers], centers, rtol=1e-9, atol=1e-9)
     back = kmeans.unscale_centers(fit.centers, means, stds)
     assert np.allclose([c for _, c in back], centers * np.array(stds) + np.array(means))
+
+
+@pytest.mark.parametrize("bad", [None, float("nan"), float("inf"), float("-inf")])
+@pytest.mark.parametrize("k", [2, 100])
+def test_unusable_features_are_refused(spark, bad, k):
+    df = spark.createDataFrame([(i, float(i)) for i in range(120)] + [(999, bad)], "id long, x double")
+    centers = [(i + 1, (float(i),)) for i in range(k)]
+    with pytest.raises(Exception, match="null, NaN or infinite"):
+        kmeans.fit_kmeans(df, "id", ["x"], init=centers)

@@ -139,3 +139,15 @@ def test_shortest_double_text():
     for v, text in cases:
         assert shortest_text(v) == text, v
         assert float(text) == v
+
+
+def test_event_times_ignore_the_session_zone(spark):
+    from blotter.sources.events import render_event_lines
+
+    df = spark.sql("select 1L event_id, 'view' event_type, 5L user_id, timestamp_ntz'2024-03-10 02:30:00' ts")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        assert render_event_lines(df).first().line == "03/10/2024 02:30:00 AM,view,x,6"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

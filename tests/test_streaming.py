@@ -61,3 +61,16 @@ def test_running_counts_and_daily_clusters(spark, scratch):
     assert sum(r["n"] for r in days) == 45
     late = {(dt.datetime(2024, 3, 1, 8) + dt.timedelta(minutes=i) - dt.timedelta(days=3)).date() for i in range(0, 50, 11) if i % 10}
     assert late <= {r["day"] for r in days}
+
+
+def test_files_that_land_late_lose_nothing(spark, scratch):
+    """A table that is a folder of files, one of them far behind the newest offsets."""
+    land, out = os.path.join(scratch, "feed.parquet"), os.path.join(scratch, "out")
+    os.makedirs(land)
+    for name, start in (("a", 0), ("b", 9_000_000), ("c", 18_000_000), ("d", 100)):
+        _land(spark, land, name, _messages(start, 60))
+        feed = stream.read_feed(spark, f"{land}*/*")
+        stream.await_all([stream.start_ingest_counts(feed, f"{out}/counts", f"{out}/ck1")])
+        stream.await_all(stream.start_ingest(feed, f"{out}/inc", f"{out}/bad", f"{out}/ck2"))
+    assert spark.read.parquet(f"{out}/counts").first()["records_read"] == 240
+    assert spark.read.parquet(f"{out}/inc").count() + spark.read.parquet(f"{out}/bad").count() == 240
