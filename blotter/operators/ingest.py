@@ -173,15 +173,21 @@ def clock_12_text(line: Column) -> Column:
     return F.concat_ws(" ", F.get(pieces, 1), F.get(pieces, 2))
 
 
+def incident_date(line: Column) -> Column:
+    """The date before a line's first blank or comma, written MM/dd/yyyy; null if there is no
+    such day."""
+    text = F.regexp_extract(line, r"^([0-9]{2}/[0-9]{2}/[0-9]{4})(?:[ ,]|\z)", 1)
+    iso = F.concat_ws("-", F.substring(text, 7, 4), F.substring(text, 1, 2), F.substring(text, 4, 2))
+    return F.when(~text.endswith("/0000"), iso.try_cast("date"))
+
+
 def late_arrivals(messages: DataFrame, days: int = 2) -> DataFrame:
     """``day, n, n_late`` from ``feed_offset, arrived_at, line``: messages by calendar day of
     arrival, and those whose incident happened ``days`` or more calendar days earlier.
 
     A message counts once per offset. Its incident date is what stands before the line's first
     blank or comma, as MM/dd/yyyy; messages without a date that exists are left out."""
-    text = F.regexp_extract("line", r"^([0-9]{2}/[0-9]{2}/[0-9]{4})(?:[ ,]|\z)", 1)
-    iso = F.concat_ws("-", F.substring(text, 7, 4), F.substring(text, 1, 2), F.substring(text, 4, 2))
-    dated = messages.select("feed_offset", F.to_date("arrived_at").alias("day"), iso.try_cast("date").alias("happened"))
-    dated = dated.where((F.col("happened") >= F.lit("0001-01-01").cast("date")) & F.col("day").isNotNull())
+    dated = messages.select("feed_offset", F.to_date("arrived_at").alias("day"), incident_date(F.col("line")).alias("happened"))
+    dated = dated.where(F.col("happened").isNotNull() & F.col("day").isNotNull())
     late = F.count_if(F.date_diff("day", "happened") >= days)
     return dated.dropDuplicates(["feed_offset"]).groupBy("day").agg(F.count("*").alias("n"), late.alias("n_late"))

@@ -30,6 +30,7 @@ those of its last pass, so every centre is the mean of its labelled rows.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Hashable, Sequence
 from dataclasses import dataclass, field
 
@@ -47,8 +48,8 @@ Center = tuple[int, tuple[float, ...]]
 _LOW_BITS = 20
 _LOW_MASK = (1 << _LOW_BITS) - 1
 
-# Upper bound on the number of centres inlined into one pass.
-MAX_INLINE_CENTERS = 4096
+# Given centres are collected to the driver only up to this number.
+MAX_GIVEN_CENTERS = 1_000_000
 # Models whose k x dims stays within this many squared terms get compiled arithmetic;
 # larger ones use array functions, whose code size does not grow with k or dims.
 INLINE_TERMS = 192
@@ -218,9 +219,6 @@ def pass_aggregate(
     """
     cols = _feature_cols(features)
     keys = list(models)
-    total = sum(len(models[k]) for k in keys)
-    if total > MAX_INLINE_CENTERS:
-        raise ValueError(f"{total} centres in one pass exceeds the bound of {MAX_INLINE_CENTERS}")
     base = points.select(*[c.alias(f"_f{j}") for j, c in enumerate(cols)])
     fnames = [f"_f{j}" for j in range(len(cols))]
     indexed = [(i, list(models[k])) for i, k in enumerate(keys)]
@@ -273,6 +271,15 @@ def _usable(feature: Column, number: int) -> Column:
     return F.when(bad, F.raise_error(F.lit(f"k-means feature {number + 1} is null, NaN or infinite")).cast("double")).otherwise(feature)
 
 
+def unusable_features(points: DataFrame, id_col: str, features: Sequence[str]) -> DataFrame:
+    """``id_col, feature, problem`` for every value that k-means refuses: ``null``, ``nan`` or
+    ``infinite``. Repeated points count once."""
+    value = F.col("value")
+    problem = F.when(value.isNull(), "null").when(F.isnan(value), "nan").when(F.abs(value) == float("inf"), "infinite")
+    each = F.array(*(F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value")) for f in features))
+    return points.select(id_col, F.inline(each)).select(id_col, "feature", problem.alias("problem")).where("problem is not null").distinct()
+
+
 def lloyd(
     points: DataFrame,
     features: Sequence[str | Column],
@@ -406,6 +413,9 @@ def sample_seeds(
     )
     if len(rows) < k:
         raise ValueError(f"k-means needs at least k={k} points, found {len(rows)}")
+    for j, f in enumerate(features):
+        if not all(r[f] is not None and math.isfinite(r[f]) for r in rows):
+            raise ValueError(f"k-means feature {j + 1} is null, NaN or infinite")
     return [(i + 1, r[id_col], tuple(float(r[f]) for f in features)) for i, r in enumerate(rows)]
 
 
@@ -503,12 +513,12 @@ def collect_center_sets(
     names: Sequence[str],
     set_col: str = "set_id",
     id_col: str = "cluster_id",
-    max_centers: int = MAX_INLINE_CENTERS,
+    max_centers: int = MAX_GIVEN_CENTERS,
 ) -> dict[int, list[Center]]:
     """Given centroid sets as ``{set_id: [(cluster_id, coords), ...]}``.
 
     Centroid sets are model parameters, so they are collected, but only after
-    checking that they are small enough to inline.
+    checking that they fit there.
     """
     total = sets.count()
     if total > max_centers:

@@ -12,6 +12,8 @@ task:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,35 +27,34 @@ def select_cluster(labelled: DataFrame, cluster_id: int, label: str = "cluster_i
     return labelled.select("*", member.alias("_member")).drop("_member")
 
 
-def profile_min_code(labelled: DataFrame, id_col: str = "line_id", label: str = "cluster_id") -> DataFrame:
+def profile_min_code(labelled: DataFrame, id_col: str = "line_id", label: str = "cluster_id", tiebreak: Sequence[str] = ()) -> DataFrame:
     """Per cluster, the category and clock text with the smallest code and the smallest
-    area; ties go to the smallest id and each pick is made on its own."""
+    area; ties go to the smallest ``tiebreak`` columns, then the smallest id, and each pick is
+    made on its own."""
     return labelled.groupBy(F.col(label).alias("cluster_id")).agg(
-        F.min_by("category", F.struct("category_code", id_col)).alias("category"),
-        F.min_by("time_of_day", F.struct("time_code", id_col)).alias("time_of_day"),
+        F.min_by("category", F.struct("category_code", *tiebreak, id_col)).alias("category"),
+        F.min_by("time_of_day", F.struct("time_code", *tiebreak, id_col)).alias("time_of_day"),
         F.min("area").alias("area"),
     )
 
 
 def profile_nearest(
-    labelled: DataFrame, centroids: DataFrame, id_col: str = "line_id", label: str = "cluster_id"
+    labelled: DataFrame,
+    centroids: DataFrame,
+    id_col: str = "line_id",
+    label: str = "cluster_id",
+    tiebreak: Sequence[str] = (),
 ) -> DataFrame:
     """Per cluster, the category, clock text and area whose codes lie closest to the
-    cluster's centroid; ties go to the smallest id. ``centroids`` has one row per
-    cluster (k rows), so it is broadcast."""
-    cents = F.broadcast(
-        centroids.select(
-            F.col("cluster_id").alias("_cid"),
-            F.col("time_code").alias("_ct"),
-            F.col("category_code").alias("_cc"),
-            F.col("area_code").alias("_ca"),
-        )
+    cluster's centroid; ties as in ``profile_min_code``. ``centroids`` holds the one row of
+    every label (k rows); they become part of the expressions, so there is no join."""
+    codes = ("category_code", "time_code", "area_code")
+    own = F.create_map(
+        *(v for r in centroids.collect() for v in (F.lit(r["cluster_id"]), F.array(*(F.lit(r[c]) for c in codes))))
     )
-    joined = labelled.join(cents, F.col(label) == F.col("_cid"))
-    return joined.groupBy(F.col(label).alias("cluster_id")).agg(
-        F.min_by("category", F.struct(F.abs(F.col("category_code") - F.col("_cc")), F.col(id_col))).alias("category"),
-        F.min_by("time_of_day", F.struct(F.abs(F.col("time_code") - F.col("_ct")), F.col(id_col))).alias("time_of_day"),
-        F.min_by("area", F.struct(F.abs(F.col("area_code") - F.col("_ca")), F.col(id_col))).alias("area"),
+    away = [F.abs(F.col(c) - own[F.col(label)][i]) for i, c in enumerate(codes)]
+    return labelled.groupBy(F.col(label).alias("cluster_id")).agg(
+        *(F.min_by(c, F.struct(d, *tiebreak, id_col)).alias(c) for c, d in zip(("category", "time_of_day", "area"), away))
     )
 
 
@@ -87,15 +88,16 @@ def profile_clusters(
     centroids: DataFrame | None = None,
     id_col: str = "line_id",
     label: str = "cluster_id",
+    tiebreak: Sequence[str] = (),
 ) -> DataFrame:
     """``cluster_id, category, time_of_day, area`` by ``rule``: ``'min_code'`` (smallest
     codes), ``'nearest'`` (codes closest to the centroid) or ``'mode'`` (most frequent)."""
     if rule == "min_code":
-        return profile_min_code(labelled, id_col, label)
+        return profile_min_code(labelled, id_col, label, tiebreak)
     if rule == "nearest":
         if centroids is None:
             raise ValueError("rule 'nearest' needs the centroids")
-        return profile_nearest(labelled, centroids, id_col, label)
+        return profile_nearest(labelled, centroids, id_col, label, tiebreak)
     if rule == "mode":
         return profile_mode(labelled, label)
     raise ValueError(f"rule must be one of {PROFILE_RULES}, not {rule!r}")
@@ -125,6 +127,35 @@ def hour_mix(labelled: DataFrame, label: str = "cluster_id") -> DataFrame:
     return labelled.groupBy(F.col(label).alias("cluster_id"), hour.alias("hour")).agg(F.count(F.lit(1)).alias("n"))
 
 
+def time_bands(labelled: DataFrame, cluster_ids: list[int], label: str = "cluster_id") -> DataFrame:
+    """``cluster_id, n, n_times, first_time, last_time, hours`` for every id: how many members
+    have a clock time between 0:00 and 23:59, how many distinct ones, the range they span and
+    the hours they fall in. Seconds are ignored."""
+    hour = F.substring_index("time_of_day", ":", 1).try_cast("int")
+    minute = F.get(F.split("time_of_day", ":"), 1)
+    minute = F.when(minute.rlike(r"^[0-9]+\z"), minute.try_cast("int"))
+    times = labelled.select(F.col(label).alias("cluster_id"), F.when(hour.between(0, 23) & minute.between(0, 59), hour * 60 + minute).alias("at"))
+    # At most 1,440 rows a cluster are left for the second aggregate.
+    counted = times.groupBy("cluster_id", "at").agg(F.count("*").alias("n")).where(F.col("at").isNotNull())
+    bands = counted.groupBy("cluster_id").agg(
+        F.sum("n").alias("n"),
+        F.count("*").alias("n_times"),
+        F.min("at").alias("first"),
+        F.max("at").alias("last"),
+        F.sort_array(F.collect_set(F.floor(F.col("at") / 60).cast("int"))).alias("hours"),
+    )
+    ids = labelled.sparkSession.createDataFrame([(int(c),) for c in cluster_ids], "cluster_id INT")
+    text = lambda at: F.when(F.col(at).isNotNull(), F.format_string("%02d:%02d", F.floor(F.col(at) / 60), F.col(at) % 60))
+    return F.broadcast(ids).join(bands, "cluster_id", "left").select(
+        "cluster_id",
+        F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
+        F.coalesce("n_times", F.lit(0)).cast("bigint").alias("n_times"),
+        text("first").alias("first_time"),
+        text("last").alias("last_time"),
+        F.coalesce("hours", F.array().cast("array<int>")).alias("hours"),
+    )
+
+
 def cluster_sizes(labelled: DataFrame, cluster_ids: list[int], label: str = "cluster_id") -> DataFrame:
     """``cluster_id, n, share`` for every id in ``cluster_ids``, empty clusters included."""
     spark = labelled.sparkSession

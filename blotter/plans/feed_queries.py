@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from blotter.operators import ingest, kmeans
 from blotter.operators.features import FEATURES, build_features
-from blotter.plans.queries import GIVEN_SET, _center_sets, _fit, _persisted_points
+from blotter.plans.queries import GIVEN_SET, MAX_ITER, TOL, _center_sets, _fit, _persisted_points
 from blotter.plans.workspace import new_run_folder
 from blotter.sources.tables import FEED_TABLE, read_table, table_path
 from blotter.streaming import feed as stream
@@ -78,6 +78,35 @@ def score_feed_with_fitted_centroids(spark: SparkSession, sf_dir: str) -> DataFr
     return labelled.select("feed_offset", "cluster_id").dropDuplicates(["feed_offset"])
 
 
+def refresh_clusters_with_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The extract's clusters fitted again with the feed's incidents, starting from the saved
+    centroids, and how far each moved."""
+    folder = new_run_folder(spark, "refreshed-clusters")
+    extract = _persisted_points(spark, sf_dir)
+    try:
+        kmeans.centers_frame(spark, _fit(extract), FEATURES).write.parquet(f"{folder}/previous")
+        saved = spark.read.parquet(f"{folder}/previous").withColumn("set_id", F.lit(0))
+        previous = kmeans.collect_center_sets(saved, FEATURES)[0]
+        arrived = ingest.parse_incidents(read_table(spark, sf_dir, FEED_TABLE), id_col="feed_offset")
+        arrived = build_features(arrived).select("feed_offset", *FEATURES).dropDuplicates(["feed_offset"])
+        points = extract.select(*FEATURES, F.lit(0).alias("fed")).unionAll(arrived.select(*FEATURES, F.lit(1).alias("fed"))).persist()
+        try:
+            fit = kmeans.lloyd(points, FEATURES, {0: previous}, tol=TOL, max_iter=MAX_ITER, integral=True, persist=False)[0]
+            labelled = kmeans.with_labels(points, FEATURES, fit.label_centers)
+            fed = {r["cluster_id"]: r["n"] for r in labelled.groupBy("cluster_id").agg(F.sum("fed").alias("n")).collect()}
+        finally:
+            points.unpersist()
+    finally:
+        extract.unpersist()
+    kmeans.centers_frame(spark, fit, FEATURES).write.parquet(f"{folder}/refreshed")
+    rows = [
+        (old[0], fit.n[old[0]], fed.get(old[0], 0), *new[1], kmeans.center_shift([old], [new]), fit.passes)
+        for old, new in zip(previous, fit.centers, strict=True)
+    ]
+    schema = "cluster_id INT, n BIGINT, n_feed BIGINT, time_code DOUBLE, category_code DOUBLE, area_code DOUBLE, moved DOUBLE, passes INT"
+    return spark.createDataFrame(rows, schema)
+
+
 def feed_late_arrivals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per arrival day, distinct feed messages with an incident date, and how many of those
     incidents lie two days or more before the arrival."""

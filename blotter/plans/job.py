@@ -25,14 +25,15 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators.features import FEATURES, build_features
 from blotter.operators.ingest import OK, ingest_counts, with_parse
 from blotter.operators.kmeans import Center, KMeansFit, centers_frame, fit_kmeans, with_labels
 from blotter.operators.profile import profile_clusters
-from blotter.sources.sinks import append_report, report_lines, write_centroids, write_records
+from blotter.sources.sinks import append_report, refuse_existing, report_lines, write_centroids, write_records
+from blotter.sources.text_lines import read_lines, with_line_ids
 
 
 @dataclass
@@ -75,8 +76,10 @@ def run_incident_job(
     tiebreak: Sequence[str] = (),
     run_id: str | None = None,
 ) -> JobRun:
-    """Run the job over ``lines`` (``id_col, line_col``) and return its summary."""
+    """Run the job over ``lines`` (``id_col, line_col``) and return its summary. Where profiled
+    incidents tie, the smallest ``tiebreak`` columns win, then the smallest id."""
     spark = lines.sparkSession
+    refuse_existing(spark, f"{out_dir}/clusters", f"{out_dir}/records")
     run_id = run_id or uuid.uuid4().hex
     keep = tuple(c for c in tiebreak if c not in (id_col,))
     prepared = prepare(lines, id_col, line_col, keep)
@@ -101,7 +104,7 @@ def run_incident_job(
         labelled = with_labels(points, FEATURES, fit.label_centers)
         write_centroids(centroids, f"{out_dir}/clusters")
         write_records(labelled, f"{out_dir}/records", by_cluster=by_cluster)
-        profiles = profile_clusters(labelled, rule, centroids, id_col=id_col)
+        profiles = profile_clusters(labelled, rule, centroids, id_col=id_col, tiebreak=keep)
         summary_rows = (
             centroids.join(profiles, "cluster_id", "left")
             .select(
@@ -125,6 +128,15 @@ def run_incident_job(
     return JobRun(summary, fit, out_dir, report_path, run_id, read, dropped, kept)
 
 
+def run_extract_job(
+    spark: SparkSession, path: str, out_dir: str, report_path: str, *, by_source_folder: bool = False, **options
+) -> JobRun:
+    """Run the job over the text files under ``path``; an incident's id is its file and line
+    number. ``options`` are those of ``run_incident_job``."""
+    lines = with_line_ids(read_lines(spark, path, by_source_folder))
+    return run_incident_job(lines, out_dir, report_path, tiebreak=("source_file", "line_no"), **options)
+
+
 def _summary_schema() -> str:
     return (
         "cluster_id INT, n BIGINT, time_code DOUBLE, category_code DOUBLE, area_code DOUBLE, "

@@ -10,11 +10,12 @@ from __future__ import annotations
 import logging
 
 from pyspark import StorageLevel
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from blotter.operators import diagnostics, ingest, kmeans, profile
+from blotter.operators import diagnostics, ingest, kmeans, patterns, profile
 from blotter.operators.features import FEATURES, build_features
 from blotter.plans.job import run_incident_job
 from blotter.plans.workspace import new_run_folder
@@ -143,6 +144,26 @@ def normalize_time(spark: SparkSession, sf_dir: str) -> DataFrame:
     return incidents.select("line_id", "clock_12", "time_of_day")
 
 
+def _counted(spark: SparkSession, counts: DataFrame, name: str) -> DataFrame:
+    """Counts written to a new table and read back, as several steps read them."""
+    out = new_run_folder(spark, name)
+    counts.write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def incident_patterns(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Categories that strike an area at an hour more or less often than chance."""
+    counts = patterns.count_combinations(_incidents(spark, sf_dir), "category", "area")
+    return patterns.unusual_combinations(_counted(spark, counts, "patterns"))
+
+
+def monthly_area_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each area month by month: incidents, those a year before, main category and hour."""
+    lines = _lines(spark, sf_dir).withColumn("month", F.trunc(ingest.incident_date(F.col("line")), "month"))
+    dated = ingest.parse_incidents(lines, keep=("month",)).where("month is not null")
+    return patterns.monthly_areas(_counted(spark, patterns.count_combinations(dated, "month", "area", "category"), "months"))
+
+
 def render_event_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The events table rendered as incident lines."""
     return render_events(read_table(spark, sf_dir, EVENTS_TABLE))
@@ -307,6 +328,11 @@ def cluster_sizes(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _per_cluster(spark, sf_dir, lambda labelled, fit: profile.cluster_sizes(labelled, [c for c, _ in fit.centers]))
 
 
+def cluster_time_bands(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The clock times behind each cluster, to show how the time hash splits the day."""
+    return _per_cluster(spark, sf_dir, lambda labelled, fit: profile.time_bands(labelled, [c for c, _ in fit.centers]))
+
+
 def within_cluster_cost(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Total and mean squared distance of each cluster's members to its centroid."""
     def build(labelled, fit):
@@ -420,6 +446,19 @@ def kmeans_feature_points(spark: SparkSession, sf_dir: str) -> DataFrame:
     return kmeans.centers_frame(spark, fit, ("x", "y", "z"))
 
 
+def reject_unusable_features(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every value of the feature points that k-means can't use. A fit to the points as they
+    are is tried, and refused while there is one."""
+    points, names = read_table(spark, sf_dir, FEATURE_POINTS_TABLE), ["x", "y", "z"]
+    try:
+        kmeans.fit_kmeans(points, "point_id", names, k=K, seed=SEED, tol=TOL, max_iter=MAX_ITER)
+    except (ValueError, PySparkException) as refusal:
+        if "null, NaN or infinite" not in str(refusal):
+            raise
+        log.info("the fit was refused: a k-means feature is null, NaN or infinite")
+    return kmeans.unusable_features(points, "point_id", names)
+
+
 def finite(col) -> F.Column:
     """True where a numeric column is neither null, NaN nor infinite."""
     return col.isNotNull() & ~F.isnan(col) & (F.abs(col) < F.lit(float("inf")))

@@ -50,6 +50,15 @@ def record_lines(labelled: DataFrame, label: str = "cluster_id") -> DataFrame:
     )
 
 
+def refuse_existing(spark: SparkSession, *folders: str) -> None:
+    """Raise before anything is written if one of the output folders exists."""
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    for folder in folders:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        if path.getFileSystem(conf).exists(path):
+            raise FileExistsError(f"output folder {folder} exists")
+
+
 def write_centroids(centroids: DataFrame, path: str) -> None:
     """Save centroids as tuple text to a new folder (one small file: k rows)."""
     centroid_lines(centroids).coalesce(1).write.mode("errorifexists").option("lineSep", "\n").text(path)

@@ -47,3 +47,8 @@ def read_lines(spark: SparkSession, path: str, by_source_folder: bool = False) -
         "line",
     )
 
+
+def with_line_ids(lines: DataFrame) -> DataFrame:
+    """``line_id, source_file, line_no, line``. The id, ``<source_file>:<line_no>``, is the same
+    in every run and unique as long as no two files share a name."""
+    return lines.select(F.concat_ws(":", "source_file", "line_no").alias("line_id"), "source_file", "line_no", "line")

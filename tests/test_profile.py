@@ -88,4 +88,10 @@ def test_quantiles_pick_member_values(spark):
 
 def test_profile_of_a_hot_cluster_is_combined_before_the_shuffle(labelled):
     plan = profile.profile_min_code(labelled)._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("HashAggregate") + plan.count("ObjectHashAggregate") + plan.count("SortAggregate") >= 2
+    below = plan[plan.index("Exchange"):]
+    assert "partial_min_by" in below and "partial_min" in below
+
+
+def test_nearest_needs_no_join(labelled, centroids):
+    plan = profile.profile_nearest(labelled, centroids)._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan

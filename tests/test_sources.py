@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from blotter.plans.job import run_incident_job
+from blotter.plans.job import run_extract_job, run_incident_job
 from blotter.sources import sinks
 from blotter.sources.events import render_event_lines
 from blotter.sources.text_lines import read_lines
@@ -106,6 +106,23 @@ def test_job_fails_rather_than_overwrite(spark, scratch):
         run_incident_job(lines, out, os.path.join(scratch, "r2"), k=3)
 
 
+def test_job_writes_nothing_if_one_folder_exists(spark, scratch):
+    out = os.path.join(scratch, "out")
+    os.makedirs(os.path.join(out, "records"))
+    with pytest.raises(FileExistsError):
+        run_incident_job(_job_lines(spark), out, os.path.join(scratch, "r"), k=3)
+    assert os.listdir(out) == ["records"]
+
+
+def test_job_over_text_files(spark, scratch):
+    folder = os.path.join(scratch, "files")
+    _write(folder)
+    run = run_extract_job(spark, folder, os.path.join(scratch, "out"), os.path.join(scratch, "r"), k=3)
+    # One incident is in the first file; every line of the second is one.
+    assert (run.records_read, run.records_kept) == (3006, 3001)
+    assert sum(r["n"] for r in run.summary.collect()) == 3001
+
+
 def test_job_outputs_share_cluster_ids(spark, scratch):
     lines = _job_lines(spark)
     out = os.path.join(scratch, "out")
