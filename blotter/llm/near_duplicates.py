@@ -200,7 +200,7 @@ def group_near_duplicates(documents: DataFrame, words: int = 5, percent: int = 8
         F.min("doc_id").alias("first"), F.first("n_shingles").alias("n_shingles"), F.first("registers").alias("registers")
     )
     classes = stored(classes, "near-duplicate-classes")
-    components = connected_components(_links(documents, classes, words, percent))
+    components = _class_components(documents, classes, words, percent)
     node = F.coalesce("component", "set_id").alias("component")
     placed = classes.join(components, F.col("set_id") == F.col("node"), "left").select("set_id", "first", node)
     smallest = placed.groupBy("component").agg(F.min("first").alias("component_id"))
@@ -227,8 +227,8 @@ def drop_near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80
     return left.join(again, "doc_id", "left_anti").unionByName(repeated)
 
 
-def _links(documents: DataFrame, classes: DataFrame, words: int, percent: int) -> DataFrame:
-    """Confirmed links ``a, b`` between classes; they connect all that similarity connects."""
+def _class_components(documents: DataFrame, classes: DataFrame, words: int, percent: int) -> DataFrame:
+    """``node, component`` for every class that a confirmed link connects with another."""
     band, width = F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1))), 2 * BAND_REGISTERS
     part = F.substring("registers", F.col("band") * width + 1, F.lit(width))
     buckets = classes.select("set_id", "first", "registers", band.alias("band"))
@@ -252,12 +252,15 @@ def _links(documents: DataFrame, classes: DataFrame, words: int, percent: int) -
             pairs = pairs.join(own, side, "left")
         return pairs.where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b")
 
+    def joined(components: DataFrame, links: DataFrame) -> DataFrame:
+        """The components once ``links`` connect them too."""
+        known = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
+        return stored(connected_components(known.unionAll(links)), "near-duplicate-components")
+
     # Most classes join a component through the pivot they resemble most.
     likely = compare(open_members.where("set_id != pivot").select(F.col("set_id").alias("a"), F.col("pivot").alias("b")).distinct())
-    links = confirm(likely.groupBy("a").agg(F.max_by("b", F.struct("estimate", "b")).alias("b")))
-    components = connected_components(links)
-    links = links.unionAll(confirm(apart(likely, components)))
-    components = stored(connected_components(links), "near-duplicate-components")
+    components = connected_components(confirm(likely.groupBy("a").agg(F.max_by("b", F.struct("estimate", "b")).alias("b"))))
+    components = joined(components, confirm(apart(likely, components)))
 
     # A pivot has met its whole bucket and leaves it.
     loose = _mixed(open_members.where("set_id != pivot"), components).select("set_id", "component").distinct()
@@ -272,7 +275,7 @@ def _links(documents: DataFrame, classes: DataFrame, words: int, percent: int) -
     met = (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.set_id") < F.col("b.set_id"))
     pairs = one.join(other, met & (F.col("a.component") != F.col("b.component")) & similar)
     pairs = pairs.select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")).distinct()
-    return links.unionAll(confirm(compare(pairs).select("a", "b")))
+    return joined(components, confirm(compare(pairs).select("a", "b")))
 
 
 def _mixed(members: DataFrame, components: DataFrame) -> DataFrame:
