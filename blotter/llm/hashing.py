@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 #: White space that separates words: blank, tab, line feed, vertical tab, form feed, return.
 WORD_BREAKS = b" \t\n\x0b\x0c\r"
 #: Texts are hashed in pieces of about this many bytes, so memory follows the piece.
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 18
 
 
 def text_slices(column, max_bytes: int = 2 * PIECE_BYTES):

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from blotter.llm import byte_bpe, host_reputation, language, leakage, near_duplicates, quality, toxicity, vector_tree
 from blotter.llm.repeated_bytes import remove_repeated_bytes
 from blotter.llm.repeated_words import remove_repeated_words
+from blotter.llm.tables import stored
 from blotter.sources.tables import read_table
 
 URL_RULES = [
@@ -55,10 +56,11 @@ def url_verdicts(spark: SparkSession, base: str) -> DataFrame:
 
 def tokens(documents: DataFrame, rank_file: str | None = None) -> DataFrame:
     """``doc_id, token_ids, decoded``: texts encoded and decoded again. The rank file defaults
-    to the one in the folder that the environment variable TOKENIZER_DIR names."""
+    to the one in the folder that the environment variable TOKENIZER_DIR names. The ids are
+    written to a table first, so that a task runs one Python worker at a time."""
     ranks = byte_bpe.read_ranks(rank_file or os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE))
     ids = byte_bpe.encode_texts(documents.select("doc_id", "text"), ranks).select("doc_id", "token_ids")
-    return byte_bpe.decode_ids(ids, ranks)
+    return byte_bpe.decode_ids(stored(ids, "token-ids"), ranks)
 
 
 def token_digests(spark: SparkSession, base: str) -> DataFrame:
