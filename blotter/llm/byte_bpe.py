@@ -74,9 +74,14 @@ def _mapped(df: DataFrame, source: str, target: str, ranks: dict[bytes, int], ma
 
     def run(batches):
         convert = make(Codec(shared.value))
-        for batch in batches:
+
+        def extended(batch):
             values = [convert(v.as_py()) for v in batch.column(at)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(values, pa.binary())], [*batch.schema.names, target])
+            return pa.RecordBatch.from_arrays([*batch.columns, pa.array(values, pa.binary())], [*batch.schema.names, target])
+
+        yield from map(extended, batches)
+        # The worker lives on for other tasks and would keep the memory of its largest batches.
+        pa.default_memory_pool().release_unused()
 
     at = df.columns.index(source)
     return df.mapInArrow(run, T.StructType([*df.schema.fields, T.StructField(target, T.BinaryType())]))
