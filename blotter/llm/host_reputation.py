@@ -66,13 +66,15 @@ def _prior_pages(counts: DataFrame, parent: str) -> float:
 
 def host_estimates(outcomes: DataFrame) -> DataFrame:
     """``host, labelled, bad_share, bad_share_low`` for each host in ``outcomes`` (``host,
-    bad`` with bad 0 or 1; nulls are left out).
+    bad`` with bad 0 or 1, or null for a page without a label).
 
     ``bad_share`` is the posterior mean, ``bad_share_low`` lies 1.64 posterior standard
-    deviations below it: the share of bad pages that the host very likely exceeds."""
-    known = outcomes.where(F.col("bad").isNotNull() & (F.col("host") != ""))
-    hosts = known.groupBy(*(c.alias(k) for k, c in _levels(F.col("host")).items())).agg(
-        F.count("*").alias("n"), F.sum("bad").alias("bad")
+    deviations below it: the share of bad pages that the host very likely exceeds. A host
+    without labelled pages has the estimate of its domain, else of its suffix, else of all
+    pages; its deviation also counts how far hosts and domains scatter around these."""
+    named_hosts = outcomes.where(F.col("host") != "")
+    hosts = named_hosts.groupBy(*(c.alias(k) for k, c in _levels(F.col("host")).items())).agg(
+        F.count("bad").alias("n"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad")
     )
     domains = hosts.groupBy("domain", "suffix").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
     suffixes = domains.groupBy("suffix").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
@@ -91,12 +93,19 @@ def host_estimates(outcomes: DataFrame) -> DataFrame:
     def share(prefix: str, prior: Column | float, pages: float) -> Column:
         return (F.col(prefix + "bad") + prior * pages) / (F.col(prefix + "n") + pages)
 
-    suffix_shares = suffixes.select("suffix", share("", F.lit(everywhere), suffix_pages).alias("suffix_share"))
+    suffix_share = share("", F.lit(everywhere), suffix_pages).alias("suffix_share")
+    suffix_shares = suffixes.select("suffix", F.col("n").alias("suffix_n"), suffix_share)
     shares = in_domain.join(suffix_shares, "suffix").withColumn(
         "domain_share", share("domain_", F.col("suffix_share"), domain_pages)
     )
     mean = share("", F.col("domain_share"), host_pages)
-    spread = F.sqrt(mean * (1 - mean) / (F.col("n") + host_pages + 1))
+    # Every level that is not known exactly takes its part of mean * (1 - mean); the levels
+    # above the lowest one with labels count as known.
+    certain = F.lit(((total["n"] or 0) + 1) / ((total["n"] or 0) + 2))
+    for name, pages in (("suffix_n", suffix_pages), ("domain_n", domain_pages), ("n", host_pages)):
+        weight = F.col(name) + pages
+        certain = weight / (weight + 1) * F.when(F.col(name) > 0, 1.0).otherwise(certain)
+    spread = F.sqrt(mean * (1 - mean) * (1 - certain))
     return shares.select("host", F.col("n").alias("labelled"), mean.alias("bad_share"), (mean - 1.64 * spread).alias("bad_share_low"))
 
 
@@ -105,11 +114,11 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: list[Rule], max_bad
 
     ``outcomes`` has ``page_id, bad``; ids that repeat count with their worst outcome. The
     longest fitting rule decides. Otherwise a host is blocked once the lower bound of its
-    share of bad pages exceeds ``max_bad_share``; a host without labelled pages is allowed,
-    as nothing speaks against it."""
+    share of bad pages exceeds ``max_bad_share``; without labelled pages of its own, it is
+    judged by those of its domain, its suffix or all pages. A page without a host is allowed."""
     parts = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     worst = outcomes.groupBy("page_id").agg(F.max("bad").alias("bad"))
-    estimates = host_estimates(parts.join(worst, "page_id").select("host", "bad"))
+    estimates = host_estimates(parts.join(worst, "page_id", "left").select("host", "bad"))
     found = matching_rule(F.col("host"), F.col("path"), rules)
     verdict = F.when(F.col("bad_share_low") > max_bad_share, "block").otherwise("allow")
     return (

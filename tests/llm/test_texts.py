@@ -57,6 +57,20 @@ def test_few_pages_lean_on_the_domain(spark):
     assert got["b.x.net"] > got["d.y.net"]
 
 
+def test_hosts_without_labels_lean_on_domain_and_suffix(spark):
+    # Made-up hosts: all labelled pages of bad.net and of the suffix "zip" are bad.
+    hosts = [f"h{i % 8}.bad.net" for i in range(80)] + [f"h{i}.s{i % 40}.net" for i in range(400)] + [f"a.z{i % 20}.zip" for i in range(100)]
+    outcomes = [(i, int("bad" in h or "zip" in h)) for i, h in enumerate(hosts)]
+    new = {1000: ("new.bad.net", "block"), 1001: ("new.s1.net", "allow"), 1002: ("new.zip", "block"), 1003: ("new.org", "allow")}
+    pages = [(i, f"http://{h}/") for i, h in enumerate(hosts)] + [(i, f"http://{h}/") for i, (h, _) in new.items()]
+    pages = spark.createDataFrame(pages, "page_id long, url string")
+    got = judge_urls(pages, spark.createDataFrame(outcomes, "page_id long, bad int"), [("allow", "edu/")]).where("page_id >= 1000").collect()
+    assert {r.page_id: (r.host, r.verdict) for r in got} == new
+    assert all(r.labelled == 0 and 0 < r.bad_share < 1 for r in got)
+    unlabelled = judge_urls(pages, spark.createDataFrame([], "page_id long, bad int"), [("allow", "edu/")])
+    assert unlabelled.where("verdict = 'block'").count() == 0
+
+
 def test_languages_of_held_out_documents(spark, documents):
     part = F.pmod("doc_id", F.lit(4))
     model = language.fit_languages(documents.where(part != 0))
