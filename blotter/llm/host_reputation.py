@@ -9,9 +9,14 @@ stronger. Built from DataFrame expressions, aggregates and joins only.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blotter.llm.tables import stored
+
 #: (action, host and path prefix). A rule fits its host and all subdomains.
 Rule = tuple[str, str]
 #: Bounds on the weight, in labelled pages, that a prior can have.
@@ -40,9 +45,35 @@ def matching_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
     return found
 
 
-def _levels(host: Column) -> dict[str, Column]:
-    """The registered domain (last two labels) and suffix (last label) of a host."""
-    return {"host": host, "domain": F.substring_index(host, ".", -2), "suffix": F.substring_index(host, ".", -1)}
+def public_suffixes() -> list[str]:
+    """Rules for the suffixes of several labels under which anyone can register a name:
+    ``co.uk``, ``*.ck`` for all names under ``ck``, ``!www.ck`` for an exception to that."""
+    lines = Path(__file__).with_name("public_suffixes.txt").read_text(encoding="utf-8").splitlines()
+    return [line for line in lines if not line.startswith("//")]
+
+
+def with_levels(hosts: DataFrame, suffixes: Iterable[str]) -> DataFrame:
+    """``hosts`` with ``suffix``, by the longest rule that fits or else the last label, and
+    ``domain``, which has one label more."""
+    labels = {"": 1}
+    for rule in suffixes:
+        name = rule.removeprefix("!").removeprefix("*.")
+        count = name.count(".") + 1 + rule.startswith("*.") - rule.startswith("!")
+        labels[name] = max(count, labels.get(name, 0))
+    packed = F.explode(F.split(F.lit(" ".join(f"{name}/{count}" for name, count in labels.items())), " "))
+    table = hosts.sparkSession.range(1).select(packed.alias("rule")).select(
+        F.substring_index("rule", "/", 1).alias("name"), F.substring_index("rule", "/", -1).cast("int").alias("labels")
+    )
+    found, lengths = hosts, range(1, max(name.count(".") for name in labels) + 2)
+    for n in lengths:
+        rules = F.broadcast(table.select(F.col("name").alias(f"_name{n}"), F.col("labels").alias(f"_labels{n}")))
+        found = found.join(rules, F.substring_index("host", ".", -n) == F.col(f"_name{n}"), "left")
+    found = found.withColumn("_labels", F.coalesce(*(f"_labels{n}" for n in reversed(lengths)), F.lit(1)))
+    return found.select(
+        *hosts.columns,
+        F.expr("substring_index(host, '.', -_labels - 1)").alias("domain"),
+        F.expr("substring_index(host, '.', -_labels)").alias("suffix"),
+    )
 
 
 def _prior_pages(counts: DataFrame, parent: str) -> float:
@@ -64,18 +95,19 @@ def _prior_pages(counts: DataFrame, parent: str) -> float:
     return high if alike <= 0 else min(max(1 / alike - 1, low), high)
 
 
-def host_estimates(outcomes: DataFrame) -> DataFrame:
+def host_estimates(outcomes: DataFrame, suffixes: Iterable[str] | None = None) -> DataFrame:
     """``host, labelled, bad_share, bad_share_low`` for each host in ``outcomes`` (``host,
     bad`` with bad 0 or 1, or null for a page without a label).
 
     ``bad_share`` is the posterior mean, ``bad_share_low`` lies 1.64 posterior standard
     deviations below it: the share of bad pages that the host very likely exceeds. A host
     without labelled pages has the estimate of its domain, else of its suffix, else of all
-    pages; its deviation also counts how far hosts and domains scatter around these."""
+    pages; its deviation also counts how far hosts and domains scatter around these.
+    ``suffixes`` defaults to ``public_suffixes()``."""
     named_hosts = outcomes.where(F.col("host") != "")
-    hosts = named_hosts.groupBy(*(c.alias(k) for k, c in _levels(F.col("host")).items())).agg(
-        F.count("bad").alias("n"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad")
-    )
+    hosts = named_hosts.groupBy("host").agg(F.count("bad").alias("n"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad"))
+    # Read several times below.
+    hosts = stored(with_levels(hosts, public_suffixes() if suffixes is None else suffixes), "hosts")
     domains = hosts.groupBy("domain", "suffix").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
     suffixes = domains.groupBy("suffix").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
     total = suffixes.agg(F.sum("n").alias("n"), F.sum("bad").alias("bad")).first()
@@ -109,7 +141,9 @@ def host_estimates(outcomes: DataFrame) -> DataFrame:
     return shares.select("host", F.col("n").alias("labelled"), mean.alias("bad_share"), (mean - 1.64 * spread).alias("bad_share_low"))
 
 
-def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: list[Rule], max_bad_share: float = 0.3) -> DataFrame:
+def judge_urls(
+    pages: DataFrame, outcomes: DataFrame, rules: list[Rule], max_bad_share: float = 0.3, suffixes: Iterable[str] | None = None
+) -> DataFrame:
     """``page_id, host, path, rule, verdict, labelled, bad_share``: one row per page.
 
     ``outcomes`` has ``page_id, bad``; ids that repeat count with their worst outcome. The
@@ -118,7 +152,7 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: list[Rule], max_bad
     judged by those of its domain, its suffix or all pages. A page without a host is allowed."""
     parts = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     worst = outcomes.groupBy("page_id").agg(F.max("bad").alias("bad"))
-    estimates = host_estimates(parts.join(worst, "page_id", "left").select("host", "bad"))
+    estimates = host_estimates(parts.join(worst, "page_id", "left").select("host", "bad"), suffixes)
     found = matching_rule(F.col("host"), F.col("path"), rules)
     verdict = F.when(F.col("bad_share_low") > max_bad_share, "block").otherwise("allow")
     return (

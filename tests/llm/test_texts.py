@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from blotter.llm import byte_bpe, language, quality, toxicity
-from blotter.llm.host_reputation import host_estimates, judge_urls
+from blotter.llm.host_reputation import host_estimates, judge_urls, public_suffixes, with_levels
 from blotter.sources.tables import read_table
 
 
@@ -71,6 +71,18 @@ def test_hosts_without_labels_lean_on_domain_and_suffix(spark):
     assert unlabelled.where("verdict = 'block'").count() == 0
 
 
+def test_sites_under_one_public_suffix_are_apart(spark):
+    want = {
+        "a.b.co.uk": ("b.co.uk", "co.uk"), "co.uk": ("co.uk", "co.uk"), "x.y.com": ("y.com", "com"), "org": ("org", "org"),
+        "a.b.c.ck": ("b.c.ck", "c.ck"), "a.www.ck": ("www.ck", "ck"), "shop.com.au": ("shop.com.au", "com.au"),
+    }
+    hosts = spark.createDataFrame([(h,) for h in want], "host string")
+    assert {r.host: (r.domain, r.suffix) for r in with_levels(hosts, public_suffixes()).collect()} == want
+    rows = [("bad.co.uk", 1)] * 200 + [(f"s{i % 40}.co.uk", 0) for i in range(400)] + [("good.co.uk", 0)]
+    got = {r.host: r.bad_share_low for r in host_estimates(spark.createDataFrame(rows, "host string, bad int")).collect()}
+    assert got["good.co.uk"] < 0.3 < got["bad.co.uk"]
+
+
 def test_languages_of_held_out_documents(spark, documents):
     part = F.pmod("doc_id", F.lit(4))
     model = language.fit_languages(documents.where(part != 0))
