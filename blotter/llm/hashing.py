@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 WORD_BREAKS = b" \t\n\x0b\x0c\r"
 #: Texts are hashed in pieces of about this many bytes, so memory follows the piece.
 PIECE_BYTES = 1 << 18
+PRIME = np.uint64(2**31 - 1)
 
 
 def text_slices(column, max_bytes: int = 2 * PIECE_BYTES):
@@ -56,6 +57,7 @@ class Hasher:
         self.is_break[list(breaks)] = True
         self.up = np.ones(1, np.uint64)
         self.down = np.ones(1, np.uint64)
+        self.prime_up = self.prime_down = np.ones(1, np.uint64)
 
     def _powers(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         if len(self.up) < n:
@@ -102,6 +104,18 @@ class Hasher:
         """A hash of each range ``units[start:end]``; ranges may overlap."""
         return mix(self._between(units, starts, ends) + (ends - starts).astype(np.uint64))
 
+    def checks(self, units: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """A second hash of each range, of 31 bits and independent of ``ranges``: a polynomial
+        modulo the prime 2^31 - 1."""
+        while len(self.prime_up) <= len(units):
+            n = len(self.prime_up)
+            for name, base in (("prime_up", 1_220_703_125), ("prime_down", pow(1_220_703_125, -1, int(PRIME)))):
+                table = getattr(self, name)
+                setattr(self, name, np.concatenate([table, table * np.uint64(pow(base, n, int(PRIME))) % PRIME]))
+        total = np.zeros(len(units) + 1, np.uint64)
+        np.cumsum((units >> np.uint64(33)) * self.prime_up[: len(units)] % PRIME, out=total[1:])
+        return ((total[ends] - total[starts]) % PRIME * self.prime_down[starts] % PRIME).astype(np.uint32)
+
     def grams(self, units: np.ndarray, length: int) -> np.ndarray:
         """A hash of every run of ``length`` units, quicker and less mixed than ``ranges``."""
         n = len(units) - length + 1

@@ -23,10 +23,13 @@ from blotter.llm.anchors import segments
 from blotter.llm.hashing import Hasher, text_slices
 
 BLOCK_BYTES = 8_000_000
-#: A distinct segment of a block: 48 bits of its anchor, 32 of its content, the smallest id of
-#: a document with it, whether the block has it more than once, and whether its anchor occurs
-#: in it twice: then windows can repeat inside it.
-ASKED = np.dtype([("high", "<u4"), ("low", "<u2"), ("content", "<u4"), ("first", "<i8"), ("many", "u1"), ("loops", "u1")])
+#: A distinct segment of a block: 48 bits of its anchor, two independent hashes of its content
+#: (64 and 31 bits; segments are equal if both agree), the smallest id of a document with it,
+#: whether the block has it more than once, and whether its anchor occurs in it twice: then
+#: windows can repeat inside it.
+ASKED = np.dtype(
+    [("high", "<u4"), ("low", "<u2"), ("content", "<u8"), ("check", "<u4"), ("first", "<i8"), ("many", "u1"), ("loops", "u1")]
+)
 #: The answer, where a segment's anchor occurs again: which segment of the block it is, the
 #: smallest id anywhere, whether it occurs more than once, has rivals (other segments with its
 #: anchor, or itself if it loops), and whether this block owns it.
@@ -71,27 +74,34 @@ class Survey:
     example: np.ndarray
 
 
+def _changes(*keys: np.ndarray) -> np.ndarray:
+    """Where any of the keys differs from the one before; true at the first place."""
+    new = np.ones(len(keys[0]), bool)
+    new[1:] = np.logical_or.reduce([key[1:] != key[:-1] for key in keys])
+    return new
+
+
 def _survey(units: Units, table: pa.Table, ranges: int) -> Survey:
     hasher, parts = Hasher(), []
     for lo, _, data, offsets in text_slices(table.column("text")):
         values, bounds = units.split(hasher, data, offsets)
         cut = segments(hasher, values, bounds, units.window, units.gram, units.loops)
-        content = hasher.ranges(values, cut.start, cut.start + cut.windows + units.window - 1)
-        parts.append((cut.text + lo, cut.start - bounds[cut.text], cut.windows, cut.anchor, content, cut.loops))
-    text, start, windows, anchor, content, loops = map(np.concatenate, zip(*parts))
+        end = cut.start + cut.windows + units.window - 1
+        content, check = hasher.ranges(values, cut.start, end), hasher.checks(values, cut.start, end)
+        parts.append((cut.text + lo, cut.start - bounds[cut.text], cut.windows, cut.anchor, content, check, cut.loops))
+    text, start, windows, anchor, content, check, loops = map(np.concatenate, zip(*parts))
     doc = table.column("_id").to_numpy()[text]
-    anchor, content = anchor >> np.uint64(16), content >> np.uint64(32)
+    anchor = anchor >> np.uint64(16)
     part = (anchor % np.uint64(ranges)).astype(np.int64)
-    order = np.lexsort((doc, content, anchor, part))
-    new = np.ones(len(order), bool)
-    new[1:] = (anchor[order][1:] != anchor[order][:-1]) | (content[order][1:] != content[order][:-1])
+    order = np.lexsort((doc, check, content, anchor, part))
+    new = _changes(anchor[order], content[order], check[order])
     heads = np.flatnonzero(new)
     segment = np.empty(len(order), np.int64)
     segment[order] = np.cumsum(new) - 1
     example = order[heads]
     asked = np.empty(len(heads), ASKED)
     asked["high"], asked["low"] = anchor[example] >> np.uint64(16), anchor[example] & np.uint64(0xFFFF)
-    asked["content"], asked["first"] = content[example], doc[example]
+    asked["content"], asked["check"], asked["first"] = content[example], check[example], doc[example]
     asked["many"] = np.diff(np.append(heads, len(order))) > 1
     asked["loops"] = loops[example]
     return Survey(text, start, windows, segment, asked, part[example], example)
@@ -115,10 +125,9 @@ def _answer(table: pa.Table) -> pa.Table:
     counts = np.bincount(row, minlength=len(base))
     segment = base[row] + np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
     anchor = (asked["high"].astype(np.uint64) << np.uint64(16)) | asked["low"]
-    order = np.lexsort((asked["first"], asked["content"], anchor))
+    order = np.lexsort((asked["first"], asked["check"], asked["content"], anchor))
     asked, row, segment, anchor = asked[order], row[order], segment[order], anchor[order]
-    new_anchor = np.append(True, anchor[1:] != anchor[:-1])
-    new = new_anchor | np.append(True, asked["content"][1:] != asked["content"][:-1])
+    new_anchor, new = _changes(anchor), _changes(anchor, asked["content"], asked["check"])
     which, which_anchor = np.cumsum(new) - 1, np.cumsum(new_anchor) - 1
     heads = np.flatnonzero(new)
     out = np.empty(len(asked), ANSWERED)

@@ -6,10 +6,12 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from blotter.llm import passages, suffix_sort
-from blotter.llm.repeated_bytes import remove_repeated_bytes
+from blotter.llm.hashing import Hasher
+from blotter.llm.repeated_bytes import ByteWindows, remove_repeated_bytes
 from blotter.llm.repeated_words import remove_repeated_words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -71,6 +73,20 @@ def test_bytes_go_where_an_earlier_document_has_them(spark, rows):
     assert sorted(map(repr, want)) == sorted(map(repr, found))
 
 
+@pytest.mark.parametrize("kept_bits", [0xFFFFFFFF, 0])
+def test_segments_differ_though_part_of_their_hashes_agrees(monkeypatch, kept_bits):
+    ranges = Hasher.ranges
+    monkeypatch.setattr(Hasher, "ranges", lambda *a: ranges(*a) & np.uint64(kept_bits))
+    r = random.Random(4)
+    texts = [" ".join([sentence(r, 12), "a phrase that all texts share", sentence(r, 12)]) for _ in range(50)]
+    table = pa.table({"_id": range(50), "text": texts})
+    units = ByteWindows(50)
+    survey = passages._survey(units, table, 1)
+    spans = zip(survey.text, survey.start, survey.windows)
+    contents = [texts[t].encode()[a : a + n + 49] for t, a, n in spans]
+    assert len(set(zip(survey.segment, contents))) == len(set(survey.segment)) == len(survey.asked)
+
+
 def test_empty_table(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert remove_repeated_words(none).count() == 0
