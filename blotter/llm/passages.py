@@ -4,7 +4,8 @@ Texts are grouped into blocks of bounded size. Every block cuts its texts into s
 ``anchors``) and asks, once for each distinct segment, which others have the same anchor. A
 segment that occurs again as a whole is settled by that alone. Where texts part ways, the
 anchor has several different segments; these, each sent once by the text that owns it, are
-compared window by window. Questions and answers are packed arrays, one row for each pair of
+compared window by window. Such groups have a size limit: where the segments of an anchor do
+not fit in, their windows are spread by their hashes instead. Questions and answers are packed arrays, one row for each pair of
 block and anchor range, so a passage that millions of texts share costs one entry a block.
 """
 
@@ -23,17 +24,24 @@ from blotter.llm.anchors import segments
 from blotter.llm.hashing import Hasher, text_slices
 
 BLOCK_BYTES = 8_000_000
+#: Units in all segments that are compared in one group.
+GROUP_UNITS = 16_000_000
 #: A distinct segment of a block: 48 bits of its anchor, two independent hashes of its content
 #: (64 and 31 bits; segments are equal if both agree), the smallest id of a document with it,
-#: whether the block has it more than once, and whether its anchor occurs in it twice: then
-#: windows can repeat inside it.
+#: its number of units, whether the block has it more than once, and whether its anchor occurs
+#: in it twice: then windows can repeat inside it.
 ASKED = np.dtype(
-    [("high", "<u4"), ("low", "<u2"), ("content", "<u8"), ("check", "<u4"), ("first", "<i8"), ("many", "u1"), ("loops", "u1")]
+    [("high", "<u4"), ("low", "<u2"), ("content", "<u8"), ("check", "<u4"), ("first", "<i8"), ("units", "<u4"), ("many", "u1"), ("loops", "u1")]
 )
 #: The answer, where a segment's anchor occurs again: which segment of the block it is, the
 #: smallest id anywhere, whether it occurs more than once, has rivals (other segments with its
-#: anchor, or itself if it loops), and whether this block owns it.
+#: anchor, or itself if it loops; ``SPREAD`` if these are too many for one group), and whether
+#: this block owns it.
 ANSWERED = np.dtype([("segment", "<u4"), ("first", "<i8"), ("many", "u1"), ("rivals", "u1"), ("owned", "u1")])
+SPREAD = 2
+#: A distinct window among the spread segments of a block: two hashes, its number in the block,
+#: the smallest id of a document with it, and whether it occurs more than once.
+WINDOW = np.dtype([("hash", "<u8"), ("check", "<u4"), ("window", "<u4"), ("first", "<i8"), ("many", "u1")])
 #: Windows of an owned segment that occur elsewhere too.
 FOUND = np.dtype([("segment", "<u4"), ("start", "<u4"), ("windows", "<u4")])
 
@@ -58,7 +66,7 @@ class Units(Protocol):
         """``(segment, window)`` pairs of repeated windows in one range of anchors."""
 
     def all_repeated(self, first: np.ndarray, many: np.ndarray, doc: np.ndarray) -> np.ndarray:
-        """Whether all of a segment in document ``doc`` is repeated, by the answer for it."""
+        """Whether all of a segment or window in document ``doc`` is repeated, by the answer for it."""
 
 
 @dataclass
@@ -103,7 +111,7 @@ def _survey(units: Units, table: pa.Table, ranges: int) -> Survey:
     asked["high"], asked["low"] = anchor[example] >> np.uint64(16), anchor[example] & np.uint64(0xFFFF)
     asked["content"], asked["check"], asked["first"] = content[example], check[example], doc[example]
     asked["many"] = np.diff(np.append(heads, len(order))) > 1
-    asked["loops"] = loops[example]
+    asked["units"], asked["loops"] = windows[example] + units.window - 1, loops[example]
     return Survey(text, start, windows, segment, asked, part[example], example)
 
 
@@ -119,7 +127,7 @@ def _concatenated(column, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([np.empty(0, kind), *packed]), np.repeat(np.arange(len(packed)), [len(p) for p in packed])
 
 
-def _answer(table: pa.Table) -> pa.Table:
+def _answer(table: pa.Table, group_units: int) -> pa.Table:
     asked, row = _concatenated(table.column("asked"), ASKED)
     base = table.column("base").to_numpy()
     counts = np.bincount(row, minlength=len(base))
@@ -134,7 +142,13 @@ def _answer(table: pa.Table) -> pa.Table:
     out["segment"], out["first"] = segment, asked["first"][heads][which]
     out["many"] = (np.bincount(which, asked["many"]) + np.bincount(which) > 1)[which]
     rivals = np.bincount(which_anchor[heads]) > 1
-    out["rivals"], out["owned"] = rivals[which_anchor] | (asked["loops"] > 0), new
+    contested = rivals[which_anchor] | (asked["loops"] > 0)
+    # The anchors with the smallest segments in all share the group, the others are spread.
+    sizes = np.bincount(which_anchor, asked["units"] * (contested & new))
+    by_size = np.argsort(sizes, kind="stable")
+    spread = np.empty(len(sizes), bool)
+    spread[by_size] = np.cumsum(sizes[by_size]) > group_units
+    out["rivals"], out["owned"] = np.where(spread[which_anchor], SPREAD, 1) * contested, new
     told = out["rivals"].astype(bool) | (np.bincount(which)[which] > 1)
     return _reply(table.column("_block").to_numpy()[row[told]], out[told], 1)
 
@@ -147,6 +161,64 @@ def _reply(block: np.ndarray, records: np.ndarray, step: int) -> pa.Table:
     return pa.table({"_block": pa.array(block[heads], pa.int32()), "step": pa.array([step] * len(heads), pa.int32()), "reply": pa.array(packed, pa.binary())})
 
 
+def _spread_windows(units: Units, table: pa.Table, survey: Survey, answers: np.ndarray):
+    """``(segment, start, which, asked)``: every window of the spread segments that the block
+    owns, the distinct window it is, and these as ``WINDOW`` records."""
+    own = answers[(answers["rivals"] == SPREAD) & (answers["owned"] > 0)]
+    example = survey.example[own["segment"]]
+    order = np.argsort(survey.text[example], kind="stable")
+    own, example = own[order], example[order]
+    hasher, parts = Hasher(), [(np.empty(0, np.uint64), np.empty(0, np.uint32))]
+    for lo, hi, data, offsets in text_slices(table.column("text")) if len(own) else ():
+        here = example[slice(*np.searchsorted(survey.text[example], [lo, hi]))]
+        if len(here):
+            values, bounds = units.split(hasher, data, offsets)
+            at = _runs(bounds[survey.text[here] - lo] + survey.start[here], survey.windows[here])
+            parts.append((hasher.ranges(values, at, at + units.window), hasher.checks(values, at, at + units.window)))
+    hashes, check = map(np.concatenate, zip(*parts))
+    counts = survey.windows[example]
+    segment, first = np.repeat(own["segment"], counts), np.repeat(own["first"], counts)
+    many = np.repeat(own["many"], counts)
+    order = np.lexsort((first, check, hashes))
+    new = _changes(hashes[order], check[order])
+    heads = np.flatnonzero(new)
+    which = np.empty(len(order), np.int64)
+    which[order] = np.cumsum(new) - 1
+    asked = np.empty(len(heads), WINDOW)
+    asked["hash"], asked["check"], asked["first"] = hashes[order[heads]], check[order[heads]], first[order[heads]]
+    asked["window"] = np.arange(len(heads))
+    asked["many"] = np.bincount(which, many, len(heads)) + np.bincount(which, minlength=len(heads)) > 1
+    return segment, _runs(np.zeros(len(own), np.int64), counts), which, asked
+
+
+def _runs(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """``start, start + 1 ...`` for each start, as many as its count."""
+    return np.arange(counts.sum()) + np.repeat(starts - np.cumsum(counts) + counts, counts)
+
+
+def _settle_windows(table: pa.Table) -> pa.Table:
+    """For windows that several blocks have: the smallest id anywhere."""
+    asked, row = _concatenated(table.column("contents"), WINDOW)
+    order = np.lexsort((asked["first"], asked["check"], asked["hash"]))
+    asked, row = asked[order], row[order]
+    new = _changes(asked["hash"], asked["check"])
+    which = np.cumsum(new) - 1
+    told = np.bincount(which)[which] > 1
+    asked["first"], asked["many"] = asked["first"][new][which], 1
+    return _reply(table.column("_block").to_numpy()[row[told]], asked[told], 3)
+
+
+def _found(segment: np.ndarray, window: np.ndarray) -> np.ndarray:
+    """Repeated windows as ``FOUND`` records, one for each run of windows in a segment."""
+    order = np.lexsort((window, segment))
+    segment, window = segment[order].astype(np.int64), window[order]
+    heads = np.flatnonzero(_changes(segment, window - np.arange(len(window))))
+    found = np.empty(len(heads), FOUND)
+    found["segment"], found["start"] = segment[heads], window[heads]
+    found["windows"] = np.diff(np.append(heads, len(segment)))
+    return found
+
+
 REPLY = "_block int, step int, reply binary"
 
 
@@ -158,6 +230,7 @@ def mark_repeats(documents: DataFrame, units: Units, finish, schema: T.StructTyp
     passes on. ``finish`` returns a table with ``schema``."""
     total = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = int(total // BLOCK_BYTES) + 1
+    group_units = GROUP_UNITS
     placed = documents.withColumn("_block", F.pmod(F.xxhash64("_id"), F.lit(blocks)).cast("int"))
 
     def ask(table: pa.Table) -> pa.Table:
@@ -172,12 +245,27 @@ def mark_repeats(documents: DataFrame, units: Units, finish, schema: T.StructTyp
             }
         )
 
+    def answer(table: pa.Table) -> pa.Table:
+        return _answer(table, group_units)
+
     def contest(table: pa.Table, replies: pa.Table) -> pa.Table:
         out = {"range": [], "_block": [], "segments": [], "first": [], "many": [], "sizes": [], "contents": []}
         answers, _ = _concatenated(replies.column("reply"), ANSWERED)
         answers = answers[(answers["rivals"] > 0) & (answers["owned"] > 0)]
         if table.num_rows and len(answers):
             survey = _survey(units, table, blocks)
+            if (answers["rivals"] == SPREAD).any():
+                windows = _spread_windows(units, table, survey, answers)[-1]
+                # Ranges of their own, after those of the anchors.
+                to = (windows["hash"] % np.uint64(blocks)).astype(np.int64)
+                order = np.argsort(to, kind="stable")
+                for picked in np.split(order, np.flatnonzero(np.diff(to[order])) + 1):
+                    out["range"].append(blocks + int(to[picked[0]]))
+                    out["_block"].append(table.column("_block")[0].as_py())
+                    out["contents"].append(windows[picked].tobytes())
+                    for name in ("segments", "first", "many", "sizes"):
+                        out[name].append(b"")
+                answers = answers[answers["rivals"] != SPREAD]
             answers = answers[np.argsort(answers["segment"])]
             examples = survey.example[answers["segment"]]
             contents = dict(_contents(units, table, survey, examples))
@@ -196,6 +284,8 @@ def mark_repeats(documents: DataFrame, units: Units, finish, schema: T.StructTyp
         return pa.table(out, pa.schema([("range", pa.int32()), ("_block", pa.int32()), *((c, pa.binary()) for c in list(out)[2:])]))
 
     def settle(table: pa.Table) -> pa.Table:
+        if table.column("range")[0].as_py() >= blocks:
+            return _settle_windows(table)
         segment, row = _concatenated(table.column("segments"), np.dtype("<u4"))
         first, many, sizes = (_concatenated(table.column(c), np.dtype(k))[0] for c, k in (("first", "<i8"), ("many", "u1"), ("sizes", "<u4")))
         joined, ends = b"".join(table.column("contents").to_pylist()), np.cumsum(sizes.astype(np.int64))
@@ -222,6 +312,13 @@ def mark_repeats(documents: DataFrame, units: Units, finish, schema: T.StructTyp
         text, start = survey.text[whole], survey.start[whole]
         end = start + survey.windows[whole] + units.window - 1
         found, _ = _concatenated(replies.filter(pa.array(steps == 2)).column("reply"), FOUND)
+        if (answers["rivals"] == SPREAD).any():
+            segment, window, which, asked = _spread_windows(units, table, survey, answers)
+            told, _ = _concatenated(replies.filter(pa.array(steps == 3)).column("reply"), WINDOW)
+            asked["first"][told["window"]], asked["many"][told["window"]] = told["first"], told["many"]
+            again = units.all_repeated(asked["first"][which], asked["many"][which] > 0, first[segment])
+            found = np.append(found, _found(segment[again], window[again]))
+            found = found[np.argsort(found["segment"], kind="stable")]
         if len(found):
             # A segment's places in the block, next to what was found for it.
             places = np.flatnonzero(~whole & np.isin(survey.segment, found["segment"]))
@@ -236,7 +333,7 @@ def mark_repeats(documents: DataFrame, units: Units, finish, schema: T.StructTyp
         return finish(table, text, start, end)
 
     asked = placed.groupBy("_block").applyInArrow(ask, "range int, _block int, base long, asked binary")
-    answers = asked.groupBy("range").applyInArrow(_answer, REPLY)
+    answers = asked.groupBy("range").applyInArrow(answer, REPLY)
     grouped = placed.groupBy("_block")
     contested = grouped.cogroup(answers.groupBy("_block")).applyInArrow(
         contest, "range int, _block int, segments binary, first binary, many binary, sizes binary, contents binary"

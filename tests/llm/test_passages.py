@@ -40,7 +40,13 @@ def small_blocks():
     passages.BLOCK_BYTES = before
 
 
-def test_words_go_where_a_run_starts_twice(spark, rows):
+@pytest.fixture(params=[passages.GROUP_UNITS, 2000, 0])
+def group_units(request, monkeypatch):
+    """Groups with room for all anchors, for some and for none."""
+    monkeypatch.setattr(passages, "GROUP_UNITS", request.param)
+
+
+def test_words_go_where_a_run_starts_twice(spark, rows, group_units):
     words = [WORD.findall(t or "") for _, t in rows]
     seen = Counter(tuple(w[i : i + 35]) for w in words for i in range(len(w) - 34))
     want = []
@@ -53,7 +59,7 @@ def test_words_go_where_a_run_starts_twice(spark, rows):
     assert sorted(map(repr, want)) == sorted(repr((r.doc_id, r.n_words, r.n_removed, WORD.findall(r.text or ""))) for r in got.collect())
 
 
-def test_bytes_go_where_an_earlier_document_has_them(spark, rows):
+def test_bytes_go_where_an_earlier_document_has_them(spark, rows, group_units):
     texts = [(i, (t or "").encode()) for i, t in rows]
     first = {}
     for doc_id, b in texts:
@@ -87,6 +93,15 @@ def test_segments_differ_though_part_of_their_hashes_agrees(monkeypatch, kept_bi
     assert len(set(zip(survey.segment, contents))) == len(set(survey.segment)) == len(survey.asked)
 
 
+def test_groups_have_a_size_limit():
+    """Segments of one anchor that exceed it are spread; the others stay together."""
+    asked = np.zeros(30, passages.ASKED)
+    asked["high"], asked["content"], asked["units"] = [1] * 20 + [2] * 10, range(30), 60
+    table = pa.table({"_block": [0], "base": [0], "asked": [asked.tobytes()]})
+    told = np.frombuffer(passages._answer(table, 1000).column("reply")[0].as_py(), passages.ANSWERED)
+    assert (told["rivals"][np.argsort(told["segment"])] == [passages.SPREAD] * 20 + [1] * 10).all()
+
+
 def test_empty_table(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert remove_repeated_words(none).count() == 0
