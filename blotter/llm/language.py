@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.llm.hashing import text_slices
@@ -72,14 +72,40 @@ def _has_letter(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return has
 
 
+def _share_out(sizes: np.ndarray, total: int) -> np.ndarray:
+    """How many of each group to take for ``total`` in all: equally many, at least one, and all
+    of the groups that have fewer."""
+    taken, left = np.zeros(len(sizes), int), total
+    for done, i in enumerate(np.argsort(sizes, kind="stable")):
+        taken[i] = min(sizes[i], max(left // (len(sizes) - done), 1))
+        left -= taken[i]
+    return taken
+
+
 def fit_languages(
     documents: DataFrame, fit_rows: int = 4000, landmarks: int = 400, ridge: float = 1e-3
 ) -> LanguageModel:
     """Fit on ``doc_id, text, lang``. Rows without text or language are left out; of the
-    others the ``fit_rows`` first by a hash of their id are used, which bounds what reaches
-    the driver. Fails if there are none."""
+    others ``fit_rows`` are used, which bounds what reaches the driver: the first of every
+    language by a hash of their id, equally many of each, so that no rare language is missed.
+    Fails if there are none."""
     known = documents.where(F.col("lang").isNotNull() & (F.length("text") > 0)).select("doc_id", "lang", "text")
-    chosen = known.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_rows)
+    sizes = known.groupBy("lang").count().collect()
+    if not sizes:
+        raise ValueError("no text with a known language to learn from")
+    quotas = _share_out(np.array([r["count"] for r in sizes]), fit_rows)
+    # Twice the rows wanted and some more are ranked, not all of a language.
+    wanted = [(r["lang"], int(n), min((2 * int(n) + 100) / r["count"], 1.0)) for r, n in zip(sizes, quotas)]
+    wanted = F.broadcast(known.sparkSession.createDataFrame(wanted, "lang string, quota int, part double"))
+    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    chosen = (
+        known.select("doc_id", "lang")
+        .join(wanted, "lang")
+        .where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) <= F.col("part") * (1 << 30))
+        .withColumn("place", F.row_number().over(by_hash))
+        .where("place <= quota")
+        .select("doc_id", "lang")
+    )
 
     def run(batches):
         for batch in batches:
@@ -88,13 +114,11 @@ def fit_languages(
                 yield pa.RecordBatch.from_arrays([batch.column("lang")[lo:hi], pa.array(packed, pa.binary())], ["lang", "sets"])
 
     rows = (
-        known.join(F.broadcast(chosen.distinct()), "doc_id", "left_semi")
+        known.join(F.broadcast(chosen.distinct()), ["doc_id", "lang"], "left_semi")
         .select("lang", "text")
         .mapInArrow(run, "lang string, sets binary")
         .toArrow()
     )
-    if not rows.num_rows:
-        raise ValueError("no text with a known language to learn from")
     lang = np.array(rows.column("lang").to_pylist())
     order = np.argsort(lang, kind="stable")
     sets = np.unpackbits(np.frombuffer(b"".join(rows.column("sets").to_pylist()), np.uint8)).reshape(len(lang), -1)
@@ -104,7 +128,10 @@ def fit_languages(
 def _fit(lang: np.ndarray, sets: np.ndarray, landmarks: int, ridge: float) -> LanguageModel:
     languages, y = np.unique(lang, return_inverse=True)
     x = _unit_blocks(sets)
-    marks = x[np.unique(np.linspace(0, len(x) - 1, min(landmarks, len(x))).astype(int))]
+    counts = np.bincount(y)
+    firsts = np.cumsum(counts) - counts
+    picked = [a + np.arange(k) * n // k for a, n, k in zip(firsts, counts, _share_out(counts, landmarks))]
+    marks = x[np.concatenate(picked)]
     values, vectors = np.linalg.eigh((marks @ marks.T).astype(np.float64))
     used = values > 1e-6 * values[-1]
     project = vectors[:, used] / np.sqrt(values[used])

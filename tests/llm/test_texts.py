@@ -93,6 +93,17 @@ def test_languages_of_held_out_documents(spark, documents):
     assert [r.lang_pred == "und" for r in language.identify(odd, model).orderBy("doc_id").collect()] == [True, True, True, False]
 
 
+def test_rare_languages_are_learned(spark, documents):
+    # A made-up language, with 8 texts to learn from.
+    r = np.random.default_rng(2)
+    words = ["".join(r.choice(["kx", "uq", "zaa", "wy", "jo"], 3)) for _ in range(60)]
+    rare = spark.createDataFrame([(-1 - i, " ".join(r.choice(words, 60)), "rare") for i in range(16)], "doc_id long, text string, lang string")
+    known = documents.select("doc_id", "text", "lang").unionAll(rare.where("doc_id >= -8"))
+    model = language.fit_languages(known, fit_rows=200, landmarks=40)
+    assert "rare" in model.languages
+    assert {r.lang_pred for r in language.identify(rare.where("doc_id < -8"), model).collect()} == {"rare"}
+
+
 def test_toxic_words_raise_severity(spark):
     # Made-up insults in made-up text.
     r = np.random.default_rng(1)
