@@ -12,10 +12,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm import byte_bpe, host_reputation, language, leakage, near_duplicates, quality, toxicity, vector_tree
+from blotter.llm import byte_bpe, host_reputation, language, leakage, near_duplicates, quality, token_files, toxicity, vector_tree, whitening
 from blotter.llm.repeated_bytes import remove_repeated_bytes
 from blotter.llm.repeated_words import remove_repeated_words
 from blotter.llm.tables import stored
+from blotter.plans.workspace import new_run_folder
 from blotter.sources.tables import read_table
 
 URL_RULES = [
@@ -26,6 +27,7 @@ URL_RULES = [
     ("block", "com/de/"),
 ]
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+TOKENIZER_FILE = "byte_bpe_50k.json"
 #: Expected severity from which a text is rejected.
 TOXIC_SEVERITY = 0.5
 
@@ -125,3 +127,34 @@ def toxic_documents(spark: SparkSession, base: str) -> DataFrame:
 def leaked_benchmark_items(spark: SparkSession, base: str) -> DataFrame:
     """Documents that contain benchmark items, with how much of the item they contain."""
     return leakage.find_leaks(_texts(spark, base), read_table(spark, base, "benchmark"))
+
+
+def whitened_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """Every vector on the four leading components of the embeddings, scaled to unit variance,
+    with its distance from the mean and the share of variance that each component explains."""
+    vectors = read_table(spark, base, "embeddings").select("vec_id", "embedding")
+    columns = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+    model = whitening.fit_whitening(vectors)
+    if model is None:
+        return spark.createDataFrame([], columns)
+    shares = F.array(*(F.lit(float(v / model.trace)) for v in model.variances))
+    each = whitening.whiten(vectors, model).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    return each.select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(shares, "at").alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
+def token_file_digests(spark: SparkSession, base: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Where each document lies in the token files written for all of them, and a checksum of
+    its ids there. The tokenizer defaults to a file in the folder that TOKENIZER_DIR names."""
+    with open(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), encoding="utf-8") as file:
+        tokenizer = file.read()
+    folder = new_run_folder(spark, "token-files")
+    token_files.write_dataset(_texts(spark, base), folder, tokenizer)
+    return token_files.read_dataset(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
