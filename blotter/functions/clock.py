@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 def to_24h_text(hour_text: Column, hour: Column, minute: Column, second: Column, marker: Column) -> Column:
     """24-hour clock text from the pieces of a 12-hour clock.
 
-    ``hour`` is the integer value of ``hour_text``. The sum is taken in 64 bits so an
-    absurd hour near the 32-bit limit prints its true value instead of failing.
+    ``hour`` is the integer value of ``hour_text``. The sum wraps at 32 bits, so an absurd
+    hour near that limit turns negative.
     """
     tail = F.concat(F.lit(":"), minute, F.lit(":"), second)
     pm = marker == F.lit("PM")
+    later = F.pmod(hour.cast("bigint") + 12 + 2**31, F.lit(2**32)) - 2**31
     return (
-        F.when(pm & (hour != 12), F.concat((hour.cast("bigint") + 12).cast("string"), tail))
+        F.when(pm & (hour != 12), F.concat(later.cast("string"), tail))
         .when(~pm & (hour == 12), F.concat(F.lit("0"), tail))
         .otherwise(F.concat(hour_text, tail))
     )

@@ -11,12 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.operators import ingest, kmeans
+from blotter.operators import ingest, kmeans, register
 from blotter.operators.features import FEATURES, build_features
 from blotter.plans.queries import GIVEN_SET, MAX_ITER, TOL, _center_sets, _fit, _persisted_points
 from blotter.plans.workspace import new_run_folder
-from blotter.sources.tables import FEED_TABLE, read_table, table_path
+from blotter.sources.tables import FEED_TABLE, LINES_TABLE, read_table, table_path
 from blotter.streaming import feed as stream
+from blotter.streaming import follow
 
 
 def _feed_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -107,6 +108,27 @@ def refresh_clusters_with_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
+def clusters_follow_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The extract's clusters after each month of the feed, with older incidents fading."""
+    folder = new_run_folder(spark, "following-clusters")
+    points = _persisted_points(spark, sf_dir)
+    try:
+        fit = _fit(points)
+    finally:
+        points.unpersist()
+    stream.await_all([follow.start_months(_feed_stream(spark, sf_dir), f"{folder}/incidents", f"{folder}/checkpoint")])
+    states = follow.follow_months(spark, f"{folder}/incidents", f"{folder}/states", fit.centers, fit.n)
+    return states.select("month", "cluster_id", "n", "weight", *FEATURES)
+
+
+def incident_register(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Distinct incidents of the extract and the feed, with how often each has each."""
+    folder = new_run_folder(spark, "incident-register")
+    register.start_register(read_table(spark, sf_dir, LINES_TABLE), folder)
+    register.merge_messages(read_table(spark, sf_dir, FEED_TABLE), folder)
+    return register.read_register(spark, folder)
+
+
 def feed_late_arrivals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per arrival day, distinct feed messages with an incident date, and how many of those
     incidents lie two days or more before the arrival."""

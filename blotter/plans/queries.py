@@ -8,6 +8,7 @@ of the operators; the work itself runs on Spark.
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.errors import PySparkException
@@ -15,11 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from blotter.operators import diagnostics, ingest, kmeans, patterns, profile
+from blotter.operators import diagnostics, ingest, kmeans, patterns, profile, summaries
 from blotter.operators.features import FEATURES, build_features
 from blotter.plans.job import run_incident_job
-from blotter.plans.workspace import new_run_folder
-from blotter.sources import sinks
+from blotter.operators.separation import silhouettes
+from blotter.plans.workspace import new_run_folder, stored
+from blotter.sources import sinks, versions
 from blotter.sources.events import render_event_lines as render_events
 from blotter.sources.tables import (
     CENTROID_SETS_TABLE,
@@ -144,24 +146,38 @@ def normalize_time(spark: SparkSession, sf_dir: str) -> DataFrame:
     return incidents.select("line_id", "clock_12", "time_of_day")
 
 
-def _counted(spark: SparkSession, counts: DataFrame, name: str) -> DataFrame:
-    """Counts written to a new table and read back, as several steps read them."""
-    out = new_run_folder(spark, name)
-    counts.write.parquet(out)
-    return spark.read.parquet(out)
+def _dated(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Incidents whose date exists, with that date as ``day``."""
+    lines = _lines(spark, sf_dir).withColumn("day", ingest.incident_date(F.col("line")))
+    return ingest.parse_incidents(lines, keep=("day",)).where("day is not null")
 
 
 def incident_patterns(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Categories that strike an area at an hour more or less often than chance."""
     counts = patterns.count_combinations(_incidents(spark, sf_dir), "category", "area")
-    return patterns.unusual_combinations(_counted(spark, counts, "patterns"))
+    return patterns.unusual_combinations(stored(counts, "patterns"))
 
 
 def monthly_area_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each area month by month: incidents, those a year before, main category and hour."""
-    lines = _lines(spark, sf_dir).withColumn("month", F.trunc(ingest.incident_date(F.col("line")), "month"))
-    dated = ingest.parse_incidents(lines, keep=("month",)).where("month is not null")
-    return patterns.monthly_areas(_counted(spark, patterns.count_combinations(dated, "month", "area", "category"), "months"))
+    dated = _dated(spark, sf_dir).withColumn("month", F.trunc("day", "month"))
+    return patterns.monthly_areas(stored(patterns.count_combinations(dated, "month", "area", "category"), "months"))
+
+
+def repeat_incidents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every incident, those of its category in its area during the two weeks before."""
+    return patterns.repeats(stored(_dated(spark, sf_dir).select("line_id", "day", "area", "category"), "dated"))
+
+
+def area_rises(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Areas where incidents rose suddenly and stayed higher, and the month it began."""
+    months = _dated(spark, sf_dir).groupBy(F.trunc("day", "month").alias("month"), "area").agg(F.count("*").alias("n"))
+    return patterns.rises(stored(months, "area-months"))
+
+
+def frequent_values_from_summaries(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The frequent values of every month, from stored summaries of its days."""
+    return summaries.frequent_values(stored(summaries.summarise_days(_dated(spark, sf_dir)), "day-summaries"))
 
 
 def render_event_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -342,6 +358,11 @@ def within_cluster_cost(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _per_cluster(spark, sf_dir, build)
 
 
+def cluster_separation(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How clearly each cluster stands apart from the others (silhouette)."""
+    return _per_cluster(spark, sf_dir, lambda labelled, fit: silhouettes(labelled, FEATURES, fit.centers))
+
+
 def approx_distance_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of members' distance to their centroid."""
     def build(labelled, fit):
@@ -518,6 +539,39 @@ def incident_cluster_report_seeded(spark: SparkSession, sf_dir: str) -> DataFram
     return _job(spark, sf_dir, "report-seeded", max_iter=1, rule="min_code", init=init)
 
 
+def publish_cluster_versions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The one-step and the converged clusters, published one after the other as versions of
+    three tables, and what readers then find in each version."""
+    root = new_run_folder(spark, "cluster-versions")
+    points = _persisted_points(spark, sf_dir)
+    try:
+        for max_iter, rule in ((1, "min_code"), (MAX_ITER, "mode")):
+            fit = _fit(points, max_iter)
+            labelled = kmeans.with_labels(points, FEATURES, fit.label_centers)
+            tables = {
+                "centroids": kmeans.centers_frame(spark, fit, FEATURES),
+                "records": labelled.select("line_id", "time_of_day", "category", "area", "cluster_id"),
+                "report": profile.profile_clusters(labelled, rule),
+            }
+            versions.publish(spark, root, tables)
+    finally:
+        points.unpersist()
+    return published_clusters(spark, root)
+
+
+def published_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """One row per published version and cluster, put together from the version's tables."""
+    current, rows = versions.current_version(spark, root), []
+    for (version,) in versions.versions(spark, root).select("version").orderBy("version").collect():
+        centroids, records, report = (versions.read_version(spark, root, t, version) for t in ("centroids", "records", "report"))
+        sizes = records.groupBy("cluster_id").agg(F.count("*").alias("n_records"))
+        both = centroids.join(sizes, "cluster_id", "left").join(report, "cluster_id", "left")
+        tags = F.lit(version).alias("version"), "cluster_id", F.lit(version == current).alias("current")
+        size = F.coalesce("n_records", F.lit(0)).cast("bigint").alias("n_records")
+        rows.append(both.select(*tags, "n", size, *FEATURES, "category", "time_of_day", "area"))
+    return reduce(DataFrame.union, rows)
+
+
 def write_centroids(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One-step centroids saved as tuple text to a new folder and read back."""
     out = new_run_folder(spark, "clusters")

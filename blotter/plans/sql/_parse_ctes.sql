@@ -28,7 +28,7 @@ parsed AS (
 incidents AS (
     SELECT * EXCLUDE (f, pc, pt, hh, ar, status),
         CASE
-            WHEN pc[3] = 'PM' AND hh <> 12 THEN CAST(CAST(hh AS BIGINT) + 12 AS VARCHAR) || ':' || pt[2] || ':' || pt[3]
+            WHEN pc[3] = 'PM' AND hh <> 12 THEN CAST(CASE WHEN hh > 2147483635 THEN CAST(hh AS BIGINT) + 12 - 4294967296 ELSE hh + 12 END AS VARCHAR) || ':' || pt[2] || ':' || pt[3]
             WHEN pc[3] <> 'PM' AND hh = 12 THEN '0:' || pt[2] || ':' || pt[3]
             ELSE pt[1] || ':' || pt[2] || ':' || pt[3]
         END AS time_of_day,

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from blotter.functions.text_format import double_text
+from blotter.plans.workspace import path_exists
 
 REPORT_SCHEMA = T.StructType(
     [
@@ -52,10 +53,8 @@ def record_lines(labelled: DataFrame, label: str = "cluster_id") -> DataFrame:
 
 def refuse_existing(spark: SparkSession, *folders: str) -> None:
     """Raise before anything is written if one of the output folders exists."""
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
     for folder in folders:
-        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-        if path.getFileSystem(conf).exists(path):
+        if path_exists(spark, folder):
             raise FileExistsError(f"output folder {folder} exists")
 
 

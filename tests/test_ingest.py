@@ -35,6 +35,9 @@ CASES = [
     (24, "01/01/2017 10:00:00 PM,THEFT,x,8\r", "malformed"),
     (25, "01/01/2017 10:00:00 PM,THEFT,x,8\n", "malformed"),
     (26, "01/01/2017 10\r:00:00 PM,THEFT,x,8", "malformed"),
+    (27, "01/01/2017 2147483636:05:09 PM,THEFT,x,8", ("-2147483648:05:09", "THEFT", 8)),
+    (28, "01/01/2017 2147483635:05:09 PM,THEFT,x,8", ("2147483647:05:09", "THEFT", 8)),
+    (29, "01/01/2017 -2147483648:05:09 PM,THEFT,x,8", ("-2147483636:05:09", "THEFT", 8)),
 ]
 
 

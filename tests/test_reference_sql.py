@@ -48,6 +48,8 @@ QUERIES = {
     "event_line_cluster_report": q.event_line_cluster_report,
     "write_records": q.write_records,
     "write_report": q.write_report,
+    "repeat_incidents": q.repeat_incidents,
+    "incident_register": fq.incident_register,
     "feed_ingest_stream": fq.feed_ingest_stream,
     "feed_ingest_counts_stream": fq.feed_ingest_counts_stream,
     "feed_assignment_stream": fq.feed_assignment_stream,
@@ -71,7 +73,7 @@ def test_query_matches_reference_sql(spark, sf001, name):
 
 @pytest.mark.parametrize(
     "name",
-    ["parse_incidents", "ingest_counts", "fit_kmeans_one_step", "cluster_weights", "fit_kmeans", "profile_clusters_mode", "feed_ingest_counts_stream"],
+    ["parse_incidents", "ingest_counts", "fit_kmeans_one_step", "cluster_weights", "fit_kmeans", "profile_clusters_mode", "feed_ingest_counts_stream", "repeat_incidents", "incident_register"],
 )
 def test_query_matches_reference_sql_on_odd_tables(spark, data_root, name):
     import os
