@@ -439,13 +439,13 @@ def fit_kmeans(
     """Fit one model from the reproducible seeds, or from ``init`` centres if given.
 
     Unless ``points`` is already cached (or ``persist`` is False), the narrow
-    projection of id, tie-break and feature columns is persisted once and serves both
-    the seed draw and every pass; it is released before returning.
+    projection of id, tie-break and feature columns is dealt out evenly and persisted once.
+    It serves both the seed draw and every pass and is released before returning.
     """
     do_persist = (not points.is_cached) if persist is None else persist
     narrow = points.select(id_col, *[c for c in tiebreak if c != id_col], *features)
     if do_persist:
-        narrow = narrow.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+        narrow = narrow.repartition(id_col).persist(StorageLevel.MEMORY_AND_DISK_DESER)
     try:
         if init is not None:
             centers = list(init)

@@ -52,11 +52,12 @@ class JobRun:
 
 
 def prepare(lines: DataFrame, id_col: str = "line_id", line_col: str = "line", keep: Sequence[str] = ()) -> DataFrame:
-    """Every line's id, parse status, incident columns and codes, persisted."""
+    """Every line's id, parse status, incident columns and codes, persisted. These narrow rows are
+    dealt out evenly first, as a file may have been one task's work."""
     parsed = with_parse(lines.select(id_col, line_col, *keep), line_col)
     coded = build_features(parsed)
     cols = [id_col, *keep, "status", "time_of_day", "category", "area", *FEATURES]
-    return coded.select(*cols).persist(StorageLevel.MEMORY_AND_DISK_DESER)
+    return coded.select(*cols).repartition(id_col).persist(StorageLevel.MEMORY_AND_DISK_DESER)
 
 
 def run_incident_job(

@@ -65,8 +65,9 @@ def _points(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _persisted_points(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Incidents with codes, cached for a job that unpersists them before returning."""
-    return _points(spark, sf_dir).persist(StorageLevel.MEMORY_AND_DISK_DESER)
+    """Incidents with codes, cached for a job that unpersists them before returning. These narrow
+    rows are dealt out evenly first, as an input file may have been one task's work."""
+    return _points(spark, sf_dir).repartition("line_id").persist(StorageLevel.MEMORY_AND_DISK_DESER)
 
 
 def _center_sets(spark: SparkSession, sf_dir: str) -> dict[int, list[kmeans.Center]]:
@@ -241,7 +242,8 @@ def assign_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _one_pass_over_sets(spark: SparkSession, sf_dir: str):
     sets = _center_sets(spark, sf_dir)
-    stats = kmeans.pass_aggregate(_points(spark, sf_dir), list(FEATURES), sets, integral=True)
+    points = _incidents(spark, sf_dir).repartition("line_id")
+    stats = kmeans.pass_aggregate(build_features(points), list(FEATURES), sets, integral=True)
     return sets, stats
 
 
@@ -517,26 +519,26 @@ def kmeans_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- whole jobs
 
 
-def _job(spark: SparkSession, sf_dir: str, name: str, **kw) -> DataFrame:
-    folder = new_run_folder(spark, name)
-    run = run_incident_job(_lines(spark, sf_dir), f"{folder}/out", f"{folder}/report", **kw)
-    return run.summary
+def _job(lines: DataFrame, name: str, **kw) -> DataFrame:
+    folder = new_run_folder(lines.sparkSession, name)
+    return run_incident_job(lines, f"{folder}/out", f"{folder}/report", **kw).summary
 
 
-def incident_cluster_report(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The one-step job: a single k-means pass from the seeds, smallest-code profiles."""
-    return _job(spark, sf_dir, "report", max_iter=1, rule="min_code")
+def incident_cluster_report(spark: SparkSession, sf_dir: str, lines: DataFrame | None = None) -> DataFrame:
+    """The one-step job: a single k-means pass from the seeds, smallest-code profiles. ``lines``
+    can come from elsewhere, here and in the next two; by default the table of lines is read."""
+    return _job(lines or _lines(spark, sf_dir), "report", max_iter=1, rule="min_code")
 
 
-def incident_cluster_report_converged(spark: SparkSession, sf_dir: str) -> DataFrame:
+def incident_cluster_report_converged(spark: SparkSession, sf_dir: str, lines: DataFrame | None = None) -> DataFrame:
     """The job with k-means run to convergence and most-frequent-value profiles."""
-    return _job(spark, sf_dir, "report-converged", max_iter=MAX_ITER, rule="mode")
+    return _job(lines or _lines(spark, sf_dir), "report-converged", max_iter=MAX_ITER, rule="mode")
 
 
-def incident_cluster_report_seeded(spark: SparkSession, sf_dir: str) -> DataFrame:
+def incident_cluster_report_seeded(spark: SparkSession, sf_dir: str, lines: DataFrame | None = None) -> DataFrame:
     """The one-step job started from a given centroid set instead of drawn seeds."""
     init = _center_sets(spark, sf_dir)[GIVEN_SET]
-    return _job(spark, sf_dir, "report-seeded", max_iter=1, rule="min_code", init=init)
+    return _job(lines or _lines(spark, sf_dir), "report-seeded", max_iter=1, rule="min_code", init=init)
 
 
 def publish_cluster_versions(spark: SparkSession, sf_dir: str) -> DataFrame:
