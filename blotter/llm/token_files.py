@@ -23,7 +23,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from itertools import chain, pairwise
 
 import numpy as np
@@ -34,12 +34,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.llm.byte_bpe import SPACE
+from blotter.llm.hashing import text_slices
 from blotter.llm.tables import stored
 
 #: Words whose ids a task remembers.
 KNOWN_WORDS = 500_000
-#: Texts that are encoded together.
-TEXTS = 500
+#: Bytes of text that are encoded together.
+TEXT_BYTES = 8_000_000
 #: Token ids that one read takes in.
 READ_IDS = 4_000_000
 #: Stands for a null document id.
@@ -119,8 +120,9 @@ def id_width(tokenizer: str) -> int:
     return 2 if Tokenizer.from_str(tokenizer).get_vocab_size() <= 2**16 else 4
 
 
-def encode_documents(documents: DataFrame, tokenizer: str, end_id: int = 0) -> DataFrame:
-    """``doc_id, ids``: the ids of each ``text`` and the end id after them, packed as in the files.
+def encode_documents(documents: DataFrame, tokenizer: str, end_id: int, bounds: Sequence[int] = ()) -> DataFrame:
+    """``part, doc_id, ids``: the ids of each ``text`` and the end id after them, packed as in the
+    files, and how many of the rising ``bounds`` lie below the document's id.
 
     ``tokenizer`` is the text of a tokenizer's JSON file. Names of special tokens in a text are
     text like any other."""
@@ -128,14 +130,17 @@ def encode_documents(documents: DataFrame, tokenizer: str, end_id: int = 0) -> D
 
     def run(batches: Iterable[pa.RecordBatch]):
         encoder = WordEncoder(shared.value, width, end_id)
-        for batch in (b.slice(lo, TEXTS) for b in batches for lo in range(0, b.num_rows, TEXTS)):
-            ids = encoder.encode(batch.column("text")).cast(pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids], ["doc_id", "ids"])
+        for batch in batches:
+            for lo, hi, *_ in text_slices(batch.column("text"), TEXT_BYTES):
+                numbers = batch.column("doc_id").slice(lo, hi - lo)
+                part = np.searchsorted(bounds, numbers.fill_null(NO_ID).to_numpy()).astype(np.int32)
+                ids = encoder.encode(batch.column("text").slice(lo, hi - lo)).cast(pa.binary())
+                yield pa.RecordBatch.from_arrays([pa.array(part), numbers, ids], ["part", "doc_id", "ids"])
         # The worker lives on for other tasks and would keep the memory of its largest batches.
         pa.default_memory_pool().release_unused()
 
     rows = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return rows.mapInArrow(run, "doc_id long, ids binary")
+    return rows.mapInArrow(run, "part int, doc_id long, ids binary")
 
 
 def _files(folder: str) -> tuple[fs.FileSystem, str]:
@@ -144,9 +149,13 @@ def _files(folder: str) -> tuple[fs.FileSystem, str]:
     return (fs.LocalFileSystem(use_mmap=True) if isinstance(system, fs.LocalFileSystem) else system), path
 
 
-def write_dataset(documents: DataFrame, folder: str, tokenizer: str, end_id: int = 0) -> None:
-    """Encode ``doc_id, text`` and write the dataset to a new folder."""
+def write_dataset(documents: DataFrame, folder: str, tokenizer: str, end_id: int = 0, parts: int | None = None) -> None:
+    """Encode ``doc_id, text`` and write the dataset to a new folder, in up to ``parts`` parts of
+    about as many documents each; as many as the session's shuffles have by default."""
     width = id_width(tokenizer)
+    parts = parts or int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = F.array(*(F.lit(i / parts) for i in range(1, parts)))
+    bounds = documents.agg(F.percentile_approx(F.col("doc_id").cast("long"), shares, 20 * parts)).first()[0] if parts > 1 else []
 
     def write(batches: Iterable[pa.RecordBatch]):
         batches = (b for b in batches if b.num_rows)
@@ -169,13 +178,13 @@ def write_dataset(documents: DataFrame, folder: str, tokenizer: str, end_id: int
                 docs, end = docs + len(packed), int(ends[-1])
         yield pa.RecordBatch.from_pydict({"name": [name], "docs": [docs], "ids": [end]})
 
-    encoded = stored(encode_documents(documents, tokenizer, end_id), "encoded-documents")
-    ranges = encoded.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids")
+    encoded = encode_documents(documents, tokenizer, end_id, bounds or [])
+    ranges = encoded.repartitionById(parts, "part").sortWithinPartitions("doc_id", "ids")
     written = ranges.mapInArrow(write, "name string, docs long, ids long")
-    parts = stored(written.select(F.spark_partition_id().alias("part"), "*"), "token-parts")
+    written = stored(written.select(F.spark_partition_id().alias("part"), "*"), "token-parts")
     # One row per part, so that a single task can add them up.
     before = F.sum("ids").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
-    listed = parts.select("part", "name", F.lit(width).alias("width"), "docs", "ids", F.coalesce(before, F.lit(0)).alias("start"))
+    listed = written.select("part", "name", F.lit(width).alias("width"), "docs", "ids", F.coalesce(before, F.lit(0)).alias("start"))
     listed.write.parquet(f"{folder}/parts")
 
 
