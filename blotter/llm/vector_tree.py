@@ -3,8 +3,10 @@
 The tree is fitted on a bounded sample; every vector is then filed under the leaf it
 descends to. A query visits leaves best bin first: a priority queue holds the branches not
 taken, nearest centre first. How many leaves it visits is calibrated on sample queries,
-whose true neighbours are known, until they find the wanted share of them. Leaves meet their
-queries in Spark, cut into cells of bounded size, so a leaf may hold any share of the rows.
+whose true neighbours are known, until they find the wanted share of them; it goes on until
+they hold enough rows. Leaves meet their queries in Spark, cut into cells of bounded size, so a
+leaf may hold any share of the rows. A query's most promising leaves come first: from the
+others only rows nearer than what those gave are returned.
 """
 
 from __future__ import annotations
@@ -21,6 +23,8 @@ from blotter.llm.tables import stored
 
 CELL_ROWS = 20_000
 CELL_QUERIES = 5_000
+#: Rows that a query's first leaves hold, for each neighbour wanted.
+FIRST_ROWS = 20
 
 
 @dataclass
@@ -94,7 +98,7 @@ def _valid_rows(column, dimension: int | None = None) -> tuple[np.ndarray, np.nd
 
 
 def fit_tree(
-    vectors: DataFrame, k: int = 10, recall: float = 0.96, fit_rows: int = 20_000, branches: int = 12, leaf_rows: int = 120
+    vectors: DataFrame, k: int = 10, recall: float = 0.985, fit_rows: int = 20_000, branches: int = 12, leaf_rows: int = 120
 ) -> VectorTree | None:
     """Fit on the ``fit_rows`` first rows of ``vec_id, embedding`` by a hash of their id, which
     bounds what reaches the driver. None if no vector is valid."""
@@ -139,9 +143,10 @@ def _calibrate(tree: VectorTree, sample: np.ndarray, k: int, recall: float, quer
     asked = sample[:: max(1, len(sample) // queries)]
     home = tree.file(sample)
     needed = []
-    for query in asked:
+    for at, query in zip(range(0, len(sample), max(1, len(sample) // queries)), asked):
         far = _distances(query[None, :], sample)[0]
-        true = np.argpartition(far, min(k, len(far) - 1))[: k + 1]
+        far[at] = np.inf
+        true = np.argpartition(far, min(k, len(far) - 1))[: min(k, max(1, len(far) - 1))]
         place = np.empty(tree.leaves, np.int64)
         order = tree.leaves_by_promise(query, tree.leaves)
         place[order] = np.arange(1, tree.leaves + 1)
@@ -160,27 +165,49 @@ def nearest(vectors: DataFrame, queries: DataFrame, tree: VectorTree | None, k:
     if tree is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
 
-    def filed(batches, visits):
+    def filed(batches, sizes):
         for batch in batches:
             at, values = _valid_rows(batch.column("embedding"), tree.dimension)
-            if visits:
-                leaves = [tree.leaves_by_promise(v, visits) for v in values]
-            else:
+            first = np.ones(len(values), np.int32)
+            if sizes is None:
                 leaves = [[leaf] for leaf in tree.file(values)]
+            else:
+                leaves = [tree.leaves_by_promise(v, tree.leaves) for v in values]
+                for i, order in enumerate(leaves):
+                    rows = np.cumsum(sizes[order])
+                    first[i] = 1 + np.searchsorted(rows, FIRST_ROWS * k)
+                    leaves[i] = order[: max(tree.visits, 1 + int(np.searchsorted(rows, k + 1)))]
             packed = pa.array([v.tobytes() for v in values], pa.binary())
             ids = batch.column("vec_id").take(pa.array(at))
-            yield pa.RecordBatch.from_arrays([ids, pa.array(leaves, pa.list_(pa.int32())), packed], ["vec_id", "leaves", "vector"])
+            columns = [ids, pa.array(leaves, pa.list_(pa.int32())), pa.array(first), packed]
+            yield pa.RecordBatch.from_arrays(columns, ["vec_id", "leaves", "first", "vector"])
 
-    schema = "vec_id long, leaves array<int>, vector binary"
+    schema = "vec_id long, leaves array<int>, first int, vector binary"
 
-    def by_leaf(df: DataFrame, visits: int, name: str) -> DataFrame:
+    def with_leaves(df: DataFrame, sizes: np.ndarray | None) -> DataFrame:
         rows = df.select(F.col("vec_id").cast("long"), "embedding").where(F.col("vec_id").isNotNull())
-        rows = rows.mapInArrow(lambda batches: filed(batches, visits), schema).dropDuplicates(["vec_id"])
-        return stored(rows.select("vec_id", F.explode("leaves").alias("leaf"), "vector"), name)
+        return rows.mapInArrow(lambda batches: filed(batches, sizes), schema).dropDuplicates(["vec_id"])
 
-    index = by_leaf(vectors, 0, "vector-index")
-    asked = by_leaf(queries, tree.visits, "vector-queries")
+    index = stored(with_leaves(vectors, None).select("vec_id", F.col("leaves")[0].alias("leaf"), "vector"), "vector-index")
+    sizes = np.zeros(tree.leaves, np.int64)
+    for r in index.groupBy("leaf").count().collect():
+        sizes[r["leaf"]] = r["count"]
+    asked = stored(with_leaves(queries, sizes), "vector-queries")
 
+    order = Window.partitionBy("query_id").orderBy("score", "vec_id")
+    ranked = lambda found: found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    leaf = lambda at, n: F.explode(F.slice("leaves", at, n)).alias("leaf")
+    early = asked.select("vec_id", leaf(F.lit(1), F.col("first")), "vector", F.lit(float("inf")).alias("within"))
+    found = stored(ranked(_visit(index, early, k)), "first-neighbours")
+    within = found.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").alias("within"))
+    late = asked.join(within, "vec_id", "left").where(F.size("leaves") > F.col("first"))
+    late = late.select("vec_id", leaf(F.col("first") + 1, F.size("leaves")), "vector", F.coalesce("within", F.lit(float("inf"))).alias("within"))
+    return ranked(found.drop("rank").union(_visit(index, late, k))).select("query_id", "rank", "vec_id", "score")
+
+
+def _visit(index: DataFrame, asked: DataFrame, k: int) -> DataFrame:
+    """``query_id, vec_id, score``: from every leaf of a query up to ``k`` rows that lie ``within``
+    its distance."""
     # One row for each leaf of the tree, so these are small whatever the input.
     cells = index.groupBy("leaf").agg(F.ceil(F.count("*") / CELL_ROWS).cast("int").alias("row_cells"))
     blocks = asked.groupBy("leaf").agg(F.ceil(F.count("*") / CELL_QUERIES).cast("int").alias("query_cells"))
@@ -191,7 +218,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, tree: VectorTree | None, k:
         "leaf", share("row_cells").alias("row_cell"), every("query_cells").alias("query_cell"), "vec_id", "vector"
     )
     wanted = asked.join(grid, "leaf").select(
-        "leaf", every("row_cells").alias("row_cell"), share("query_cells").alias("query_cell"), "vec_id", "vector"
+        "leaf", every("row_cells").alias("row_cell"), share("query_cells").alias("query_cell"), "vec_id", "vector", "within"
     )
 
     def search(left: pa.Table, right: pa.Table) -> pa.Table:
@@ -199,18 +226,16 @@ def nearest(vectors: DataFrame, queries: DataFrame, tree: VectorTree | None, k:
         out = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
         if len(ids):
             asked_ids, asked_points = _unpack(right)
+            within = right.column("within").to_numpy()
             for lo in range(0, len(asked_ids), 64):
                 block = _distances(asked_points[lo : lo + 64], points)
-                for query_id, query, far in zip(asked_ids[lo : lo + 64], asked_points[lo : lo + 64], block):
-                    out.append(_top(query_id, query, far, ids, points, k))
+                for query_id, query, far, most in zip(asked_ids[lo : lo + 64], asked_points[lo : lo + 64], block, within[lo : lo + 64]):
+                    out.append(_top(query_id, query, far, ids, points, k, most))
         query_id, vec_id, score = map(np.concatenate, zip(*out))
         return pa.table({"query_id": query_id, "vec_id": vec_id, "score": score})
 
     key = ["leaf", "row_cell", "query_cell"]
-    found = rows.groupBy(key).cogroup(wanted.groupBy(key)).applyInArrow(search, "query_id long, vec_id long, score double")
-    order = Window.partitionBy("query_id").orderBy("score", "vec_id")
-    ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-    return ranked.select("query_id", "rank", "vec_id", "score")
+    return rows.groupBy(key).cogroup(wanted.groupBy(key)).applyInArrow(search, "query_id long, vec_id long, score double")
 
 
 def _unpack(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -219,14 +244,15 @@ def _unpack(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return ids, values.reshape(len(ids), -1) if len(ids) else values.reshape(0, 1)
 
 
-def _top(query_id, query, far, ids, points, k):
-    """The ``k`` nearest rows of one cell. Quick distances narrow the rows down, with room for
-    their rounding; exact ones decide."""
-    near = np.arange(len(ids))
+def _top(query_id, query, far, ids, points, k, within):
+    """The ``k`` nearest rows of one cell that lie ``within`` a distance. Quick distances narrow
+    the rows down, with room for their rounding; exact ones decide."""
+    bound = within * within
     if len(ids) > k + 1:
-        bound = np.partition(far, k)[k]
-        near = np.flatnonzero(far <= bound + 1e-9 * (query @ query + abs(bound)))
+        bound = min(bound, np.partition(far, k)[k])
+    near = np.flatnonzero(far <= bound + 1e-9 * (query @ query + min(bound, far.max())))
     near = near[ids[near] != query_id]
     score = np.sqrt(((points[near] - query) ** 2).sum(axis=1))
     first = np.lexsort((ids[near], score))[:k]
+    first = first[score[first] <= within]
     return np.full(len(first), query_id), ids[near][first], score[first]
