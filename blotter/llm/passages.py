@@ -51,6 +51,8 @@ class Units(Protocol):
 
     window: int
     gram: int
+    #: Ranges of anchors for each block: with more of them, fewer segments are compared at once.
+    ranges: int
     #: Whether a window can be repeated within one segment.
     loops: bool
 
@@ -230,11 +232,11 @@ def mark_repeats(documents: DataFrame, units: Units, finish, schema: T.StructTyp
     passes on. ``finish`` returns a table with ``schema``."""
     total = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = int(total // BLOCK_BYTES) + 1
-    group_units = GROUP_UNITS
+    ranges, group_units = blocks * units.ranges, GROUP_UNITS
     placed = documents.withColumn("_block", F.pmod(F.xxhash64("_id"), F.lit(blocks)).cast("int"))
 
     def ask(table: pa.Table) -> pa.Table:
-        survey = _survey(units, table, blocks)
+        survey = _survey(units, table, ranges)
         rows = list(_by_range(survey, np.arange(len(survey.asked))))
         return pa.table(
             {
@@ -253,14 +255,14 @@ def mark_repeats(documents: DataFrame, units: Units, finish, schema: T.StructTyp
         answers, _ = _concatenated(replies.column("reply"), ANSWERED)
         answers = answers[(answers["rivals"] > 0) & (answers["owned"] > 0)]
         if table.num_rows and len(answers):
-            survey = _survey(units, table, blocks)
+            survey = _survey(units, table, ranges)
             if (answers["rivals"] == SPREAD).any():
                 windows = _spread_windows(units, table, survey, answers)[-1]
                 # Ranges of their own, after those of the anchors.
-                to = (windows["hash"] % np.uint64(blocks)).astype(np.int64)
+                to = (windows["hash"] % np.uint64(ranges)).astype(np.int64)
                 order = np.argsort(to, kind="stable")
                 for picked in np.split(order, np.flatnonzero(np.diff(to[order])) + 1):
-                    out["range"].append(blocks + int(to[picked[0]]))
+                    out["range"].append(ranges + int(to[picked[0]]))
                     out["_block"].append(table.column("_block")[0].as_py())
                     out["contents"].append(windows[picked].tobytes())
                     for name in ("segments", "first", "many", "sizes"):
@@ -284,7 +286,7 @@ def mark_repeats(documents: DataFrame, units: Units, finish, schema: T.StructTyp
         return pa.table(out, pa.schema([("range", pa.int32()), ("_block", pa.int32()), *((c, pa.binary()) for c in list(out)[2:])]))
 
     def settle(table: pa.Table) -> pa.Table:
-        if table.column("range")[0].as_py() >= blocks:
+        if table.column("range")[0].as_py() >= ranges:
             return _settle_windows(table)
         segment, row = _concatenated(table.column("segments"), np.dtype("<u4"))
         first, many, sizes = (_concatenated(table.column(c), np.dtype(k))[0] for c, k in (("first", "<i8"), ("many", "u1"), ("sizes", "<u4")))
@@ -302,7 +304,7 @@ def mark_repeats(documents: DataFrame, units: Units, finish, schema: T.StructTyp
     def mark(table: pa.Table, replies: pa.Table) -> pa.Table:
         if not table.num_rows:
             return schema_table(schema)
-        survey = _survey(units, table, blocks)
+        survey = _survey(units, table, ranges)
         first, many = survey.asked["first"].copy(), survey.asked["many"].astype(bool)
         steps = np.array(replies.column("step").to_pylist(), int)
         answers, _ = _concatenated(replies.filter(pa.array(steps == 1)).column("reply"), ANSWERED)

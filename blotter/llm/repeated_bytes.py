@@ -24,6 +24,7 @@ class ByteWindows:
     """Runs of bytes; a window is repeated if it also starts in a document of smaller id."""
 
     gram = 16
+    ranges = 8
     loops = False
 
     def __init__(self, window: int):
@@ -40,9 +41,9 @@ class ByteWindows:
             return np.empty(0, int), np.empty(0, int)
         sizes = np.array([len(c) + 1 for c in contents])
         # Character 0 ends each segment, so bytes move up by one.
-        text = np.concatenate([np.append(np.frombuffer(c, np.uint8).astype(np.int64) + 1, 0) for c in contents])
-        segment = np.repeat(np.arange(len(sizes)), sizes)
-        place = np.arange(len(text)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        text = np.concatenate([np.append(np.frombuffer(c, np.uint8).astype(np.int32) + 1, 0).astype(np.int32) for c in contents])
+        segment = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+        place = np.arange(len(text), dtype=np.int32) - np.repeat((np.cumsum(sizes) - sizes).astype(np.int32), sizes)
         order = suffix_order(text)
         order = order[place[order] + self.window < sizes[segment[order]]]
         equal = np.zeros(len(order), bool)

@@ -22,6 +22,7 @@ class WordWindows:
     """Runs of words; a window is repeated if it starts at any second place."""
 
     gram = 5
+    ranges = 1
     loops = True
 
     def __init__(self, window: int):

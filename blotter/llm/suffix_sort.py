@@ -19,11 +19,13 @@ import numpy as np
 
 from blotter.llm.hashing import Hasher
 
-#: Waiting suffixes that a queue holds in memory (8 bytes each) before it writes to disk.
+#: Waiting suffixes that a queue holds in memory (4 bytes each) before it writes to disk.
 MEMORY_ITEMS = 4_000_000
 RANGES = 256
 #: Texts of up to this many characters are sorted directly.
 DIRECT_ITEMS = 1_000_000
+#: Positions and characters: texts are shorter than 2^31.
+POSITION = np.int32
 
 
 class SuffixQueue:
@@ -42,7 +44,7 @@ class SuffixQueue:
         self.files: list = [None] * len(self.waiting)
         self.in_memory = 0
         self.range = -1
-        self.open = np.empty(0, np.int64)
+        self.open = np.empty(0, POSITION)
 
     def put(self, positions: np.ndarray) -> None:
         to = np.searchsorted(self.edges, self.keys[positions], side="right")
@@ -75,10 +77,10 @@ class SuffixQueue:
         self.in_memory -= sum(map(len, parts))
         if file:
             file.seek(0)
-            parts = [np.frombuffer(file.read(), np.int64), *parts]
+            parts = [np.frombuffer(file.read(), POSITION), *parts]
             file.close()
         self.waiting[which], self.files[which] = [], None
-        return np.concatenate(parts) if parts else np.empty(0, np.int64)
+        return np.concatenate(parts) if parts else np.empty(0, POSITION)
 
     def head(self) -> np.ndarray:
         """The positions of the lowest range that has any, in order; none if all are out."""
@@ -99,7 +101,7 @@ def _induce(keys: np.ndarray, seeds: np.ndarray, induced: np.ndarray) -> np.ndar
     queue = SuffixQueue(keys)
     queue.put(seeds)
     out = []
-    never = np.iinfo(np.int64).max
+    never = np.iinfo(keys.dtype).max
     while len(head := queue.head()):
         before = head - 1
         follows = (before >= 0) & induced[before]
@@ -135,20 +137,20 @@ def suffix_order(text: np.ndarray) -> np.ndarray:
     """The start positions of all suffixes of ``text`` (whole numbers from 0) in order.
 
     The end of the text counts as lower than any character."""
-    text = np.asarray(text, np.int64)
+    text = np.asarray(text, POSITION)
     n = len(text)
     if n < 2:
-        return np.arange(n)
+        return np.arange(n, dtype=POSITION)
     # Type S: lower than the next suffix. Runs of equal characters take the type after them.
     change = np.flatnonzero(np.append(text[1:] != text[:-1], True))
     rising = np.append(text[change[:-1]] < text[change[:-1] + 1], False)
     small = np.repeat(rising, np.diff(np.concatenate([[-1], change])))
-    leftmost = np.flatnonzero(small[1:] & ~small[:-1]) + 1
+    leftmost = (np.flatnonzero(small[1:] & ~small[:-1]) + 1).astype(POSITION)
 
     def full(sorted_leftmost: np.ndarray) -> np.ndarray:
         keys = 2 * text + small
         # The last suffix is large and has no successor to put it in: it leads its character.
-        seeds = np.concatenate([[n - 1], sorted_leftmost])
+        seeds = np.append(POSITION(n - 1), sorted_leftmost)
         up = _induce(keys, seeds, ~small)
         large = up[~small[up]]
         # Downwards, small suffixes come before large ones of the same first character.
@@ -168,7 +170,7 @@ def suffix_order(text: np.ndarray) -> np.ndarray:
     hasher = Hasher()
     stretch = hasher.ranges((text + 1).astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93), leftmost, end)
     stretch[-1] = ~stretch[-1]
-    place = np.empty(n, np.int64)
+    place = np.empty(n, POSITION)
     place[leftmost] = np.arange(len(leftmost))
     ranked = place[order]
     number = np.empty(len(leftmost), np.int64)
