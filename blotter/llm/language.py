@@ -84,15 +84,15 @@ def _share_out(sizes: np.ndarray, total: int) -> np.ndarray:
 
 def fit_languages(
     documents: DataFrame, fit_rows: int = 4000, landmarks: int = 400, ridge: float = 1e-3
-) -> LanguageModel:
+) -> LanguageModel | None:
     """Fit on ``doc_id, text, lang``. Rows without text or language are left out; of the
     others ``fit_rows`` are used, which bounds what reaches the driver: the first of every
     language by a hash of their id, equally many of each, so that no rare language is missed.
-    Fails if there are none."""
+    None if there is nothing to learn from."""
     known = documents.where(F.col("lang").isNotNull() & (F.length("text") > 0)).select("doc_id", "lang", "text")
     sizes = known.groupBy("lang").count().collect()
     if not sizes:
-        raise ValueError("no text with a known language to learn from")
+        return None
     quotas = _share_out(np.array([r["count"] for r in sizes]), fit_rows)
     # Twice the rows wanted and some more are ranked, not all of a language.
     wanted = [(r["lang"], int(n), min((2 * int(n) + 100) / r["count"], 1.0)) for r, n in zip(sizes, quotas)]
@@ -144,10 +144,13 @@ def _fit(lang: np.ndarray, sets: np.ndarray, landmarks: int, ridge: float) -> La
     return LanguageModel([str(v) for v in languages], weights.astype(np.float32), (offset - mean @ solved).astype(np.float32))
 
 
-def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
+def identify(documents: DataFrame, model: LanguageModel | None) -> DataFrame:
     """``doc_id, lang_pred, score`` for every whole text. The score is the winning
     language's regression score held to 0..1; ties go to the first language by name.
-    A text that is null or has no letter gets ``und`` and score 0."""
+    A text that is null or has no letter gets ``und`` and score 0; so does every text if there
+    is no model."""
+    if model is None:
+        return documents.select("doc_id", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
 
     def run(batches):
         names = np.array([*model.languages, UNDETERMINED], object)

@@ -1,9 +1,9 @@
-"""Removing passages of words that occur more than once, by a compacted de Bruijn graph.
+"""Removing passages of words that occur more than once.
 
-Each window of consecutive words is an edge of the graph. Edges with a common anchor that
-follow each other without a branch are one path, compared as a whole between all places
-where it occurs; only where paths branch are single edges compared. What repeats is marked
-at its coordinates in the source texts, and the marked words go.
+Windows of consecutive words are brought together by the anchors they share (``passages``).
+Stretches with a common anchor are compared as a whole between all places where they occur;
+only where texts part ways are single windows compared. What repeats is marked at its place
+in the source texts, and the marked words go.
 """
 
 from __future__ import annotations

@@ -125,3 +125,11 @@ def test_quality_agrees_with_labels_it_never_saw(spark, documents, sf01):
     both = got.withColumnRenamed("quality", "score").join(read_table(spark, sf01, "labels"), "doc_id").toPandas()
     assert both[both.quality == 1].kept.mean() > 0.97
     assert both[both.quality == 0].kept.mean() < 0.2
+
+
+def test_no_language_is_known(spark):
+    rows = [(1, "some text", None), (2, None, "en"), (3, "", "en")]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = language.identify(df, language.fit_languages(df))
+    assert sorted(tuple(r) for r in got.collect()) == [(i, "und", 0.0) for i in (1, 2, 3)]
+    assert language.identify(df.limit(0), language.fit_languages(df.limit(0))).count() == 0
