@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from blotter.functions.geometry import quote
 from blotter.llm.hashing import Hasher, text_slices
 from blotter.llm.passages import covered, mark_repeats
 
@@ -51,14 +52,18 @@ class WordWindows:
         return many
 
 
-def remove_repeated_words(documents: DataFrame, window: int = 35) -> DataFrame:
-    """``documents`` with ``text`` cut, ``n_words`` and ``n_removed`` added.
+def remove_repeated_words(documents: DataFrame, window: int = 35, counts: tuple[str, str] = ("n_words", "n_removed")) -> DataFrame:
+    """``documents`` with ``text`` cut, and the numbers of its words and of those removed added
+    under the names ``counts``, in place of any columns of these names.
 
     Words are runs of anything but ASCII white space. A word goes if any run of ``window``
     words that covers it also starts at another place, in the same or another text; runs are
     judged on the texts as they come. The words kept are joined by single blanks. A text of
     which nothing goes stays as it is; a null text stays null and has no words."""
-    names = documents.columns
+    names = [c for c in documents.columns if c.lower() not in [n.lower() for n in counts]]
+    # Names of their own for the columns that pass through, so that they can't clash.
+    inner = {c: c if c in ("doc_id", "text") else f"_column{i}" for i, c in enumerate(names)}
+    documents = documents.select(*(F.col(quote(c)).alias(own) for c, own in inner.items()))
     schema = T.StructType([*documents.schema.fields, T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())])
 
     def finish(table: pa.Table, text: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Table:
@@ -81,9 +86,9 @@ def remove_repeated_words(documents: DataFrame, window: int = 35) -> DataFrame:
                     kept.append(b" ".join(whole[s:e] for s, e in spans).decode())
                 totals.append(b - a)
                 removed.append(gone)
-        columns = [pa.array(kept, pa.string()) if n == "text" else table.column(n) for n in names]
-        return pa.table([*columns, pa.array(totals, pa.int64()), pa.array(removed, pa.int64())], [*names, "n_words", "n_removed"])
+        columns = [pa.array(kept, pa.string()) if n == "text" else table.column(n) for n in inner.values()]
+        return pa.table([*columns, pa.array(totals, pa.int64()), pa.array(removed, pa.int64())], [*inner.values(), "n_words", "n_removed"])
 
     # Null ids get numbers too: every text counts.
     numbered = documents.withColumn("_id", F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")))
-    return mark_repeats(numbered, WordWindows(window), finish, schema)
+    return mark_repeats(numbered, WordWindows(window), finish, schema).toDF(*names, *counts)

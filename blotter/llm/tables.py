@@ -23,3 +23,11 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Dat
     """``df``, a stored table of narrow rows, marked for broadcast if its row count allows;
     otherwise Spark joins it by shuffling. The result is the same."""
     return F.broadcast(df) if df.count() <= max_rows else df
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores in front until ``df`` has no such column."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name

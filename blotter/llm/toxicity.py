@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from blotter.functions.geometry import quote
 from blotter.llm.hashing import Hasher, text_slices
 
 FEATURE_BITS = 20
@@ -167,10 +168,13 @@ def _fit(text, feature, y, weight, max_features, penalty, steps: int = 400) -> S
     return SeverityModel(features[used], weights[used], gaps)
 
 
-def severity(documents: DataFrame, model: SeverityModel, carry: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """The columns ``carry`` and ``severity``, the expected grade of every whole text, in place
+def severity(documents: DataFrame, model: SeverityModel, carry: tuple[str, ...] = ("doc_id",), name: str = "severity") -> DataFrame:
+    """The columns ``carry`` and, as ``name``, the expected grade of every whole text, in place
     of any column of that name. A null or empty text scores as a text without features."""
-    carry = [c for c in carry if c != "severity"]
+    carry = [c for c in carry if c.lower() != name.lower()]
+    # Names of their own for the columns that pass through, so that any name will do.
+    inner = [f"_column{i}" for i in range(len(carry))]
+    named = documents.select("text", *(F.col(quote(c)).alias(own) for c, own in zip(carry, inner)))
 
     def run(batches):
         extract = Features(model.features)
@@ -181,7 +185,7 @@ def severity(documents: DataFrame, model: SeverityModel, carry: tuple[str, ...]
                 text, feature = extract(data, offsets)
                 scores = np.bincount(text, weights[feature], minlength=hi - lo)
                 values = pa.array(model.expected(scores), pa.float64())
-                yield pa.RecordBatch.from_arrays([*(batch.column(c)[lo:hi] for c in carry), values], [*carry, "severity"])
+                yield pa.RecordBatch.from_arrays([*(batch.column(c)[lo:hi] for c in inner), values], [*inner, "severity"])
 
-    schema = T.StructType([*(documents.schema[c] for c in carry), T.StructField("severity", T.DoubleType())])
-    return documents.select(*dict.fromkeys([*carry, "text"])).mapInArrow(run, schema)
+    schema = T.StructType([*named.schema.fields[1:], T.StructField("severity", T.DoubleType())])
+    return named.mapInArrow(run, schema).toDF(*carry, name)

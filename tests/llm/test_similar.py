@@ -69,11 +69,22 @@ def test_leaks_need_most_of_an_item(spark):
         (6, " ".join(item[:36] + ["changed"] + filler(4))),
         (None, " ".join(item)),
     ]
-    items = [(10, " ".join(item)), (11, "too short"), (12, None)]
+    items = [(10, " ".join(item)), (11, "not there"), (12, None), (13, " ?")]
     found = find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
     assert {(r.doc_id, r.item_id): round(r.containment * 36) for r in found.collect()} == {(1, 10): 36, (2, 10): 36, (6, 10): 32}
 
 
+def test_short_items_occur_as_a_whole(spark):
+    # Made-up answers of one to five words, in texts that hold all, part or the end of them.
+    rows = [(1, "So the Answer is 42."), (2, "the answer is"), (3, "42"), (4, "one two three four five"), (5, "is 42"), (6, None), (7, "")]
+    items = [(10, "answer is 42"), (11, "42!"), (12, "two three four five"), (13, "one two three four five"), (14, "the answer is 43"), (15, "")]
+    documents, benchmark = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    found = {(r.doc_id, r.item_id, r.containment) for r in find_leaks(documents, benchmark).collect()}
+    assert found == {(1, 10, 1.0), (1, 11, 1.0), (3, 11, 1.0), (5, 11, 1.0), (4, 12, 1.0), (4, 13, 1.0)}
+    assert [(r.doc_id, r.item_id) for r in find_leaks(documents, benchmark, min_words=5).collect()] == [(4, 13)]
+    assert find_leaks(documents, benchmark.limit(0)).count() == find_leaks(documents.limit(0), benchmark).count() == 0
+
+
 def test_neighbours(spark):
     r = np.random.default_rng(4)
     points = np.concatenate([r.normal(size=(900, 8)), np.tile(r.normal(size=8), (60, 1))])
