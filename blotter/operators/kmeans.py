@@ -264,7 +264,7 @@ def center_shift(old: Sequence[Center], new: Sequence[Center]) -> float:
     return shift
 
 
-def _usable(feature: Column, number: int) -> Column:
+def usable(feature: Column, number: int) -> Column:
     """The feature, or an error where k-means can't use it."""
     value = feature.cast("double")
     bad = value.isNull() | F.isnan(value) | (F.abs(value) == float("inf"))
@@ -300,7 +300,7 @@ def lloyd(
     fits: dict[Hashable, KMeansFit] = {}
     cached = (not points.is_cached) if persist is None else persist
     cols = _feature_cols(features)
-    pts = points.select(*[_usable(c, j).alias(f"_f{j}") for j, c in enumerate(cols)])
+    pts = points.select(*[usable(c, j).alias(f"_f{j}") for j, c in enumerate(cols)])
     if cached:
         pts = pts.persist(StorageLevel.MEMORY_AND_DISK_DESER)
     fcols = [f"_f{j}" for j in range(len(cols))]

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from blotter.operators import diagnostics, ingest, kmeans, patterns, profile, summaries
+from blotter.operators.bounded_kmeans import fit_many_centers
 from blotter.operators.features import FEATURES, build_features
 from blotter.plans.job import run_incident_job
 from blotter.operators.separation import silhouettes
@@ -33,6 +34,8 @@ from blotter.sources.tables import (
 )
 
 K = 10
+# Clusters where small groups of incidents are to be told apart.
+MANY_K = 100
 SEED = 1000
 TOL = 0.1
 MAX_ITER = 20
@@ -290,6 +293,20 @@ def fit_kmeans_from_set(spark: SparkSession, sf_dir: str) -> DataFrame:
     return out
 
 
+def fewer_distances(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """K-means with 100 clusters from the reproducible seeds, with the number of distances that
+    it took and that it would take without bounds."""
+    points = _persisted_points(spark, sf_dir)
+    try:
+        seeds = kmeans.seeds_as_centers(kmeans.sample_seeds(points, "line_id", list(FEATURES), MANY_K, SEED))
+        fit, distances = fit_many_centers(points, FEATURES, seeds, tol=TOL, max_iter=MAX_ITER, integral=True)
+    finally:
+        points.unpersist()
+    without = sum(fit.n.values()) * len(seeds) * fit.passes
+    counts = {"distances": F.lit(distances).cast("bigint"), "distances_without_bounds": F.lit(without).cast("bigint")}
+    return kmeans.centers_frame(spark, fit, FEATURES).withColumns(counts)
+
+
 # ---------------------------------------------------------------- k-means on the incidents
 
 

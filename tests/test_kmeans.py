@@ -6,7 +6,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from blotter.operators import kmeans
+from blotter.operators import bounded_kmeans, kmeans
 
 # Feature sums and counts of ten clusters from a logged run of the one-step job, with
 # the centroids it printed for them.
@@ -222,3 +222,29 @@ def test_unusable_features_are_refused(spark, bad, k):
     centers = [(i + 1, (float(i),)) for i in range(k)]
     with pytest.raises(Exception, match="null, NaN or infinite"):
         kmeans.fit_kmeans(df, "id", ["x"], init=centers)
+
+
+@pytest.mark.parametrize("renew_share", [0, 0.1, 1])
+def test_bounds_change_no_result(spark, monkeypatch, renew_share):
+    monkeypatch.setattr(bounded_kmeans, "RENEW_SHARE", renew_share)
+    r = np.random.default_rng(7)
+    # Groups, many ties on a grid, and repeated rows.
+    places = np.concatenate([r.normal(size=(1500, 2)) * 40 + r.integers(0, 12, (1500, 1)) * 1000, np.tile([[5, 5], [7, 5]], (50, 1))]).round()
+    points = spark.createDataFrame([(i, *map(float, p)) for i, p in enumerate(places)], "row_id BIGINT, x DOUBLE, y DOUBLE")
+    seeds = [(40 - i, tuple(map(float, places[i]))) for i in range(30)] + [(90, (6.0, 5.0)), (91, (1e7, 0.0))]
+    want = kmeans.lloyd(points, ["x", "y"], {0: seeds}, tol=0, max_iter=30, integral=True)[0]
+    got, distances = bounded_kmeans.fit_many_centers(points, ["x", "y"], seeds, tol=0, max_iter=30, integral=True)
+    assert (got.centers, got.label_centers, got.n, got.sums, got.passes) == (want.centers, want.label_centers, want.n, want.sums, want.passes)
+    assert [t[:2] for t in got.trace] == [t[:2] for t in want.trace]
+    # Bounds that are never written anew save less.
+    assert distances < len(places) * len(seeds) * got.passes * (0.5 if renew_share < 1 else 1)
+
+
+def test_bounds_with_one_center_no_points_or_bad_ones(spark):
+    points = spark.createDataFrame([(1.0,), (4.0,)], "`a.b` DOUBLE")
+    fit, distances = bounded_kmeans.fit_many_centers(points, ["a.b"], [(1, (0.0,))])
+    assert (fit.centers, fit.n, fit.passes, distances) == ([(1, (2.5,))], {1: 2}, 2, 2)
+    fit, distances = bounded_kmeans.fit_many_centers(points.limit(0), ["a.b"], [(1, (0.0,)), (2, (1.0,))])
+    assert (fit.centers, fit.n, distances) == ([(1, (0.0,)), (2, (1.0,))], {1: 0, 2: 0}, 0)
+    with pytest.raises(Exception, match="null, NaN or infinite"):
+        bounded_kmeans.fit_many_centers(points.selectExpr("nullif(`a.b`, 4) AS x"), ["x"], [(1, (0.0,))])
