@@ -128,11 +128,17 @@ def parse_incidents(
     if on_malformed == "error":
         failure = F.raise_error(F.concat(F.lit(f"malformed incident line, {id_col}="), F.col(id_col).cast("string")))
         keep_row = F.when(F.col("status") == MALFORMED, failure.cast("boolean")).otherwise(keep_row)
+    return kept_incidents(parsed, id_col, *keep, keep_row=keep_row)
+
+
+def kept_incidents(parsed: DataFrame, *columns: str, keep_row: Column | None = None) -> DataFrame:
+    """``columns`` and the typed incident of every line that ``with_parse`` found to be one."""
     # Zero or one incident per line, as a generator rather than a filter: a filter
     # would be pushed below the parse with every step inlined into its predicate,
     # while filters on pass-through columns such as the id still reach the scan.
+    keep_row = F.col("status") == OK if keep_row is None else keep_row
     incident = F.named_struct(*[x for c in INCIDENT_COLUMNS for x in (F.lit(c), F.col(c))])
-    return parsed.select(id_col, *keep, F.inline(F.when(keep_row, F.array(incident))))
+    return parsed.select(*columns, F.inline(F.when(keep_row, F.array(incident))))
 
 
 def malformed_lines(

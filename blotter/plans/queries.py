@@ -143,6 +143,15 @@ def ingest_counts_by_file(spark: SparkSession, sf_dir: str) -> DataFrame:
     return ingest.ingest_counts_by(ingest.with_parse(_lines(spark, sf_dir).select("source_file", "line")))
 
 
+def store_incidents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Clean the extract into a stored incident table, with the ingest counts taken while it is
+    written, next to the number of incidents that the table holds."""
+    path = new_run_folder(spark, "incidents")
+    counts = sinks.write_incidents(_lines(spark, sf_dir), path)
+    held = spark.read.parquet(path).agg(F.count("*").alias("records_stored"))
+    return held.select(*(F.lit(n).cast("bigint").alias(c) for c, n in counts.items()), "records_stored")
+
+
 def normalize_time(spark: SparkSession, sf_dir: str) -> DataFrame:
     """12-hour clock text and its 24-hour clock text for every incident."""
     lines = _lines(spark, sf_dir).withColumn("clock_12", ingest.clock_12_text(F.col("line")))

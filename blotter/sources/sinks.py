@@ -9,11 +9,12 @@ lines are kept, in order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from blotter.functions.text_format import double_text
+from blotter.operators.ingest import INCOMPLETE, MALFORMED, OK, kept_incidents, with_parse
 from blotter.plans.workspace import path_exists
 
 REPORT_SCHEMA = T.StructType(
@@ -73,6 +74,24 @@ def write_records(labelled: DataFrame, path: str, by_cluster: bool = False, labe
     writer.text(path)
 
 
+def write_incidents(lines: DataFrame, path: str, id_col: str = "line_id", line_col: str = "line") -> dict[str, int]:
+    """Save the incidents of raw lines as a new Parquet table and return how many lines were read,
+    incomplete, malformed and kept, counted in the same scan.
+
+    Nothing is shuffled between counting and writing, so a task that runs again after an executor
+    is lost counts once."""
+    status, seen = F.col("status"), Observation()
+    counts = {
+        "records_read": F.count(F.lit(1)),
+        "records_incomplete": F.count_if(status == INCOMPLETE),
+        "records_malformed": F.count_if(status == MALFORMED),
+        "records_kept": F.count_if(status == OK),
+    }
+    parsed = with_parse(lines.select(id_col, line_col), line_col).observe(seen, *(c.alias(n) for n, c in counts.items()))
+    kept_incidents(parsed, id_col).write.mode("errorifexists").parquet(path)
+    return {n: int(seen.get.get(n) or 0) for n in counts}
+
+
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a text output folder, one row per line."""
     return spark.read.option("lineSep", "\n").text(path).select(F.col("value").alias("line"))

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from blotter.operators import ingest
+from blotter.sources.sinks import write_incidents
 
 # Lines made up for the test: one per rule of the extract layout.
 CASES = [
@@ -144,3 +145,20 @@ def test_late_arrivals_by_calendar_day(spark):
     df = spark.createDataFrame(rows, "feed_offset long, at string, line string")
     df = df.select("feed_offset", F.col("at").cast("timestamp_ntz").alias("arrived_at"), "line")
     assert [(str(r.day), r.n, r.n_late) for r in ingest.late_arrivals(df).collect()] == [("2024-03-03", 3, 1)]
+
+
+def test_counts_are_taken_while_writing(spark, scratch):
+    lines = spark.createDataFrame([(i, line) for i, line, _ in CASES], "line_id BIGINT, line STRING")
+    want = [(i, *incident) for i, _, incident in CASES if isinstance(incident, tuple)]
+    states = [incident for *_, incident in CASES]
+    counts = write_incidents(lines, f"{scratch}/incidents")
+    assert sorted(map(tuple, spark.read.parquet(f"{scratch}/incidents").collect())) == want
+    assert counts == {
+        "records_read": len(CASES),
+        "records_incomplete": states.count("incomplete"),
+        "records_malformed": states.count("malformed"),
+        "records_kept": len(want),
+    }
+    assert set(write_incidents(lines.limit(0), f"{scratch}/none").values()) == {0}
+    with pytest.raises(Exception, match="already exists"):
+        write_incidents(lines, f"{scratch}/incidents")

@@ -15,6 +15,7 @@ QUERIES = {
     "malformed_lines": q.malformed_lines,
     "ingest_counts": q.ingest_counts,
     "ingest_counts_by_file": q.ingest_counts_by_file,
+    "store_incidents": q.store_incidents,
     "normalize_time": q.normalize_time,
     "hash_encode_time": q.hash_encode_time,
     "byte_sum_encode_category": q.byte_sum_encode_category,
