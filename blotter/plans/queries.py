@@ -8,6 +8,7 @@ of the operators; the work itself runs on Spark.
 from __future__ import annotations
 
 import logging
+import math
 from functools import reduce
 
 from pyspark import StorageLevel
@@ -48,6 +49,8 @@ K_RANGE = range(2, 13)
 EMBEDDING_DIM = 64
 # Convergence bound for k-means on standardised codes, in squared standard deviations.
 SCALED_TOL = 1e-4
+# Incidents in one task of Spark ML's k-means, which holds about 200 bytes for each.
+ML_POINTS_PER_TASK = 250_000
 
 log = logging.getLogger(__name__)
 
@@ -469,17 +472,28 @@ def fit_kmeans_scaled(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def kmeans_parallel_init(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Spark ML's k-means with scalable k-means|| seeding on the same codes, as a
-    cross-check of cluster quality: sizes, centres and the training cost."""
+    cross-check of cluster quality: sizes, centres and the training cost.
+
+    More incidents make more tasks, not larger ones. Each task's incidents are sorted, so that
+    the draws of the seeding repeat."""
     from pyspark.ml.clustering import KMeans as MLKMeans
     from pyspark.ml.feature import VectorAssembler
 
-    points = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(_points(spark, sf_dir))
-    model = MLKMeans(k=K, seed=SEED, maxIter=MAX_ITER, initMode="k-means||").fit(points)
-    cost = float(model.summary.trainingCost)
-    rows = [
-        (i + 1, int(n), *[float(v) for v in c], cost)
-        for i, (n, c) in enumerate(zip(model.summary.clusterSizes, model.clusterCenters()))
-    ]
+    points = _points(spark, sf_dir).select(*FEATURES)
+    tasks = math.ceil(_lines(spark, sf_dir).count() / ML_POINTS_PER_TASK)
+    if tasks > 1:
+        points = points.repartition(tasks).sortWithinPartitions(*FEATURES)
+    points = points.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+    try:
+        vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(points)
+        model = MLKMeans(k=K, seed=SEED, maxIter=MAX_ITER, initMode="k-means||").fit(vectors)
+        cost = float(model.summary.trainingCost)
+        rows = [
+            (i + 1, int(n), *[float(v) for v in c], cost)
+            for i, (n, c) in enumerate(zip(model.summary.clusterSizes, model.clusterCenters()))
+        ]
+    finally:
+        points.unpersist()
     schema = "cluster_id INT, n BIGINT, time_code DOUBLE, category_code DOUBLE, area_code DOUBLE, cost DOUBLE"
     return spark.createDataFrame(rows, schema)
 

@@ -5,8 +5,11 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.ml import clustering
+from pyspark.sql import functions as F
 
 from blotter.operators import bounded_kmeans, kmeans
+from blotter.plans import queries
 
 # Feature sums and counts of ten clusters from a logged run of the one-step job, with
 # the centroids it printed for them.
@@ -248,3 +251,24 @@ def test_bounds_with_one_center_no_points_or_bad_ones(spark):
     assert (fit.centers, fit.n, distances) == ([(1, (0.0,)), (2, (1.0,))], {1: 0, 2: 0}, 0)
     with pytest.raises(Exception, match="null, NaN or infinite"):
         bounded_kmeans.fit_many_centers(points.selectExpr("nullif(`a.b`, 4) AS x"), ["x"], [(1, (0.0,))])
+
+
+def test_library_kmeans_gets_more_tasks_not_larger_ones(spark, scratch, monkeypatch):
+    """Points for Spark ML are dealt out by number, even if one file holds them all."""
+    # Lines made up for the test.
+    clock = "lpad(id % 12 + 1, 2, '0'), ':', lpad(id % 60, 2, '0'), ':00 AM'"
+    lines = spark.range(0, 2_000, 1, 1).selectExpr("id AS line_id", f"concat('01/02/2024 ', {clock}, ',THEFT,STREET,', id % 77) AS line")
+    lines.write.parquet(f"{scratch}/incident_lines.parquet")
+    seen, fit = [], clustering.KMeans.fit
+
+    def watched(self, points):
+        seen.extend(r["count"] for r in points.groupBy(F.spark_partition_id()).count().collect())
+        return fit(self, points)
+
+    monkeypatch.setattr(clustering.KMeans, "fit", watched)
+    monkeypatch.setattr(queries, "ML_POINTS_PER_TASK", 300, raising=False)
+    monkeypatch.setattr(queries, "MAX_ITER", 2)
+    found = queries.kmeans_parallel_init(spark, scratch).collect()
+    assert sum(seen) == sum(r.n for r in found) == 2_000
+    assert max(seen) <= 300
+    assert found == queries.kmeans_parallel_init(spark, scratch).collect()
