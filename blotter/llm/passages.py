@@ -123,6 +123,17 @@ def _by_range(survey: Survey, picked: np.ndarray):
     return ((int(survey.range[p[0]]), p) for p in np.split(picked, cuts) if len(p))
 
 
+def _packed(records: np.ndarray) -> bytes:
+    """The first bytes of all records, then their second bytes and so on: most bytes of ids and
+    sizes are zero, and standing together they compress well when Spark shuffles them."""
+    return records.view(np.uint8).reshape(len(records), records.itemsize).T.tobytes()
+
+
+def _unpacked(packed: bytes, kind: np.dtype) -> bytes:
+    """The records one after the other."""
+    return np.frombuffer(packed, np.uint8).reshape(kind.itemsize, -1).T.tobytes()
+
+
 def _concatenated(column, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     """The packed records of all rows, and the row each came from."""
     packed = [np.frombuffer(v, kind) for v in column.to_pylist()]
@@ -243,12 +254,13 @@ def mark_repeats(documents: DataFrame, units: Units, finish, schema: T.StructTyp
                 "range": pa.array([r for r, _ in rows], pa.int32()),
                 "_block": pa.array([table.column("_block")[0].as_py()] * len(rows), pa.int32()),
                 "base": pa.array([p[0] for _, p in rows], pa.int64()),
-                "asked": pa.array([survey.asked[p].tobytes() for _, p in rows], pa.binary()),
+                "asked": pa.array([_packed(survey.asked[p]) for _, p in rows], pa.binary()),
             }
         )
 
     def answer(table: pa.Table) -> pa.Table:
-        return _answer(table, group_units)
+        asked = [_unpacked(v, ASKED) for v in table.column("asked").to_pylist()]
+        return _answer(table.set_column(table.schema.get_field_index("asked"), "asked", pa.array(asked, pa.binary())), group_units)
 
     def contest(table: pa.Table, replies: pa.Table) -> pa.Table:
         out = {"range": [], "_block": [], "segments": [], "first": [], "many": [], "sizes": [], "contents": []}

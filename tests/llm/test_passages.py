@@ -117,3 +117,16 @@ def test_suffix_order(monkeypatch, direct):
         text = r.integers(0, r.integers(1, 5), r.integers(0, 80))
         want = sorted(range(len(text)), key=lambda i: text[i:].tolist())
         assert suffix_sort.suffix_order(text).tolist() == want
+
+
+def test_packed_records_are_small_when_compressed():
+    """Ids and sizes hardly add to the hashes that blocks exchange."""
+    r = np.random.default_rng(5)
+    asked = np.zeros(1_000, passages.ASKED)
+    for name in ("high", "low", "content", "check"):
+        asked[name] = r.integers(0, np.iinfo(asked[name].dtype).max, 1_000, asked[name].dtype, endpoint=True)
+    asked["first"], asked["units"] = r.integers(0, 50_000, 1_000), r.integers(50, 90, 1_000)
+    packed = passages._packed(asked)
+    assert passages._unpacked(packed, passages.ASKED) == asked.tobytes()
+    hashes = 18 * len(asked)
+    assert len(pa.Codec("lz4_raw").compress(packed, asbytes=True)) < hashes + 4 * len(asked)
