@@ -271,4 +271,6 @@ def test_library_kmeans_gets_more_tasks_not_larger_ones(spark, scratch, monkeypa
     found = queries.kmeans_parallel_init(spark, scratch).collect()
     assert sum(seen) == sum(r.n for r in found) == 2_000
     assert max(seen) <= 300
-    assert found == queries.kmeans_parallel_init(spark, scratch).collect()
+    # Sums of fractions may differ in their last digits.
+    again = queries.kmeans_parallel_init(spark, scratch).collect()
+    assert [tuple(r) for r in again] == [pytest.approx(tuple(r), rel=1e-9) for r in found]
