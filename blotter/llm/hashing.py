@@ -113,7 +113,9 @@ class Hasher:
                 table = getattr(self, name)
                 setattr(self, name, np.concatenate([table, table * np.uint64(pow(base, n, int(PRIME))) % PRIME]))
         total = np.zeros(len(units) + 1, np.uint64)
-        np.cumsum((units >> np.uint64(33)) * self.prime_up[: len(units)] % PRIME, out=total[1:])
+        terms = (units >> np.uint64(33)) * self.prime_up[: len(units)]
+        # As 2^31 is 1 modulo the prime, adding the upper bits to the lower ones leaves the rest.
+        np.cumsum((terms >> np.uint64(31)) + (terms & PRIME), out=total[1:])
         return ((total[ends] - total[starts]) % PRIME * self.prime_down[starts] % PRIME).astype(np.uint32)
 
     def grams(self, units: np.ndarray, length: int) -> np.ndarray:

@@ -91,6 +91,20 @@ def _changes(*keys: np.ndarray) -> np.ndarray:
     return new
 
 
+def _order(part: np.ndarray, anchor: np.ndarray, others: tuple[np.ndarray, ...]) -> np.ndarray:
+    """The order of ``lexsort((*others, anchor, part))``. Most anchors occur once, so only the rest
+    is sorted by all keys."""
+    order = np.argsort(anchor)
+    # Numbers of 16 bits are sorted in linear time.
+    short = part.astype(np.uint16) if part.max(initial=0) < 2**16 else part
+    order = order[np.argsort(short[order], kind="stable")]
+    new = _changes(anchor[order])
+    shared = np.flatnonzero(~(new & np.append(new[1:], True)))
+    rest = np.sort(order[shared])
+    order[shared] = rest[np.lexsort([key[rest] for key in (*others, anchor, part)])]
+    return order
+
+
 def _survey(units: Units, table: pa.Table, ranges: int) -> Survey:
     hasher, parts = Hasher(), []
     for lo, _, data, offsets in text_slices(table.column("text")):
@@ -103,7 +117,7 @@ def _survey(units: Units, table: pa.Table, ranges: int) -> Survey:
     doc = table.column("_id").to_numpy()[text]
     anchor = anchor >> np.uint64(16)
     part = (anchor % np.uint64(ranges)).astype(np.int64)
-    order = np.lexsort((doc, check, content, anchor, part))
+    order = _order(part, anchor, (doc, check, content))
     new = _changes(anchor[order], content[order], check[order])
     heads = np.flatnonzero(new)
     segment = np.empty(len(order), np.int64)

@@ -40,18 +40,23 @@ class ByteWindows:
         if not contents:
             return np.empty(0, int), np.empty(0, int)
         sizes = np.array([len(c) + 1 for c in contents])
+        # Whole numbers of 64 bits are compared, so there has to be room after the last window.
+        width = -(-self.window // 8) * 8
+        data = np.frombuffer(b"\0".join([*contents, bytes(width)]), np.uint8)
         # Character 0 ends each segment, so bytes move up by one.
-        text = np.concatenate([np.append(np.frombuffer(c, np.uint8).astype(np.int32) + 1, 0).astype(np.int32) for c in contents])
+        text = data[: sizes.sum()].astype(np.int32) + 1
+        text[np.cumsum(sizes) - 1] = 0
         segment = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
         place = np.arange(len(text), dtype=np.int32) - np.repeat((np.cumsum(sizes) - sizes).astype(np.int32), sizes)
         order = suffix_order(text)
         order = order[place[order] + self.window < sizes[segment[order]]]
         equal = np.zeros(len(order), bool)
-        rows = np.lib.stride_tricks.sliding_window_view(text, self.window)
+        rows = np.lib.stride_tricks.sliding_window_view(data, width)
         for lo in range(1, len(order), COMPARED_AT_ONCE):
-            at = order[lo - 1 : lo + COMPARED_AT_ONCE]
-            block = rows[at].astype(np.uint16)
-            equal[lo : lo + COMPARED_AT_ONCE] = (block[1:] == block[:-1]).all(axis=1)
+            block = rows[order[lo - 1 : lo + COMPARED_AT_ONCE]]
+            block[:, self.window :] = 0
+            block = block.view(np.uint64)
+            equal[lo : lo + COMPARED_AT_ONCE] = np.logical_and.reduce([part[1:] == part[:-1] for part in block.T])
         owner = first[segment[order]]
         heads = np.flatnonzero(~equal)
         smallest = np.minimum.reduceat(owner, heads) if len(heads) else owner

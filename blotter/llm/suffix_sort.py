@@ -14,6 +14,7 @@ numpy handles them in bulk, and what waits in the queue lies on disk beyond a se
 from __future__ import annotations
 
 import tempfile
+from itertools import pairwise
 
 import numpy as np
 
@@ -39,27 +40,30 @@ class SuffixQueue:
         self.keys, self.memory_items = keys, memory_items
         counts = np.cumsum(np.bincount(keys))
         steps = np.searchsorted(counts, np.linspace(0, counts[-1], RANGES + 1)[1:-1], side="right")
-        self.edges = np.unique(steps)
-        self.waiting: list[list[np.ndarray]] = [[] for _ in range(len(self.edges) + 1)]
+        edges = np.unique(steps)
+        # The range of every key: numbers this small are sorted in linear time.
+        self.ranges = np.searchsorted(edges, np.arange(len(counts)), side="right").astype(np.uint8)
+        self.waiting: list[list[np.ndarray]] = [[] for _ in range(len(edges) + 1)]
         self.files: list = [None] * len(self.waiting)
         self.in_memory = 0
         self.range = -1
-        self.open = np.empty(0, POSITION)
+        self.open, self.open_keys = np.empty(0, POSITION), keys[:0]
 
-    def put(self, positions: np.ndarray) -> None:
-        to = np.searchsorted(self.edges, self.keys[positions], side="right")
+    def put(self, positions: np.ndarray, keys: np.ndarray) -> None:
+        to = self.ranges[keys]
         here = to == self.range
         if here.any():
-            new = positions[here]
-            new = new[np.argsort(self.keys[new], kind="stable")]
-            self.open = np.insert(self.open, np.searchsorted(self.keys[self.open], self.keys[new], side="right"), new)
+            new, key = positions[here], keys[here]
+            order = np.argsort(key, kind="stable")
+            at = np.searchsorted(self.open_keys, key[order], side="right")
+            self.open, self.open_keys = np.insert(self.open, at, new[order]), np.insert(self.open_keys, at, key[order])
         if not here.all():
             later, to = positions[~here], to[~here]
             order = np.argsort(to, kind="stable")
             later, to = later[order], to[order]
-            cuts = np.flatnonzero(np.diff(to)) + 1
-            for which, part in zip(to[np.concatenate([[0], cuts])], np.split(later, cuts)):
-                self.waiting[which].append(part)
+            cuts = [0, *(np.flatnonzero(to[1:] != to[:-1]) + 1).tolist(), len(to)]
+            for a, b in pairwise(cuts):
+                self.waiting[to[a]].append(later[a:b])
             self.in_memory += len(later)
             if self.in_memory > self.memory_items:
                 self._write_out()
@@ -82,16 +86,18 @@ class SuffixQueue:
         self.waiting[which], self.files[which] = [], None
         return np.concatenate(parts) if parts else np.empty(0, POSITION)
 
-    def head(self) -> np.ndarray:
-        """The positions of the lowest range that has any, in order; none if all are out."""
+    def head(self) -> tuple[np.ndarray, np.ndarray]:
+        """The positions of the lowest range that has any, in order, and their keys; none if all are out."""
         while not len(self.open) and self.range + 1 < len(self.waiting):
             self.range += 1
             found = self._read(self.range)
-            self.open = found[np.argsort(self.keys[found], kind="stable")]
-        return self.open
+            keys = self.keys[found]
+            order = np.argsort(keys, kind="stable")
+            self.open, self.open_keys = found[order], keys[order]
+        return self.open, self.open_keys
 
     def take(self, n: int) -> np.ndarray:
-        taken, self.open = self.open[:n], self.open[n:]
+        taken, self.open, self.open_keys = self.open[:n], self.open[n:], self.open_keys[n:]
         return taken
 
 
@@ -99,38 +105,45 @@ def _induce(keys: np.ndarray, seeds: np.ndarray, induced: np.ndarray) -> np.ndar
     """All suffixes in queue order, from ``seeds`` in order. ``induced`` marks the positions
     that their successor puts in."""
     queue = SuffixQueue(keys)
-    queue.put(seeds)
+    queue.put(seeds, keys[seeds])
     out = []
     never = np.iinfo(keys.dtype).max
-    while len(head := queue.head()):
-        before = head - 1
-        follows = (before >= 0) & induced[before]
-        key = keys[head]
-        lowest = np.minimum.accumulate(np.where(follows, keys[before], never))
+    # The key of the suffix that each one puts in, if any.
+    puts = np.append(never, np.where(induced, keys, never)[:-1]).astype(keys.dtype)
+    while len((head := queue.head())[0]):
+        positions, key = head
+        new_keys = puts[positions]
         # A suffix is final unless one that an earlier suffix puts in has a lower key.
-        late = key[1:] > lowest[:-1]
-        n = int(late.argmax()) + 1 if late.any() else len(head)
+        late = key[1:] > np.minimum.accumulate(new_keys)[:-1]
+        n = int(late.argmax()) + 1 if late.any() else len(key)
         out.append(queue.take(n))
-        new = before[:n][follows[:n]]
-        if len(new):
-            queue.put(new)
+        follows = new_keys[:n] != never
+        if follows.any():
+            queue.put(positions[:n][follows] - 1, new_keys[:n][follows])
     return np.concatenate(out)
 
 
 def _direct_order(text: np.ndarray) -> np.ndarray:
-    """Suffix order by doubling: ranks of runs of 1, 2, 4 ... characters."""
+    """Suffix order by doubling: ranks of runs of 1, 2, 4 ... characters. A suffix's rank is the
+    first place its run can take, so those alone with their rank are not sorted again."""
     n, span = len(text), 1
-    rank = np.unique(text, return_inverse=True)[1].astype(np.int64) + 1
+    order = np.argsort(text)
+    places, key = np.arange(n), text[order]
+    rank = np.empty(n + 1, np.int64)
+    rank[n] = 0
+    tied = order
     while True:
-        after = np.zeros(n, np.int64)
-        after[: n - span] = rank[span:]
-        key = rank * (n + 1) + after
-        order = np.argsort(key)
-        ranked = key[order]
-        rank[order] = np.cumsum(np.append(True, ranked[1:] != ranked[:-1]))
-        span *= 2
-        if rank[order[-1]] == n or span >= n:
+        new = np.append(True, key[1:] != key[:-1])
+        rank[tied] = places[new][np.cumsum(new) - 1] + 1
+        shared = ~(new & np.append(new[1:], True))
+        places, tied = places[shared], tied[shared]
+        if not len(tied):
             return order
+        key = rank[tied] * (n + 1) + rank[np.minimum(tied + span, n)]
+        by_key = np.argsort(key)
+        key, tied = key[by_key], tied[by_key]
+        order[places] = tied
+        span *= 2
 
 
 def suffix_order(text: np.ndarray) -> np.ndarray:
@@ -147,8 +160,11 @@ def suffix_order(text: np.ndarray) -> np.ndarray:
     small = np.repeat(rising, np.diff(np.concatenate([[-1], change])))
     leftmost = (np.flatnonzero(small[1:] & ~small[:-1]) + 1).astype(POSITION)
 
+    # Keys of 16 bits, which all texts of bytes have, are sorted in linear time.
+    kind = np.uint16 if text.max() < 2**15 - 1 else POSITION
+
     def full(sorted_leftmost: np.ndarray) -> np.ndarray:
-        keys = 2 * text + small
+        keys = (2 * text + small).astype(kind)
         # The last suffix is large and has no successor to put it in: it leads its character.
         seeds = np.append(POSITION(n - 1), sorted_leftmost)
         up = _induce(keys, seeds, ~small)
@@ -159,7 +175,7 @@ def suffix_order(text: np.ndarray) -> np.ndarray:
 
     if not len(leftmost):
         return full(leftmost)
-    first = leftmost[np.argsort(text[leftmost], kind="stable")]
+    first = leftmost[np.argsort(text[leftmost].astype(kind), kind="stable")]
     order = full(first)
     is_leftmost = np.zeros(n, bool)
     is_leftmost[leftmost] = True

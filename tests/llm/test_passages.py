@@ -119,6 +119,31 @@ def test_suffix_order(monkeypatch, direct):
         assert suffix_sort.suffix_order(text).tolist() == want
 
 
+def test_suffixes_of_bytes_have_short_keys(monkeypatch):
+    """Keys of 16 bits are sorted in linear time; characters beyond them still get longer ones."""
+    kinds, queue = [], suffix_sort.SuffixQueue
+    monkeypatch.setattr(suffix_sort, "SuffixQueue", lambda keys: kinds.append(keys.dtype) or queue(keys))
+    for high in (256, 2**15 - 2, 2**15 - 1, 2**15, 2**20):
+        text = np.array([3, high, 3, high, high - 1, 3, high, 0, high])
+        kinds.clear()
+        want = sorted(range(len(text)), key=lambda i: text[i:].tolist())
+        assert suffix_sort.suffix_order(text).tolist() == want
+        assert {k.itemsize for k in kinds} == {2 if high < 2**15 - 1 else 4}
+
+
+@pytest.mark.parametrize("ranges", [1, 7, 2**17])
+def test_few_segments_are_sorted_by_all_keys(monkeypatch, ranges):
+    """Only those that share their anchor are, and the order is that of all keys."""
+    r = np.random.default_rng(6)
+    anchor = np.append(r.integers(0, 2**48, 5000, np.uint64), r.integers(0, 9, 500, np.uint64))
+    others = tuple(r.integers(0, 3, len(anchor)) for _ in range(3))
+    part = (anchor % np.uint64(ranges)).astype(np.int64)
+    want, sort, sizes = np.lexsort((*others, anchor, part)), np.lexsort, []
+    monkeypatch.setattr(np, "lexsort", lambda keys: sizes.append(len(keys[0])) or sort(keys))
+    assert passages._order(part, anchor, others).tolist() == want.tolist()
+    assert sizes == [500]
+
+
 def test_packed_records_are_small_when_compressed():
     """Ids and sizes hardly add to the hashes that blocks exchange."""
     r = np.random.default_rng(5)
