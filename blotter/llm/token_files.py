@@ -37,8 +37,10 @@ from blotter.llm.byte_bpe import SPACE
 from blotter.llm.hashing import text_slices
 from blotter.llm.tables import stored
 
-#: Words whose ids a task remembers.
-KNOWN_WORDS = 500_000
+#: Bytes of words whose ids a task remembers.
+KNOWN_BYTES = 16_000_000
+#: Words that are encoded together; with more of them the tokenizer gets slower.
+WORDS_AT_ONCE = 50
 #: Bytes of text that are encoded together.
 TEXT_BYTES = 8_000_000
 #: Token ids that one read takes in.
@@ -50,8 +52,9 @@ NO_ID = -(2**63)
 class WordEncoder:
     """Encodes texts with a byte-level tokenizer, each different word once.
 
-    Texts are cut where the tokenizer's own splitter cuts too. New words are encoded together, a line break between them, which is a token
-    of its own. What words became is kept, up to a number of words."""
+    Texts are cut where the tokenizer's own splitter cuts too. New words are encoded together,
+    a line break between them, which is a token of its own. What words became is kept, up to a
+    size. Words and ids stay in Arrow arrays, as texts can have millions of different words."""
 
     def __init__(self, tokenizer: str, width: int, end_id: int):
         from tokenizers import Tokenizer
@@ -59,42 +62,50 @@ class WordEncoder:
         self.model = Tokenizer.from_str(tokenizer)
         self.model.encode_special_tokens = True
         self.split = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+").findall
-        self.has_space = re.compile(f"[{SPACE}]").search
         self.kind = np.dtype(f"<u{width}")
         self.end = np.array([end_id], self.kind)
-        self.known: dict[str, np.ndarray] = {}
         (self.line_break,) = self._ids("\n")
+        self._forget()
+
+    def _forget(self) -> None:
+        """Know only the end of a text, which stands where a word is null."""
+        self.words, self.ids = pa.array([None], pa.string()), self._binary(self.end, np.array([0, 1]))
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.model.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.kind)
 
-    def _learn(self, words: list[str]) -> None:
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        new = [w for w in words if w not in self.known]
-        together = [w for w in new if w.strip(" ") and not self.has_space(w, w.startswith(" "))]
-        self.known.update((w, self._ids(w)) for w in set(new).difference(together))
-        for lo in range(0, len(together), 1000):
-            part = together[lo : lo + 1000]
-            ids = self._ids("\n".join(part))
-            ends = np.flatnonzero(ids == self.line_break).tolist()
-            self.known.update((w, ids[a:b]) for w, a, b in zip(part, [0, *(e + 1 for e in ends)], [*ends, len(ids)], strict=True))
+    def _binary(self, flat: np.ndarray, bounds: np.ndarray) -> pa.Array:
+        """One value for the ids between each two bounds."""
+        offsets = pa.py_buffer(bounds.astype(np.int64) * self.kind.itemsize)
+        return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(flat)])
+
+    def _learn(self, words: pa.Array) -> None:
+        """Add new words and their ids to the known ones."""
+        joinable = pc.match_substring_regex(words, f"^ ?[^{SPACE}]+$")
+        together, alone = words.filter(joinable), words.filter(pc.invert(joinable))
+        cuts = np.append(np.arange(0, len(together), WORDS_AT_ONCE), len(together))
+        lines = pc.binary_join(pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), together), "\n")
+        flat = np.concatenate([self.end[:0], *(self._ids(f"{line}\n") for line in lines.to_pylist())])
+        breaks = flat == self.line_break
+        ends = np.flatnonzero(breaks) - np.arange(len(together))
+        others = [self._ids(w) for w in alone.to_pylist()]
+        bounds = np.cumsum([0, *map(len, others)])
+        learned = [self._binary(flat[~breaks], np.append(0, ends)), self._binary(np.concatenate([self.end[:0], *others]), bounds)]
+        self.words, self.ids = pa.concat_arrays([self.words, together, alone]), pa.concat_arrays([self.ids, *learned])
 
     def _packed(self, texts: pa.ListArray) -> pa.Array:
         """The ids of texts given as lists of words."""
         words = texts.flatten().dictionary_encode()
-        dictionary = words.dictionary.to_pylist()
-        self._learn(dictionary)
-        ids = [*(self.known[w] for w in dictionary), self.end]
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+        if self.words.nbytes > KNOWN_BYTES:
+            self._forget()
+        self._learn(words.dictionary.filter(pc.invert(pc.is_in(words.dictionary, self.words))))
+        known = pc.index_in(words.dictionary, self.words).to_numpy()
         ends = (texts.offsets.to_numpy() - texts.offsets[0].as_py())[1:]
-        # Every text ends with the last entry, the end id.
-        used = np.insert(words.indices.to_numpy(), ends, len(dictionary))
-        lengths = sizes[used]
-        after = np.cumsum(lengths)
-        flat = np.concatenate(ids)[np.repeat((np.cumsum(sizes) - sizes)[used] - after + lengths, lengths) + np.arange(after[-1])]
-        offsets = np.append(0, after[ends + np.arange(len(ends))]) * self.kind.itemsize
-        return pa.Array.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(offsets), pa.py_buffer(flat)])
+        # The first known word is the end of a text.
+        ids = self.ids.take(pa.array(np.insert(known[words.indices.to_numpy()], ends, 0)))
+        _, offsets, flat = ids.buffers()
+        offsets = np.frombuffer(offsets, np.int64)[np.append(0, ends + np.arange(1, len(ends) + 1))]
+        return pa.Array.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(offsets), flat])
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of whole texts, null ones taken as empty, each with the end id after them."""

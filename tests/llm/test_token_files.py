@@ -2,10 +2,12 @@
 
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
 
+from blotter.llm import token_files
 from blotter.llm.token_files import WordEncoder, read_dataset, write_dataset
 
 
@@ -34,6 +36,30 @@ def test_words_give_the_ids_of_whole_texts(tokenizer, encode):
         assert np.frombuffer(ids.as_py(), "<u2").tolist() == encode(text), repr(text)
 
 
+def test_known_words_are_no_python_objects(tokenizer):
+    """Texts can have millions of different words, and an object for each costs time and memory."""
+    import pyarrow as pa
+
+    encoder, texts = WordEncoder(tokenizer, 2, 7), pa.array([" ".join(f"w{i}" for i in range(20_000))])
+    tracemalloc.start()
+    encoder.encode(texts)
+    held = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert held < 20 * 20_000
+
+
+def test_words_are_forgotten_beyond_a_size(monkeypatch, tokenizer, encode):
+    import pyarrow as pa
+
+    monkeypatch.setattr(token_files, "KNOWN_BYTES", 1000)
+    encoder = WordEncoder(tokenizer, 2, 7)
+    for i in range(50):
+        text = f"{'long' * 100}{i} again, and {i}"
+        (ids,) = encoder.encode(pa.array([text]))
+        assert np.frombuffer(ids.as_py(), "<u2").tolist() == encode(text)
+        assert encoder.words.nbytes < 2000
+
+
 def test_files_hold_documents_in_order(spark, scratch, tokenizer, encode):
     texts = {i * 3: f"text {i} " * (i % 5) for i in range(200)} | {1: None, 2: "", 4: "long  words\n" * 20_000}
     rows = [*texts.items(), (6, texts[6]), (None, "no id")]
