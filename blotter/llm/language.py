@@ -22,6 +22,9 @@ from blotter.llm.hashing import text_slices
 SPECTRUM = (256, 1 << 13, 1 << 14)
 EDGES = np.cumsum((0, *SPECTRUM))
 BLOCK_TEXTS = 64
+#: Texts unpacked at a time while fitting, some 40 MB. OpenBLAS was seen to round products of
+#: blocks of 384 rows, unlike most other sizes, as it does those of all rows at once.
+FIT_BLOCK_TEXTS = 384
 UNDETERMINED = "und"
 
 
@@ -121,25 +124,27 @@ def fit_languages(
     )
     lang = np.array(rows.column("lang").to_pylist())
     order = np.argsort(lang, kind="stable")
-    sets = np.unpackbits(np.frombuffer(b"".join(rows.column("sets").to_pylist()), np.uint8)).reshape(len(lang), -1)
-    return _fit(lang[order], sets[order], landmarks, ridge)
+    packed = np.frombuffer(b"".join(rows.column("sets").to_pylist()), np.uint8).reshape(len(lang), -1)
+    return _fit(lang[order], packed[order], landmarks, ridge)
 
 
-def _fit(lang: np.ndarray, sets: np.ndarray, landmarks: int, ridge: float) -> LanguageModel:
+def _fit(lang: np.ndarray, packed: np.ndarray, landmarks: int, ridge: float) -> LanguageModel:
+    """``packed`` has one row per text, with a bit for each set member. Only the landmarks and
+    one block of texts at a time are unpacked, as numbers take 32 times the memory."""
     languages, y = np.unique(lang, return_inverse=True)
-    x = _unit_blocks(sets)
     counts = np.bincount(y)
     firsts = np.cumsum(counts) - counts
     picked = [a + np.arange(k) * n // k for a, n, k in zip(firsts, counts, _share_out(counts, landmarks))]
-    marks = x[np.concatenate(picked)]
+    marks = _unit_blocks(np.unpackbits(packed[np.concatenate(picked)], axis=1))
     values, vectors = np.linalg.eigh((marks @ marks.T).astype(np.float64))
     used = values > 1e-6 * values[-1]
     project = vectors[:, used] / np.sqrt(values[used])
-    mapped = (x @ marks.T) @ project
+    blocks = (packed[at : at + FIT_BLOCK_TEXTS] for at in range(0, len(packed), FIT_BLOCK_TEXTS))
+    mapped = np.concatenate([_unit_blocks(np.unpackbits(block, axis=1)) @ marks.T for block in blocks]) @ project
     target = np.eye(len(languages))[y]
     mean, offset = mapped.mean(axis=0), target.mean(axis=0)
     centred = mapped - mean
-    solved = np.linalg.solve(centred.T @ centred + ridge * len(x) * np.eye(centred.shape[1]), centred.T @ (target - offset))
+    solved = np.linalg.solve(centred.T @ centred + ridge * len(packed) * np.eye(centred.shape[1]), centred.T @ (target - offset))
     weights = marks.T @ (project @ solved)
     return LanguageModel([str(v) for v in languages], weights.astype(np.float32), (offset - mean @ solved).astype(np.float32))
 

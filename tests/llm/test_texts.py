@@ -1,6 +1,7 @@
 """Tokens, URL verdicts and the classifiers."""
 
 import os
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -104,6 +105,21 @@ def test_rare_languages_are_learned(spark, documents):
     assert {r.lang_pred for r in language.identify(rare.where("doc_id < -8"), model).collect()} == {"rare"}
 
 
+def test_fitting_languages_takes_little_memory(spark):
+    # Made-up texts of two made-up languages.
+    r = np.random.default_rng(3)
+    rows = [(i, " ".join(r.choice([f"{'ka' if i % 2 else 'zo'}{j}" for j in range(50)], 30)), "ab"[i % 2]) for i in range(4000)]
+    known = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    tracemalloc.start()
+    try:
+        model = language.fit_languages(known)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert model.languages == ["a", "b"]
+    assert peak < 250e6
+
+
 def test_toxic_words_raise_severity(spark):
     # Made-up insults in made-up text.
     r = np.random.default_rng(1)
